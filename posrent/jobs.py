@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posrent.defaults import AS_OF, PERIOD_END, PERIOD_START
+from posrent.defaults import AS_OF, PERIOD_END, PERIOD_START, REPORT_DAY, SYNC_USER
 from posrent.functions.dates import previous_month
-from posrent.operators import activity, ledger, reports
+from posrent.operators import activity, billing, ledger, reports, roster, sync
+from posrent.session import run_folder
+from posrent.sources import versions
 from posrent.sources.tables import LeaseTables
 
 
@@ -104,3 +106,110 @@ def chargeback_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     detail = activity.payment_detail(t.payments, t.chargebacks, t.lease_charges)
     return activity.chargeback_fanout_audit(detail, t.chargebacks)
+
+
+# ---------------------------------------------------------------- roster and sync
+
+def _roster(t: LeaseTables, day=REPORT_DAY) -> DataFrame:
+    return roster.lease_roster(t.terminals, t.businesses, t.affiliations, day)
+
+
+def lease_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rent and billable terminal count per merchant and parent on 2025-11-28."""
+    return _roster(_tables(spark, data_dir))
+
+
+def sync_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster rows whose rent overflows decimal(18,2), with the reason."""
+    return roster.sync_rejects(_roster(_tables(spark, data_dir)))
+
+
+def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed and total roster row counts of the day's sync."""
+    return sync.sync_summary(_roster(_tables(spark, data_dir)))
+
+
+def sync_leases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lease table after the day's upsert, written as a new version and read back."""
+    t = _tables(spark, data_dir)
+    updated = sync.sync_leases(t.leases, _roster(t), AS_OF, SYNC_USER)
+    return versions.write_lease_state(updated, run_folder(spark, "sync_leases"), REPORT_DAY)
+
+
+def disable_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upserted lease table after the stale sweep, written as a new version."""
+    t = _tables(spark, data_dir)
+    swept = sync.disable_stale(sync.sync_leases(t.leases, _roster(t), AS_OF, SYNC_USER), AS_OF)
+    return versions.write_lease_state(swept, run_folder(spark, "disable_stale"), REPORT_DAY)
+
+
+def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the day's sync did to each merchant."""
+    t = _tables(spark, data_dir)
+    return sync.sync_outcomes(t.leases, _roster(t), AS_OF, SYNC_USER)
+
+
+def roster_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants appearing more than once in the day's roster, with the winner."""
+    return roster.roster_duplicates(_roster(_tables(spark, data_dir)))
+
+
+def reactivation_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disabled merchants back in the roster that the sync cannot reactivate."""
+    t = _tables(spark, data_dir)
+    return sync.reactivation_blocked(t.leases, _roster(t))
+
+
+def rent_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active leases whose stored rent or terminal count differs from the roster."""
+    t = _tables(spark, data_dir)
+    return sync.rent_drift(t.leases, _roster(t))
+
+
+def orphan_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals dropped from the roster because their outlet or parent is missing."""
+    t = _tables(spark, data_dir)
+    return roster.orphan_terminals(t.terminals, t.businesses, t.affiliations)
+
+
+def write_lease_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lease table persisted as the version of 2025-11-28 and read back."""
+    t = _tables(spark, data_dir)
+    return versions.write_lease_state(t.leases, run_folder(spark, "write_lease_state"), REPORT_DAY)
+
+
+# ---------------------------------------------------------------- alerts
+
+def increment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leases with one more alert where the merchant owes more than one month."""
+    t = _tables(spark, data_dir)
+    return sync.increment_alerts(t.leases, _ledger(t))
+
+
+def disable_over_alerted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leases with more than three alerts disabled."""
+    return sync.disable_over_alerted(_tables(spark, data_dir).leases, AS_OF, 3)
+
+
+# ---------------------------------------------------------------- billing
+
+def _lookup(t: LeaseTables) -> DataFrame:
+    return billing.billing_lookup(t.businesses, t.affiliations, t.institutions, t.account_links, t.bank_accounts)
+
+
+def primary_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per affiliation, the active account actively linked with the highest share."""
+    t = _tables(spark, data_dir)
+    return billing.primary_account(t.account_links, t.bank_accounts)
+
+
+def affiliations_without_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent merchants with no usable debit account, and why."""
+    t = _tables(spark, data_dir)
+    return billing.affiliations_without_account(t.affiliations, t.account_links, t.bank_accounts)
+
+
+def debit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that can be debited for rent on 2025-11-28."""
+    t = _tables(spark, data_dir)
+    return billing.debit_candidates(_ledger(t), t.payments, t.payment_notices, _lookup(t), REPORT_DAY)
