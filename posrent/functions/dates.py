@@ -87,3 +87,14 @@ def previous_month(as_of: date | datetime) -> tuple[date, date]:
 def days_in_range(start: date | datetime | str, end: date | datetime | str) -> list[date]:
     a, b = as_date(start), as_date(end)
     return [a + timedelta(days=i) for i in range((b - a).days + 1)]
+
+
+def report_days(first_month: date | str, last_month: date | str, advance_days: int = 2) -> list[date]:
+    """The report day (``advance_days`` before the month's last day) of each month in the range."""
+    a, b = as_date(first_month).replace(day=1), as_date(last_month).replace(day=1)
+    out = []
+    while a <= b:
+        nxt = (a.replace(day=28) + timedelta(days=4)).replace(day=1)
+        out.append(nxt - timedelta(days=1 + advance_days))
+        a = nxt
+    return out

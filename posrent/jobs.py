@@ -7,13 +7,30 @@ table. Parameters take their documented defaults: the run of 2025-11-28 at
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from posrent.defaults import AS_OF, PERIOD_END, PERIOD_START, REPORT_DAY, SYNC_USER
-from posrent.functions.dates import previous_month
-from posrent.operators import activity, billing, ledger, reports, roster, sync
+from posrent.functions.dates import days_in_range, previous_month, report_days, sync_time
+from posrent.operators import (
+    activity,
+    audits,
+    billing,
+    exports,
+    ledger,
+    outbox,
+    reports,
+    roster,
+    sketches,
+    statements,
+    sync,
+)
+from posrent.operators import recipients as recipients_op
+from posrent.plans import daily, monthly, replay, usage
 from posrent.session import run_folder
-from posrent.sources import versions
+from posrent.sources import payment_feed, profile, versions
 from posrent.sources.tables import LeaseTables
 
 
@@ -213,3 +230,238 @@ def debit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that can be debited for rent on 2025-11-28."""
     t = _tables(spark, data_dir)
     return billing.debit_candidates(_ledger(t), t.payments, t.payment_notices, _lookup(t), REPORT_DAY)
+
+
+# ---------------------------------------------------------------- audits and statements
+
+def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment ids delivered more than once, and whether the copies agree."""
+    return audits.duplicate_payments(_tables(spark, data_dir).payments)
+
+
+def period_mismatch_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """October payments in by generation day or posting text, but not both."""
+    return audits.period_mismatch_payments(_tables(spark, data_dir).payments)
+
+
+def notice_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notice counts and lag per payment month."""
+    t = _tables(spark, data_dir)
+    return audits.notice_latency(t.payments, t.payment_notices)
+
+
+def orphan_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent debits naming a missing payment or another merchant's payment."""
+    t = _tables(spark, data_dir)
+    return audits.orphan_charges(t.lease_charges, t.payments)
+
+
+def payments_without_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid payments no notice dates."""
+    t = _tables(spark, data_dir)
+    return audits.payments_without_notice(t.payments, t.payment_notices)
+
+
+def orphan_payments_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment volume whose merchant code matches no lease, with the likely intended lease."""
+    t = _tables(spark, data_dir)
+    return audits.orphan_payments_by_code(t.payments, t.leases)
+
+
+def lease_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants holding more than one lease row."""
+    return audits.lease_duplicates(_tables(spark, data_dir).leases)
+
+
+def merchant_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant codes registered under several outlets."""
+    t = _tables(spark, data_dir)
+    return audits.merchant_code_conflicts(t.businesses, t.leases)
+
+
+def inactive_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disabled merchants still paid after their disable time."""
+    t = _tables(spark, data_dir)
+    return audits.inactive_with_payments(t.leases, t.payments)
+
+
+def monthly_merchant_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and month: payments, chargebacks and rent collected."""
+    t = _tables(spark, data_dir)
+    return statements.monthly_merchant_statement(t.payments, t.chargebacks, t.lease_charges)
+
+
+def chargeback_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant share of October's paid value charged back."""
+    t = _tables(spark, data_dir)
+    return statements.chargeback_ratio(t.payments, t.chargebacks)
+
+
+def top_merchants_by_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty merchants paid the most in October."""
+    return statements.top_merchants_by_payments(_tables(spark, data_dir).payments)
+
+
+def collections_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected rent per month and bank."""
+    t = _tables(spark, data_dir)
+    return statements.collections_by_month(t.lease_charges, _names(t))
+
+
+# ---------------------------------------------------------------- approximate answers
+
+def approx_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct merchants paid per day."""
+    return sketches.approx_active_payers(_tables(spark, data_dir).payments)
+
+
+def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each merchant's October payments."""
+    return sketches.approx_payment_quantiles(_tables(spark, data_dir).payments)
+
+
+def heavy_hitter_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants receiving at least one percent of all payment rows."""
+    return sketches.heavy_hitter_merchants(_tables(spark, data_dir).payments)
+
+
+# ---------------------------------------------------------------- subscriptions and messages
+
+def recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses of live subscribers for every system and message type."""
+    return recipients_op.recipients(_tables(spark, data_dir).destinations)
+
+
+def recipient_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions that will never be delivered or look malformed."""
+    return recipients_op.recipient_audit(_tables(spark, data_dir).destinations)
+
+
+def _delinquent_counts(t: LeaseTables, days) -> DataFrame:
+    """Delinquency report row counts per month of ``days`` (one ledger per month)."""
+    months = ledger.monthly_ledgers(t.leases, t.lease_charges, days)
+    names = _names(t).select("retailer")
+    return (months.where((F.col("status") == 1) & (F.col("months_due") > 1))
+            .join(names, "retailer", "left")
+            .groupBy("month").agg(F.count(F.lit(1)).alias("delinquent_rows")))
+
+
+def report_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the monthly report fires, and what it yields, for every November 2025 run setting."""
+    t = _tables(spark, data_dir)
+    days = [sync_time(d) for d in days_in_range("2025-11-01", "2025-11-30")]
+    runs = outbox.run_settings(spark, 1, days)
+    return outbox.report_plan(runs, _delinquent_counts(t, [d.date() for d in days]))
+
+
+def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages the monthly run of 2025-11-28 (mode Force, advance 2) would send."""
+    t = _tables(spark, data_dir)
+    runs = outbox.run_settings(spark, 1, [AS_OF], modes=("Force",), advances=(2,), skips=(False,))
+    plan = outbox.report_plan(runs, _delinquent_counts(t, [AS_OF.date()]))
+    return outbox.notification_outbox(plan, recipients_op.recipients(t.destinations, 1, recipients_op.REPORTS),
+                                      recipients_op.recipients(t.destinations, 1, recipients_op.ERRORS))
+
+
+# ---------------------------------------------------------------- exports
+
+def delinquency_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delinquency report written as one CSV folder per aging sheet, read back."""
+    report = delinquency_report(spark, data_dir)
+    path = f"{run_folder(spark, 'delinquency_export')}/export"
+    exports.write_delinquency_export(report, path)
+    return exports.read_delinquency_export(spark, path, report.schema)
+
+
+def inactive_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inactive report written as CSV with a header, read back."""
+    report = inactive_report(spark, data_dir)
+    path = f"{run_folder(spark, 'inactive_export')}/export"
+    exports.write_inactive_export(report, path)
+    return exports.read_inactive_export(spark, path, report.schema)
+
+
+def delinquency_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display-ready delinquency rows in 30, 60 and 90+ day sections."""
+    return exports.delinquency_sections(delinquency_report(spark, data_dir))
+
+
+# ---------------------------------------------------------------- runs
+
+def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run of 2025-11-28: returns the new lease table."""
+    t = _tables(spark, data_dir)
+    return daily.daily_cycle(t, run_folder(spark, "daily_cycle"), AS_OF).leases
+
+
+def monthly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly run of 2025-11-28 after the nightly run: manifest of written outputs."""
+    t = _tables(spark, data_dir)
+    folder = run_folder(spark, "monthly_cycle")
+    day = daily.daily_cycle(t, folder, AS_OF)
+    return monthly.monthly_cycle(t, day.leases, folder, AS_OF)
+
+
+def usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged calls of one nightly and one monthly run on 2025-11-28."""
+    t = _tables(spark, data_dir)
+    folder = run_folder(spark, "usage_log")
+    day = daily.daily_cycle(t, folder, AS_OF)
+    monthly.monthly_cycle(t, day.leases, folder, AS_OF)
+    return usage.usage_counts(usage.read_usage(spark, f"{folder}/usage_log"))
+
+
+def sync_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lease table after replaying the nightly sync for 2025-11-01..28."""
+    t = _tables(spark, data_dir)
+    return replay.sync_replay(t, run_folder(spark, "sync_replay"), date(2025, 11, 1), date(2025, 11, 28))
+
+
+def lease_history_scd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each lease kept the same values across the November replay."""
+    t = _tables(spark, data_dir)
+    folder = run_folder(spark, "lease_history_scd")
+    replay.sync_replay(t, folder, date(2025, 11, 1), date(2025, 11, 28))
+    return replay.lease_history_scd(replay.daily_states(folder, spark), date(2025, 11, 28))
+
+
+def alert_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lease table after six monthly alert cycles from 2025-11-28."""
+    t = _tables(spark, data_dir)
+    return replay.alert_escalation(t, run_folder(spark, "alert_escalation"), AS_OF, 6, 3)
+
+
+def lease_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, what the nightly run of 2025-11-28 changed."""
+    t = _tables(spark, data_dir)
+    new = daily.daily_cycle(t, run_folder(spark, "lease_state_diff"), AS_OF).leases
+    return replay.lease_state_diff(t.leases, new)
+
+
+def debit_candidates_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debit candidates of every day 2025-11-01..28, tagged with the day."""
+    t = _tables(spark, data_dir)
+    first, last = date(2025, 11, 1), date(2025, 11, 28)
+    ledgers = ledger.monthly_ledgers(t.leases, t.lease_charges, days_in_range(first, last))
+    return billing.debit_candidates_by_day(ledgers, t.payments, t.payment_notices, _lookup(t), first, last)
+
+
+def monthly_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delinquency counts and balances at each month's report day, June 2024 to November 2025."""
+    t = _tables(spark, data_dir)
+    days = report_days(date(2024, 6, 1), date(2025, 11, 1), advance_days=2)
+    return ledger.monthly_report_series(t.leases, t.lease_charges, days)
+
+
+# ---------------------------------------------------------------- loading
+
+def ingest_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment feed stored by posting month without repeats or malformed rows."""
+    t = _tables(spark, data_dir)
+    folder = run_folder(spark, "ingest_payment_feed")
+    return payment_feed.ingest_payment_feed(t.payments, f"{folder}/store", f"{folder}/quarantine")
+
+
+def load_validated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table bound to its declared schema, profiled per column."""
+    return profile.load_validated_tables(_tables(spark, data_dir))

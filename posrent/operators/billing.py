@@ -93,3 +93,35 @@ def debit_candidates(ledger: DataFrame, payments: DataFrame, payment_notices: Da
     distinct = rows.select(*DEBIT_COLUMNS).distinct()
     return distinct.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in FILLED_COLUMNS else F.col(c)
                              for c in DEBIT_COLUMNS])
+
+
+HISTORY_COLUMNS = ["day", "retailer", "payment_id", "balance", "months_due", "bank", "account_number", "memo"]
+
+
+def debit_candidates_by_day(ledgers: DataFrame, payments: DataFrame, payment_notices: DataFrame,
+                            lookup: DataFrame, first: date, last: date) -> DataFrame:
+    """Debit candidates of every day from ``first`` to ``last``, tagged with ``day``.
+
+    ``ledgers`` holds the ledger of each calendar month in the range, tagged
+    with ``month`` (``yyyy-MM``): a ledger only depends on the month of its
+    as-of day, so one ledger per month serves all its days. Notices are reduced
+    to distinct (day, payment) pairs and meet the payments once; the owing side
+    joins on (merchant, month). Rows are made distinct per day on all the
+    candidate fields before the narrower history columns are kept.
+    """
+    noticed = (payment_notices
+               .where(F.to_date("generated_at").between(date_literal(first), date_literal(last)))
+               .select("payment_id", F.to_date("generated_at").alias("day")).distinct())
+    pays = (payments.where(F.col("status") == 0).select("retailer", "payment_id")
+            .join(noticed, "payment_id")
+            .withColumn("month", F.date_format("day", "yyyy-MM")))
+    owing = (ledgers.where((F.col("status") > 0) & (F.col("balance") > 0))
+             .select("month", "retailer", "parent", "amount", "balance", "due_month", "months_due", "pos_count")
+             .join(lookup, "retailer", "left"))
+    rows = (owing.join(pays, ["retailer", "month"])
+            .withColumn("memo", F.concat(F.lit(MEMO_PREFIX), F.col("bank"), F.lit(" "),
+                                         F.date_format("day", "dd-MM-yyyy"))))
+    distinct = rows.select("day", *DEBIT_COLUMNS).distinct()
+    filled = distinct.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in FILLED_COLUMNS else F.col(c)
+                               for c in ["day", *DEBIT_COLUMNS]])
+    return filled.select(*HISTORY_COLUMNS)

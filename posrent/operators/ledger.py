@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posrent.defaults import AS_OF
@@ -99,3 +99,72 @@ def lease_vintage_delinquency(leases: DataFrame, lease_charges: DataFrame, as_of
 def is_delinquent(status, months_due):
     """Active (status 1) and owing more than one month."""
     return (status == 1) & (months_due > 1)
+
+
+def monthly_ledgers(leases: DataFrame, lease_charges: DataFrame, days) -> DataFrame:
+    """One ledger per calendar month touched by ``days``, tagged with ``month`` (yyyy-MM).
+
+    Months due depend on the as-of day only through its month, so any day of
+    the month gives the same ledger. The number of months is a run parameter.
+    """
+    by_month = {}
+    for d in days:
+        by_month.setdefault(d.strftime("%Y-%m"), d)
+    frames = [lease_ledger(leases, lease_charges, datetime(d.year, d.month, d.day, 22))
+              .withColumn("month", F.lit(m)) for m, d in sorted(by_month.items())]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def monthly_report_series(leases: DataFrame, lease_charges: DataFrame, report_days) -> DataFrame:
+    """Delinquency counts and balances at each given report day, rebuilt from history.
+
+    For each report day, a lease counts when it existed and was not yet
+    disabled at the day's 22:00 run, and its months due are measured with the
+    rent charges collected up to that time. Leases are expanded to the report
+    days that fall within their life (a number bounded by the run's report
+    days) and charges are counted per merchant and day with a running sum,
+    so no merchant's history is ever gathered whole.
+    """
+    spark = leases.sparkSession
+    days = sorted(report_days)
+    cal = spark.createDataFrame([(d,) for d in days], "report_day date")
+    run_at = F.to_timestamp_ntz(F.concat(F.col("report_day").cast("string"), F.lit(" 22:00:00")))
+    # Alive at a report day: created by then, and either active now and not
+    # disabled before it, or disabled after it. Status 2 leases never appear in
+    # the report; a disabled lease with no disable time cannot be placed.
+    alive = (((F.col("status") == 1) & (F.col("disabled_at").isNull() | (F.col("disabled_at") > run_at)))
+             | ((F.col("status") == 0) & (F.col("disabled_at") > run_at)))
+    lease_days = (leases.withColumn("report_day", F.explode(F.array(*[F.lit(d) for d in days])))
+                  .where((F.to_date("created_at") <= F.col("report_day")) & F.coalesce(alive, F.lit(False))))
+    # Collected charges per merchant and day, then a running sum per merchant
+    # read off at each report day: a merchant's window holds one row per
+    # charging day plus one per report day, however many charges it has.
+    charged = (lease_charges.where(F.col("status") == 1)
+               .groupBy("retailer", F.to_date("charged_at").alias("_t"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_marker", F.lit(0)))
+    markers = (lease_days.select("retailer", F.col("report_day").alias("_t")).distinct()
+               .withColumn("_n", F.lit(0).cast("bigint")).withColumn("_marker", F.lit(1)))
+    running = Window.partitionBy("retailer").orderBy("_t", "_marker").rowsBetween(Window.unboundedPreceding, 0)
+    paid = (charged.unionByName(markers)
+            .withColumn("_paid", F.sum("_n").over(running))
+            .where(F.col("_marker") == 1)
+            .select("retailer", F.col("_t").alias("report_day"), "_paid"))
+    rows = (lease_days.join(paid, ["retailer", "report_day"], "left")
+            .withColumn("_due", month_boundaries(shift_months(F.to_date("created_at"), -1), F.col("report_day"))
+                        - F.coalesce(F.col("_paid"), F.lit(0)))
+            .where(F.col("_due") > 1))
+    pending = F.col("_due") - 1
+    out = (rows.groupBy("report_day")
+           .agg(F.count(F.lit(1)).alias("delinquent"),
+                F.sum(pending * F.col("amount")).cast("decimal(38,2)").alias("balance"),
+                F.count(F.when(pending == 1, 1)).alias("bucket_30"),
+                F.count(F.when(pending == 2, 1)).alias("bucket_60"),
+                F.count(F.when(pending > 2, 1)).alias("bucket_90")))
+    return (cal.join(out, "report_day", "left")
+            .select("report_day", F.coalesce("delinquent", F.lit(0)).cast("bigint").alias("delinquent"),
+                    F.coalesce("balance", F.lit(0)).cast("decimal(38,2)").alias("balance"),
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("bucket_30", "bucket_60", "bucket_90")]))
