@@ -41,6 +41,10 @@ SECTION_COLUMNS = ["bucket", "severity", "row_no", "retailer", "name", "bank", "
                    "months_pending", "start_text", "due_month"]
 
 
+# Keep text exactly as stored: no whitespace trimming on either side of a CSV round trip.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _text_filled(df: DataFrame) -> DataFrame:
     """CSV stores an empty text like a missing one; report text is never NULL, so read it back as ''."""
     return df.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string"
@@ -61,7 +65,7 @@ def write_delinquency_export(report: DataFrame, path: str, fmt: str = "csv") ->
     writer = (labelled.repartitionByRange("sheet", "No").sortWithinPartitions("sheet", "No")
               .write.mode("errorifexists").partitionBy("sheet"))
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
 
@@ -70,7 +74,7 @@ def read_delinquency_export(spark: SparkSession, path: str, report_schema: Struc
     """Read an export back, typed and with the report's column names, sheets 90, 60, 30 and rows in order."""
     schema = _labelled_schema(report_schema, REPORT_COLUMNS, DELINQUENCY_LABELS)
     reader = spark.read.schema(schema.add("sheet", "string"))
-    df = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    df = reader.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
     renamed = df.select("sheet", *[F.col(label).alias(c) for c, label in zip(REPORT_COLUMNS, DELINQUENCY_LABELS)])
     return _text_filled(renamed).orderBy(F.col("sheet").desc(), "row_no")
 
@@ -80,7 +84,7 @@ def write_inactive_export(report: DataFrame, path: str, fmt: str = "csv") -> Non
     labelled = report.select(*[F.col(c).alias(label) for c, label in zip(INACTIVE_COLUMNS, INACTIVE_LABELS)])
     writer = labelled.orderBy("No").write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
 
@@ -88,7 +92,7 @@ def write_inactive_export(report: DataFrame, path: str, fmt: str = "csv") -> Non
 def read_inactive_export(spark: SparkSession, path: str, report_schema: StructType, fmt: str = "csv") -> DataFrame:
     schema = _labelled_schema(report_schema, INACTIVE_COLUMNS, INACTIVE_LABELS)
     reader = spark.read.schema(schema)
-    df = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    df = reader.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
     renamed = df.select(*[F.col(label).alias(c) for c, label in zip(INACTIVE_COLUMNS, INACTIVE_LABELS)])
     return _text_filled(renamed).orderBy("row_no")
 
