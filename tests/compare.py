@@ -45,7 +45,8 @@ def assert_same(df, data_dir: str, sql: str):
     cols, expected = duck_rows(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     got = spark_rows(df)
-    assert len(got) == len(expected), (len(got), len(expected))
-    missing = [r for r in expected if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(expected)][:5]
-    assert got == expected, {"missing": missing, "extra": extra}
+    if got != expected:
+        got_set, expected_set = set(got), set(expected)
+        missing = [r for r in expected if r not in got_set][:5]
+        extra = [r for r in got if r not in expected_set][:5]
+        raise AssertionError({"rows": (len(got), len(expected)), "missing": missing, "extra": extra})
