@@ -8,7 +8,7 @@ text gives NULL. Binary values pass through unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -27,3 +27,9 @@ def decode_payload(c: Column, source_type=StringType()) -> Column:
     decoded = F.when(is_hex, from_hex).otherwise(from_b64)
     return (F.when(text.isNull() | (text == ""), F.lit(None).cast("binary"))
             .otherwise(F.coalesce(decoded, F.lit(b"").cast("binary"))))
+
+
+def decode_payloads(df: DataFrame, column: str, output: str = "decoded") -> DataFrame:
+    """Add ``output``: the bytes of ``column`` decoded row by row with built-in expressions."""
+    source_type = df.schema[column].dataType
+    return df.withColumn(output, decode_payload(F.col(column), source_type))
