@@ -19,9 +19,11 @@ from posrent.operators import (
     audits,
     billing,
     exports,
+    forecast,
     ledger,
     outbox,
     reports,
+    risk,
     roster,
     sketches,
     statements,
@@ -465,3 +467,16 @@ def ingest_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_validated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table bound to its declared schema, profiled per column."""
     return profile.load_validated_tables(_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models
+
+def payment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's November 2025 payment volume forecast from May to October."""
+    return forecast.payment_volume_forecast(_tables(spark, data_dir).payments, REPORT_DAY, 6)
+
+
+def delinquency_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of each active lease owing more than one month at the end of December 2025."""
+    t = _tables(spark, data_dir)
+    return risk.delinquency_risk_model(t.leases, t.lease_charges, t.payments, t.chargebacks, REPORT_DAY)
