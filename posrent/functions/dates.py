@@ -98,3 +98,14 @@ def report_days(first_month: date | str, last_month: date | str, advance_days: i
         out.append(nxt - timedelta(days=1 + advance_days))
         a = nxt
     return out
+
+
+def within_days(c: Column, first: date | datetime | str, last: date | datetime | str) -> Column:
+    """``date(c)`` in ``first``..``last``, written as a half-open timestamp range.
+
+    Comparing the raw timestamp with literals (rather than casting every row
+    to a date) lets the filter reach the Parquet scan and skip row groups.
+    """
+    start = as_date(first)
+    stop = as_date(last) + timedelta(days=1)
+    return (c >= ts_literal(f"{start.isoformat()} 00:00:00")) & (c < ts_literal(f"{stop.isoformat()} 00:00:00"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posrent.defaults import PERIOD_END, PERIOD_START
-from posrent.functions.dates import date_literal, yymmdd
+from posrent.functions.dates import within_days, yymmdd
 
 
 def posted_in(start: date, end: date) -> Column:
@@ -25,7 +25,7 @@ def posted_in(start: date, end: date) -> Column:
 
 
 def generated_in(start: date, end: date) -> Column:
-    return F.to_date("generated_at").between(date_literal(start), date_literal(end))
+    return within_days(F.col("generated_at"), start, end)
 
 
 def period_payments(payments: DataFrame, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:

@@ -19,11 +19,13 @@ EDGE_WHITESPACE = r"^\s+|\s+$"
 
 def duplicate_payments(payments: DataFrame) -> DataFrame:
     """Payment ids delivered in more than one row, and whether the copies agree."""
+    # All copies agree exactly when the smallest and largest whole row are equal
+    # (NULLs equal); min and max aggregate partially on each map task.
     whole = F.struct(*payments.columns)
     return (payments.groupBy("payment_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(whole).alias("_variants"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
             .where(F.col("copies") > 1)
-            .select("payment_id", "copies", (F.col("_variants") == 1).alias("identical")))
+            .select("payment_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
 
 def period_mismatch_payments(payments: DataFrame, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
@@ -51,11 +53,14 @@ def notice_latency(payments: DataFrame, payment_notices: DataFrame) -> DataFrame
 def orphan_charges(lease_charges: DataFrame, payments: DataFrame) -> DataFrame:
     """Rent debits naming a missing payment or another merchant's payment.
 
-    Payments are reduced to one row per id with the set of merchant codes of
-    its (copied) rows, so each charge meets at most one payment row.
+    Payments are first narrowed to the ids some charge names (a semi join with
+    the much smaller charge table), then reduced to one row per id with the set
+    of merchant codes of its copies, so each charge meets at most one row.
     """
-    owners = payments.groupBy("payment_id").agg(F.collect_set("retailer").alias("_owners"))
     charges = lease_charges.where(F.col("payment_id").isNotNull()).distinct()
+    named = charges.select("payment_id").distinct()
+    owners = (payments.select("payment_id", "retailer").join(named, "payment_id", "left_semi")
+              .groupBy("payment_id").agg(F.collect_set("retailer").alias("_owners")))
     reason = (F.when(F.col("_owners").isNull(), F.lit("no payment"))
               .when(~F.coalesce(F.array_contains("_owners", F.col("retailer")), F.lit(False)),
                     F.lit("other merchant")))
@@ -116,10 +121,9 @@ def inactive_with_payments(leases: DataFrame, payments: DataFrame) -> DataFrame:
                 .select("retailer", "disabled_at")
                 .withColumn("_row", F.monotonically_increasing_id()))
     first = disabled.groupBy(F.col("retailer").alias("_r")).agg(F.min("disabled_at").alias("_first"))
-    paid = (payments.where(F.col("status") == 0)
-            .select("payment_id", "retailer", "amount", "generated_at").distinct())
+    paid = payments.where(F.col("status") == 0).select("payment_id", "retailer", "amount", "generated_at")
     paid = paid.join(first, (paid["retailer"] == first["_r"]) & (paid["generated_at"] > first["_first"]),
-                     "left_semi")
+                     "left_semi").distinct()
     p = paid.select(F.col("retailer").alias("_pr"), "payment_id", "amount", "generated_at")
     joined = disabled.join(p, (disabled["retailer"] == p["_pr"]) & (p["generated_at"] > disabled["disabled_at"]))
     per_payment = joined.groupBy("_row", "retailer", "disabled_at", "payment_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posrent.defaults import REPORT_DAY
-from posrent.functions.dates import as_date, date_literal
+from posrent.functions.dates import as_date, within_days
 
 MEMO_PREFIX = "ARR EQ POS "
 DEBIT_COLUMNS = ["retailer", "parent", "amount", "balance", "due_month", "months_due", "pos_count", "payment_id",
@@ -58,7 +58,7 @@ def noticed_payments(payments: DataFrame, payment_notices: DataFrame, day: date)
     The day's notices are reduced to distinct payment ids and applied as a semi
     join, so several notices for one payment never multiply it.
     """
-    ids = (payment_notices.where(F.to_date("generated_at") == date_literal(day))
+    ids = (payment_notices.where(within_days(F.col("generated_at"), day, day))
            .select("payment_id").distinct())
     return (payments.where(F.col("status") == 0).select("retailer", "payment_id")
             .join(ids, "payment_id", "left_semi"))
@@ -110,7 +110,7 @@ def debit_candidates_by_day(ledgers: DataFrame, payments: DataFrame, payment_not
     candidate fields before the narrower history columns are kept.
     """
     noticed = (payment_notices
-               .where(F.to_date("generated_at").between(date_literal(first), date_literal(last)))
+               .where(within_days(F.col("generated_at"), first, last))
                .select("payment_id", F.to_date("generated_at").alias("day")).distinct())
     pays = (payments.where(F.col("status") == 0).select("retailer", "payment_id")
             .join(noticed, "payment_id")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from posrent.defaults import PERIOD_END, PERIOD_START
-from posrent.functions.dates import date_literal, days_in_range
+from posrent.functions.dates import days_in_range, within_days
 from posrent.operators import activity, billing, ledger
 from posrent.session import path_exists
 from posrent.sources.schemas import TABLE_SCHEMAS
@@ -78,7 +78,7 @@ def stream_debit_candidates(spark: SparkSession, notices_folder: str, leases: Da
     """Emit each day's debit candidates as notices arrive; return every emitted row."""
     ledgers = ledger.monthly_ledgers(leases, lease_charges, days_in_range(first, last))
     feed = spark.readStream.schema(TABLE_SCHEMAS["payment_notices"]).parquet(notices_folder)
-    pairs = (feed.where(F.to_date("generated_at").between(date_literal(first), date_literal(last)))
+    pairs = (feed.where(within_days(F.col("generated_at"), first, last))
              .select("payment_id", F.to_date("generated_at").alias("day"))
              .dropDuplicates(["payment_id", "day"]))
 
