@@ -91,8 +91,10 @@ def debit_candidates(ledger: DataFrame, payments: DataFrame, payment_notices: Da
             .withColumn("memo", F.concat(F.lit(MEMO_PREFIX), F.col("bank"), F.lit(" "),
                                          F.lit(day.strftime("%d-%m-%Y")))))
     distinct = rows.select(*DEBIT_COLUMNS).distinct()
-    return distinct.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in FILLED_COLUMNS else F.col(c)
-                             for c in DEBIT_COLUMNS])
+    filled = distinct.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in FILLED_COLUMNS else F.col(c)
+                               for c in DEBIT_COLUMNS])
+    # Debit order: bank abbreviation ascending (none first), then months due descending.
+    return filled.orderBy(F.col("bank").asc_nulls_first(), F.col("months_due").desc(), "retailer", "payment_id")
 
 
 HISTORY_COLUMNS = ["day", "retailer", "payment_id", "balance", "months_due", "bank", "account_number", "memo"]

@@ -46,13 +46,16 @@ def _widens_to(actual: DataType, declared: DataType) -> bool:
     return False
 
 
-def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFrame:
+def conform(df: DataFrame, schema: StructType, table: str = "table",
+            fold_keys: tuple[str, ...] = ()) -> DataFrame:
     """Bind ``df``'s columns by name to ``schema``.
 
     Columns are matched by name (case-sensitive), extra columns are dropped, and
     each column is converted to its declared type when that is lossless. A
     missing column or an unconvertible type raises :class:`SchemaMismatch`.
-    Values are never filled or trimmed.
+    Values are never filled or trimmed, except that the text columns named in
+    ``fold_keys`` are upper-cased with trailing spaces removed, for sources
+    whose keys compare case-insensitively.
     """
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -64,10 +67,11 @@ def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFram
                             f"is not {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df.select([
-        (F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ])
+    def bound(f):
+        c = F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType)
+        return F.upper(F.rtrim(c)) if f.name in fold_keys else c
+
+    return df.select([bound(f).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -78,6 +82,26 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return conform(df, schema, name)
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, source_table: str, partition_column: str,
+                    lower_bound: int, upper_bound: int, num_partitions: int, properties: dict[str, str],
+                    query_timeout_s: int = 240, fold_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Read table ``name`` from a database in ``num_partitions`` parallel range reads.
+
+    The numeric ``partition_column`` and its bounds split the read into
+    ranges, one per task, so no single connection pulls the whole table; the
+    result is bound to the declared schema like any other source.
+    """
+    df = (spark.read.format("jdbc")
+          .option("url", url).option("dbtable", source_table)
+          .option("partitionColumn", partition_column)
+          .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+          .option("numPartitions", str(num_partitions))
+          .option("queryTimeout", str(query_timeout_s))
+          .options(**properties)
+          .load())
+    return conform(df, TABLE_SCHEMAS[name], name, fold_keys)
+
+
 class LeaseTables:
     """Lazy accessor for the source tables under one folder.
 

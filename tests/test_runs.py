@@ -133,3 +133,12 @@ def test_sync_day_uses_the_nightly_time(spark, sf001):
     out = replay.sync_day(t, t.leases, date(2025, 11, 28))
     touched = out.where(out.modified_at == sync_time(date(2025, 11, 28))).count()
     assert touched > 0 and sync.STALE_REASON
+
+
+def test_report_rows_come_out_in_number_order(spark, sf01):
+    numbers = [r["row_no"] for r in jobs.delinquency_report(spark, sf01).collect()]
+    assert numbers == list(range(1, len(numbers) + 1))
+    sections = [(r["bucket"], r["row_no"]) for r in jobs.delinquency_sections(spark, sf01).collect()]
+    assert sections == sorted(sections)
+    debits = [(r["bank"], -r["months_due"]) for r in jobs.debit_candidates(spark, sf01).collect()]
+    assert debits == sorted(debits)

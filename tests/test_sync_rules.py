@@ -134,3 +134,23 @@ def test_versions_are_never_overwritten(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, leases.collect()))
     with pytest.raises(versions.VersionExists):
         versions.write_lease_state(leases, root, date(2025, 7, 29))
+
+
+def test_key_folding_for_case_insensitive_sources(spark):
+    from posrent.sources.tables import conform
+    from posrent.sources.schemas import TABLE_SCHEMAS
+    raw = table(spark, "leases", [lease("r1  ", "2025-01-01 00:00:00")])
+    assert conform(raw, TABLE_SCHEMAS["leases"], "leases").first()["retailer"] == "r1  "
+    assert conform(raw, TABLE_SCHEMAS["leases"], "leases", ("retailer",)).first()["retailer"] == "R1"
+
+
+def test_conform_rejects_missing_or_narrowing_columns(spark):
+    from posrent.sources.tables import SchemaMismatch, conform
+    from posrent.sources.schemas import TABLE_SCHEMAS
+    raw = table(spark, "leases", [lease("R1", "2025-01-01 00:00:00")])
+    with pytest.raises(SchemaMismatch):
+        conform(raw.drop("amount"), TABLE_SCHEMAS["leases"], "leases")
+    with pytest.raises(SchemaMismatch):
+        conform(raw.withColumn("status", raw["status"].cast("string")), TABLE_SCHEMAS["leases"], "leases")
+    widened = conform(raw.withColumn("status", raw["status"].cast("smallint")), TABLE_SCHEMAS["leases"], "leases")
+    assert widened.schema["status"].dataType.simpleString() == "int"
