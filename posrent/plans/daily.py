@@ -33,34 +33,29 @@ class DailyResult:
     folder: str
 
 
-def daily_frames(t: LeaseTables, leases: DataFrame, as_of: datetime = AS_OF, user: str = SYNC_USER):
-    """The lazy frames of one nightly run over ``leases`` (no writes)."""
-    day = as_date(as_of)
-    old_ledger = ledger.lease_ledger(leases, t.lease_charges, as_of)
-    lookup = billing.billing_lookup(t.businesses, t.affiliations, t.institutions, t.account_links, t.bank_accounts)
-    candidates = billing.debit_candidates(old_ledger, t.payments, t.payment_notices, lookup, day)
-    day_roster = roster.lease_roster(t.terminals, t.businesses, t.affiliations, day)
-    rejects = roster.sync_rejects(day_roster)
-    new_leases = sync.disable_stale(sync.sync_leases(leases, day_roster, as_of, user), as_of)
-    summary = sync.sync_summary(day_roster)
-    return new_leases, candidates, rejects, summary
-
-
 def daily_cycle(t: LeaseTables, folder: str, as_of: datetime = AS_OF, user: str = SYNC_USER,
                 leases: DataFrame | None = None, usage_path: str | None = None) -> DailyResult:
     """Run the nightly cycle and write its outputs under ``folder``.
 
-    Writes ``debit_candidates``, ``sync_rejects``, ``sync_summary`` and the new
-    lease version ``leases/day=…``; appends ``sync_leases`` (processed rows) and
+    Writes ``debit_candidates``, the day's ``roster``, ``sync_rejects``,
+    ``sync_summary`` and the new lease version ``leases/day=…``; appends ``sync_leases`` (processed rows) and
     ``disable_stale`` (one call) to the usage log.
     """
     spark = t.spark
     day = as_date(as_of)
     base = t.leases if leases is None else leases
-    new_leases, candidates, rejects, summary = daily_frames(t, base, as_of, user)
-    candidates.write.mode("errorifexists").parquet(f"{folder}/debit_candidates/day={day}")
-    rejects.write.mode("errorifexists").parquet(f"{folder}/sync_rejects/day={day}")
-    summary.write.mode("errorifexists").parquet(f"{folder}/sync_summary/day={day}")
+    old_ledger = ledger.lease_ledger(base, t.lease_charges, as_of)
+    lookup = billing.billing_lookup(t.businesses, t.affiliations, t.institutions, t.account_links, t.bank_accounts)
+    billing.debit_candidates(old_ledger, t.payments, t.payment_notices, lookup, day) \
+        .write.mode("errorifexists").parquet(f"{folder}/debit_candidates/day={day}")
+    # The day's roster is written once and read back by the rejects, the
+    # summary and the upsert, instead of being recomputed by each of them.
+    roster_path = f"{folder}/roster/day={day}"
+    roster.lease_roster(t.terminals, t.businesses, t.affiliations, day).write.mode("errorifexists").parquet(roster_path)
+    day_roster = spark.read.parquet(roster_path)
+    roster.sync_rejects(day_roster).write.mode("errorifexists").parquet(f"{folder}/sync_rejects/day={day}")
+    sync.sync_summary(day_roster).write.mode("errorifexists").parquet(f"{folder}/sync_summary/day={day}")
+    new_leases = sync.disable_stale(sync.sync_leases(base, day_roster, as_of, user), as_of)
     stored = versions.write_lease_state(new_leases, folder, day)
     written_summary = spark.read.parquet(f"{folder}/sync_summary/day={day}")
     usage = (written_summary.select(F.lit("sync_leases").alias("name"), F.col("processed").alias("calls"))
