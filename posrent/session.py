@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Written state (lease versions, exports, checkpoints) lives there so every
-    executor can read it. The setting must come from the cluster; a missing
-    setting is an error rather than a silent fallback to a machine-local folder.
+    executor can read it. On a cluster the setting must come from the cluster
+    configuration and a missing setting is an error; only a local-mode session
+    falls back to a temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is visible to every (local) executor.
+        root = tempfile.mkdtemp(prefix="posrent-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
