@@ -480,3 +480,10 @@ def delinquency_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk of each active lease owing more than one month at the end of December 2025."""
     t = _tables(spark, data_dir)
     return risk.delinquency_risk_model(t.leases, t.lease_charges, t.payments, t.chargebacks, REPORT_DAY)
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month movement of leases between aging states, June 2024 to November 2025."""
+    t = _tables(spark, data_dir)
+    days = report_days(date(2024, 6, 1), date(2025, 11, 1), advance_days=2)
+    return ledger.delinquency_roll_rates(t.leases, t.lease_charges, days)

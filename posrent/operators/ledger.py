@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posrent.defaults import AS_OF
@@ -118,6 +118,84 @@ def monthly_ledgers(leases: DataFrame, lease_charges: DataFrame, days) -> DataFr
     return out
 
 
+def collected_by_day(lease_charges: DataFrame, markers: DataFrame) -> DataFrame:
+    """Collected charges of each merchant up to and including each ``(retailer, report_day)`` marker.
+
+    Charges with no date cannot be placed in time and are left out. Charges are
+    counted per merchant and day, then a running sum per merchant is read off
+    at each marker: a merchant's window holds one row per charging
+    day plus one per marker, however many charges it has.
+    """
+    charged = (lease_charges.where((F.col("status") == 1) & F.col("charged_at").isNotNull())
+               .groupBy("retailer", F.to_date("charged_at").alias("_t"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_marker", F.lit(0)))
+    marks = (markers.select("retailer", F.col("report_day").alias("_t")).distinct()
+             .withColumn("_n", F.lit(0).cast("bigint")).withColumn("_marker", F.lit(1)))
+    running = Window.partitionBy("retailer").orderBy("_t", "_marker").rowsBetween(Window.unboundedPreceding, 0)
+    return (charged.unionByName(marks)
+            .withColumn("_paid", F.sum("_n").over(running))
+            .where(F.col("_marker") == 1)
+            .select("retailer", F.col("_t").alias("report_day"), "_paid"))
+
+
+def alive_at(day: Column) -> Column:
+    """Whether a lease row was live at the 22:00 run of ``day``, judged from its current row.
+
+    Live: created by then, and either active (status 1) and not disabled before
+    it, or disabled after it. Status 2 leases never appear in the reports; a
+    disabled lease with no disable time cannot be placed in time.
+    """
+    run_at = F.to_timestamp_ntz(F.concat(day.cast("string"), F.lit(" 22:00:00")))
+    live = (((F.col("status") == 1) & (F.col("disabled_at").isNull() | (F.col("disabled_at") > run_at)))
+            | ((F.col("status") == 0) & (F.col("disabled_at") > run_at)))
+    return (F.to_date("created_at") <= day) & F.coalesce(live, F.lit(False))
+
+
+def aging_state(months_due: Column) -> Column:
+    """'current' (at most one month due), '30', '60' or '90+' by months pending (months due - 1)."""
+    pending = months_due - 1
+    return (F.when(months_due <= 1, "current").when(pending == 1, "30").when(pending == 2, "60")
+            .otherwise("90+"))
+
+
+def delinquency_roll_rates(leases: DataFrame, lease_charges: DataFrame, report_days) -> DataFrame:
+    """How leases move between aging states from one report day to the next.
+
+    Each lease row is expanded to the consecutive pairs of report days (a
+    number fixed by the run) at whose first day it was live; its months due at
+    both days use the charges collected by then. A lease no longer live at the
+    second day moves to 'closed'. ``share`` is the fraction of the leases in
+    ``from_state`` at the first day that moved to ``to_state``.
+    """
+    days = sorted(report_days)
+    pairs = F.array(*[F.struct(F.lit(a).alias("from_day"), F.lit(b).alias("to_day"))
+                      for a, b in zip(days, days[1:])])
+    rows = (leases.withColumn("_p", F.explode(pairs))
+            .select("*", "_p.from_day", "_p.to_day").drop("_p")
+            .where(alive_at(F.col("from_day")))
+            .withColumn("_alive_next", alive_at(F.col("to_day"))))
+    markers = (rows.select("retailer", F.col("from_day").alias("report_day"))
+               .unionByName(rows.select("retailer", F.col("to_day").alias("report_day"))))
+    paid = collected_by_day(lease_charges, markers)
+    start = shift_months(F.to_date("created_at"), -1)
+    with_paid = (rows
+                 .join(paid.withColumnRenamed("report_day", "from_day").withColumnRenamed("_paid", "_p1"),
+                       ["retailer", "from_day"], "left")
+                 .join(paid.withColumnRenamed("report_day", "to_day").withColumnRenamed("_paid", "_p2"),
+                       ["retailer", "to_day"], "left"))
+    due1 = month_boundaries(start, F.col("from_day")) - F.coalesce(F.col("_p1"), F.lit(0))
+    due2 = month_boundaries(start, F.col("to_day")) - F.coalesce(F.col("_p2"), F.lit(0))
+    moves = with_paid.select(
+        F.date_format("to_day", "yyyy-MM").alias("month"),
+        aging_state(due1).alias("from_state"),
+        F.when(F.col("_alive_next"), aging_state(due2)).otherwise(F.lit("closed")).alias("to_state"))
+    counts = moves.groupBy("month", "from_state", "to_state").agg(F.count(F.lit(1)).alias("leases"))
+    # One row per (month, from, to): at most months x 5 x 5 rows per window partition.
+    total = F.sum("leases").over(Window.partitionBy("month", "from_state"))
+    return counts.withColumn("share", F.col("leases") / total)
+
+
 def monthly_report_series(leases: DataFrame, lease_charges: DataFrame, report_days) -> DataFrame:
     """Delinquency counts and balances at each given report day, rebuilt from history.
 
@@ -131,28 +209,9 @@ def monthly_report_series(leases: DataFrame, lease_charges: DataFrame, report_da
     spark = leases.sparkSession
     days = sorted(report_days)
     cal = spark.createDataFrame([(d,) for d in days], "report_day date")
-    run_at = F.to_timestamp_ntz(F.concat(F.col("report_day").cast("string"), F.lit(" 22:00:00")))
-    # Alive at a report day: created by then, and either active now and not
-    # disabled before it, or disabled after it. Status 2 leases never appear in
-    # the report; a disabled lease with no disable time cannot be placed.
-    alive = (((F.col("status") == 1) & (F.col("disabled_at").isNull() | (F.col("disabled_at") > run_at)))
-             | ((F.col("status") == 0) & (F.col("disabled_at") > run_at)))
     lease_days = (leases.withColumn("report_day", F.explode(F.array(*[F.lit(d) for d in days])))
-                  .where((F.to_date("created_at") <= F.col("report_day")) & F.coalesce(alive, F.lit(False))))
-    # Collected charges per merchant and day, then a running sum per merchant
-    # read off at each report day: a merchant's window holds one row per
-    # charging day plus one per report day, however many charges it has.
-    charged = (lease_charges.where(F.col("status") == 1)
-               .groupBy("retailer", F.to_date("charged_at").alias("_t"))
-               .agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_marker", F.lit(0)))
-    markers = (lease_days.select("retailer", F.col("report_day").alias("_t")).distinct()
-               .withColumn("_n", F.lit(0).cast("bigint")).withColumn("_marker", F.lit(1)))
-    running = Window.partitionBy("retailer").orderBy("_t", "_marker").rowsBetween(Window.unboundedPreceding, 0)
-    paid = (charged.unionByName(markers)
-            .withColumn("_paid", F.sum("_n").over(running))
-            .where(F.col("_marker") == 1)
-            .select("retailer", F.col("_t").alias("report_day"), "_paid"))
+                  .where(alive_at(F.col("report_day"))))
+    paid = collected_by_day(lease_charges, lease_days.select("retailer", "report_day"))
     rows = (lease_days.join(paid, ["retailer", "report_day"], "left")
             .withColumn("_due", month_boundaries(shift_months(F.to_date("created_at"), -1), F.col("report_day"))
                         - F.coalesce(F.col("_paid"), F.lit(0)))
