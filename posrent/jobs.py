@@ -448,6 +448,24 @@ def debit_candidates_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.debit_candidates_by_day(ledgers, t.payments, t.payment_notices, _lookup(t), first, last)
 
 
+def _candidates_history(t: LeaseTables) -> DataFrame:
+    first, last = date(2025, 11, 1), date(2025, 11, 28)
+    ledgers = ledger.monthly_ledgers(t.leases, t.lease_charges, days_in_range(first, last))
+    return billing.debit_candidates_by_day(ledgers, t.payments, t.payment_notices, _lookup(t), first, last)
+
+
+def debit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each debit candidate of 2025-11-01..28 was collected as a rent charge, and how soon."""
+    t = _tables(spark, data_dir)
+    return billing.debit_outcomes(_candidates_history(t), t.lease_charges)
+
+
+def debit_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of 2025-11-01..28 and bank: share of debit candidates collected on or after the day."""
+    t = _tables(spark, data_dir)
+    return billing.debit_hit_rate(billing.debit_outcomes(_candidates_history(t), t.lease_charges))
+
+
 def monthly_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquency counts and balances at each month's report day, June 2024 to November 2025."""
     t = _tables(spark, data_dir)

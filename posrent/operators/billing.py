@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posrent.defaults import REPORT_DAY
@@ -127,3 +127,64 @@ def debit_candidates_by_day(ledgers: DataFrame, payments: DataFrame, payment_not
     filled = distinct.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in FILLED_COLUMNS else F.col(c)
                                for c in ["day", *DEBIT_COLUMNS]])
     return filled.select(*HISTORY_COLUMNS)
+
+
+OUTCOME_COLUMNS = ["day", "retailer", "payment_id", "bank", "balance", "outcome", "collected_on", "lag_days",
+                   "charges", "collected_amount"]
+
+
+def debit_outcomes(candidates: DataFrame, lease_charges: DataFrame) -> DataFrame:
+    """Whether each day's debit candidate was collected as a rent charge, and how soon.
+
+    ``candidates`` holds ``day, retailer, payment_id`` (plus ``bank`` and
+    ``balance``), e.g. from :func:`debit_candidates_by_day`. A candidate is
+    ``collected`` when a collected charge (status 1) names its merchant and
+    payment on or after its day, ``collected_before`` when such charges exist
+    only before it, and ``not_collected`` otherwise. Charges with no date count
+    towards the totals but cannot be placed in time.
+
+    Copies of a charge (same ``charge_id``) count once. Charges are reduced to
+    one row per (merchant, payment, day) and merged with the candidates in a
+    window per (merchant, payment), read newest first, so the first collection
+    on or after each candidate day is a running minimum: a payment's window
+    holds one row per charging day plus one per candidate day, never pairs of
+    them.
+    """
+    charges = (lease_charges.where((F.col("status") == 1) & F.col("payment_id").isNotNull())
+               .groupBy("retailer", "payment_id", "charge_id")
+               .agg(F.first("amount").alias("_amount"), F.min(F.to_date("charged_at")).alias("_t")))
+    by_day = (charges.groupBy("retailer", "payment_id", "_t")
+              .agg(F.count(F.lit(1)).alias("_n"), F.sum("_amount").alias("_amount"))
+              .select("retailer", "payment_id", "_t", "_n", "_amount",
+                      F.lit(None).cast("string").alias("bank"), F.lit(None).cast("decimal(29,2)").alias("balance"),
+                      F.lit(0).alias("_marker")))
+    marks = (candidates.select("retailer", "payment_id", F.col("day").alias("_t"),
+                               F.lit(0).cast("bigint").alias("_n"), F.lit(None).cast(by_day.schema["_amount"].dataType)
+                               .alias("_amount"), "bank", F.col("balance").cast("decimal(29,2)").alias("balance"),
+                               F.lit(1).alias("_marker")))
+    key = Window.partitionBy("retailer", "payment_id")
+    later = key.orderBy(F.col("_t").desc_nulls_last(), F.col("_marker").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    dated = F.when(F.col("_marker") == 0, F.col("_t"))
+    merged = (by_day.unionByName(marks)
+              .withColumn("collected_on", F.min(dated).over(later))
+              .withColumn("_any_dated", F.max(dated.isNotNull()).over(key))
+              .withColumn("charges", F.sum("_n").over(key))
+              .withColumn("collected_amount", F.sum("_amount").over(key))
+              .where(F.col("_marker") == 1))
+    outcome = (F.when(F.col("collected_on").isNotNull(), F.lit("collected"))
+               .when(F.col("_any_dated"), F.lit("collected_before"))
+               .otherwise(F.lit("not_collected")))
+    return merged.select(
+        F.col("_t").alias("day"), "retailer", "payment_id", "bank", "balance", outcome.alias("outcome"),
+        "collected_on", F.datediff("collected_on", "_t").alias("lag_days"),
+        F.col("charges").cast("bigint").alias("charges"),
+        F.coalesce(F.col("collected_amount"), F.lit(0)).cast("decimal(28,2)").alias("collected_amount"))
+
+
+def debit_hit_rate(outcomes: DataFrame) -> DataFrame:
+    """Per candidate day and bank: candidates, how many were collected on or after the day, and the rate."""
+    return (outcomes.groupBy("day", "bank")
+            .agg(F.count(F.lit(1)).alias("candidates"),
+                 F.count(F.when(F.col("outcome") == "collected", 1)).alias("collected"),
+                 F.avg("lag_days").alias("mean_lag_days"))
+            .withColumn("hit_rate", F.col("collected") / F.col("candidates")))
