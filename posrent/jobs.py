@@ -310,6 +310,13 @@ def collections_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.collections_by_month(t.lease_charges, _names(t))
 
 
+def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent billed against rent collected per month and bank, June 2024 to October 2025."""
+    t = _tables(spark, data_dir)
+    ends = report_days(date(2024, 6, 1), date(2025, 10, 1), advance_days=0)
+    return statements.collection_efficiency(t.leases, t.lease_charges, _names(t), ends)
+
+
 # ---------------------------------------------------------------- approximate answers
 
 def approx_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:

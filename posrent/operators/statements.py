@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posrent.defaults import PERIOD_END, PERIOD_START
+from posrent.functions.dates import within_days
 from posrent.operators.activity import generated_in
+from posrent.operators.ledger import alive_at
 
 
 def paid_payments(payments: DataFrame) -> DataFrame:
@@ -76,13 +78,60 @@ def top_merchants_by_payments(payments: DataFrame, start: date = PERIOD_START, e
 
 
 def collections_by_month(lease_charges: DataFrame, names: DataFrame) -> DataFrame:
-    """Collected rent per calendar month and bank (charges of a code under two outlets count under each)."""
+    """Collected rent per calendar month and bank (charges of a code under two outlets count under each).
+
+    Charges are summed per (merchant, month) before meeting the bank lookup,
+    so a merchant holding a large share of all charges sends one partial row
+    per map task and month through the shuffle, not each charge.
+    """
     banks = names.select("retailer", "bank")
-    rows = (lease_charges.where(F.col("status") == 1)
-            .select("retailer", "amount", F.date_format("charged_at", "yyyy-MM").alias("month"))
-            .join(banks, "retailer", "left")
+    per_merchant = (lease_charges.where(F.col("status") == 1)
+                    .groupBy("retailer", F.date_format("charged_at", "yyyy-MM").alias("month"))
+                    .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")))
+    rows = (per_merchant.join(banks, "retailer", "left")
             .withColumn("bank", F.coalesce(F.col("bank"), F.lit(""))))
     return (rows.groupBy("month", "bank")
-            .agg(F.count(F.lit(1)).alias("charges"),
-                 F.sum("amount").cast("decimal(28,2)").alias("amount"),
+            .agg(F.sum("_n").cast("bigint").alias("charges"),
+                 F.sum("_amount").cast("decimal(28,2)").alias("amount"),
                  F.countDistinct("retailer").alias("retailers")))
+
+
+def collection_efficiency(leases: DataFrame, lease_charges: DataFrame, names: DataFrame,
+                          months: list[date]) -> DataFrame:
+    """Per calendar month and bank: rent billed, rent collected and their ratio.
+
+    ``months`` are the last days of the months to report. A month's billed rent
+    is the monthly amount of every lease live at that day's 22:00 run; its
+    collected rent is the collected charges dated in the month. Both sides are
+    reduced to (merchant, month) before meeting the bank lookup. A merchant
+    code under two outlets counts under each outlet's bank, as in
+    :func:`collections_by_month`. ``efficiency`` is NULL where nothing was billed.
+    """
+    ends = sorted(months)
+    first = ends[0].replace(day=1)
+    labels = [d.strftime("%Y-%m") for d in ends]
+    billed = (leases.withColumn("_end", F.explode(F.array(*[F.lit(d) for d in ends])))
+              .where(alive_at(F.col("_end")))
+              .groupBy("retailer", F.date_format("_end", "yyyy-MM").alias("month"))
+              .agg(F.count(F.lit(1)).alias("_leases"), F.sum("amount").alias("_billed")))
+    collected = (lease_charges.where((F.col("status") == 1)
+                                     & within_days(F.col("charged_at"), first, ends[-1]))
+                 .withColumn("month", F.date_format("charged_at", "yyyy-MM"))
+                 .where(F.col("month").isin(labels))
+                 .groupBy("retailer", "month")
+                 .agg(F.count(F.lit(1)).alias("_charges"), F.sum("amount").alias("_collected")))
+    per_merchant = billed.join(collected, ["retailer", "month"], "full")
+    rows = (per_merchant.join(names.select("retailer", "bank"), "retailer", "left")
+            .withColumn("bank", F.coalesce(F.col("bank"), F.lit(""))))
+    out = (rows.groupBy("month", "bank")
+           .agg(F.sum("_leases").cast("bigint").alias("leases"),
+                F.sum("_billed").cast("decimal(28,2)").alias("billed"),
+                F.sum("_charges").cast("bigint").alias("charges"),
+                F.sum("_collected").cast("decimal(28,2)").alias("collected")))
+    filled = out.select("month", "bank",
+                        *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
+                          for c, t in (("leases", "bigint"), ("billed", "decimal(28,2)"),
+                                       ("charges", "bigint"), ("collected", "decimal(28,2)"))])
+    return filled.withColumn(
+        "efficiency",
+        F.when(F.col("billed") > 0, F.col("collected").cast("double") / F.col("billed").cast("double")))
