@@ -191,6 +191,12 @@ def orphan_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.orphan_terminals(t.terminals, t.businesses, t.affiliations)
 
 
+def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day roster growth per merchant and parent, 2025-11-01..28."""
+    t = _tables(spark, data_dir)
+    return roster.roster_changes(t.terminals, t.businesses, t.affiliations, date(2025, 11, 1), date(2025, 11, 28))
+
+
 def write_lease_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lease table persisted as the version of 2025-11-28 and read back."""
     t = _tables(spark, data_dir)

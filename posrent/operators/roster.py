@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posrent.defaults import REPORT_DAY
@@ -47,6 +47,47 @@ def lease_roster(terminals: DataFrame, businesses: DataFrame, affiliations: Data
                  F.sum("_count").cast("bigint").alias("pos_count")))
 
 
+def roster_changes(terminals: DataFrame, businesses: DataFrame, affiliations: DataFrame,
+                   first: date, last: date) -> DataFrame:
+    """Day-over-day growth of the roster from ``first`` to ``last``, per merchant and parent.
+
+    A terminal's rent, status and start times are fixed in the table, so it is
+    billable from the day after its earlier start onwards and the roster only
+    changes when terminals pass that day. Each terminal is placed once, at that
+    day (or at ``first`` when already billable then), summed per outlet and day,
+    rolled up like :func:`lease_roster`, and a running sum per (merchant,
+    parent, consolidate) gives the roster before and after each change: the
+    window holds one row per changing day, however many terminals there are.
+    The running totals at any day equal ``lease_roster`` of that day.
+    """
+    start, stop = as_date(first), as_date(last)
+    base = (F.col("lease_amount") > 0) & (F.col("status") == "0")
+    billable_from = F.date_add(F.to_date(F.least("started_at", "started_at_alt")), 1)
+    placed = (terminals.where(base & billable_from.isNotNull() & (billable_from <= F.lit(stop)))
+              .withColumn("day", F.greatest(billable_from, F.lit(start))))
+    per_outlet = (placed.groupBy("business_id", "day")
+                  .agg(F.sum("lease_amount").alias("_amount"), F.count("terminal").alias("_count")))
+    rolled = (per_outlet
+              .join(businesses.select("business_id", "retailer", "affiliation_id", "consolidate"), "business_id")
+              .join(affiliations.select("affiliation_id", "parent_retailer"), "affiliation_id")
+              .groupBy("retailer", "parent_retailer", "consolidate", "day")
+              .agg(F.sum("_amount").alias("added_amount"), F.sum("_count").alias("added_terminals")))
+    running = (Window.partitionBy("retailer", "parent_retailer", "consolidate").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    after_amount = F.sum("added_amount").over(running)
+    after_count = F.sum("added_terminals").over(running)
+    out = (rolled.withColumn("amount_after", after_amount).withColumn("pos_count_after", after_count)
+           .where(F.col("day") > F.lit(start)))
+    return out.select(
+        "day", "retailer", "parent_retailer", "consolidate",
+        F.col("added_terminals").cast("bigint").alias("added_terminals"),
+        F.col("added_amount").cast("decimal(28,2)").alias("added_amount"),
+        (F.col("amount_after") - F.col("added_amount")).cast("decimal(28,2)").alias("amount_before"),
+        F.col("amount_after").cast("decimal(28,2)").alias("amount_after"),
+        (F.col("pos_count_after") - F.col("added_terminals")).cast("bigint").alias("pos_count_before"),
+        F.col("pos_count_after").cast("bigint").alias("pos_count_after"))
+
+
 def overflows(amount: Column) -> Column:
     return F.abs(amount) >= F.lit(STORABLE_LIMIT)
 
