@@ -35,6 +35,7 @@ def _rosters(t, days):
 def test_changes_match_daily_rosters(spark, sf001, odd):
     first, last = date(2025, 10, 20), date(2025, 11, 28)
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    changes = 0
     for root in (sf001, odd):
         t = LeaseTables(spark, root)
         daily = _rosters(t, days)
@@ -51,7 +52,9 @@ def test_changes_match_daily_rosters(spark, sf001, odd):
                 (r["amount_before"], r["pos_count_before"]), (r["amount_after"], r["pos_count_after"]))
             assert r["amount_after"] - r["amount_before"] == r["added_amount"]
         assert got == expected
+        changes += len(got)
         # The running totals at the last day are that day's roster.
         assert {k: v for k, v in daily[last].items()} == {
             (r["retailer"], r["parent_retailer"], r["consolidate"]): (r["amount"], r["pos_count"])
             for r in roster.lease_roster(t.terminals, t.businesses, t.affiliations, last).collect()}
+    assert changes > 0
