@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posrent.session import path_exists
@@ -50,6 +50,10 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema) -> D
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(sink)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return (rows.withColumn("_rank", F.row_number().over(newest))
-            .where(F.col("_rank") == 1).select(*[f.name for f in schema.fields]))
+    values = [f.name for f in schema.fields if f.name not in keys]
+    # max_by is an ordinary aggregate: it combines partially on each map task,
+    # so a key updated in many batches never gathers its rows in one place.
+    newest = F.max_by(F.struct(*values), F.col("batch")).alias("_row")
+    return (rows.groupBy(*keys).agg(newest)
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+            .select(*[f.name for f in schema.fields]))
