@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -67,11 +66,18 @@ def conform(df: DataFrame, schema: StructType, table: str = "table",
                             f"is not {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
+    # One SQL expression per column, passed in a single call: binding a wide
+    # table then costs the driver one round trip instead of several per column.
     def bound(f):
-        c = F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType)
-        return F.upper(F.rtrim(c)) if f.name in fold_keys else c
+        name = _quoted(f.name)
+        c = name if actual[f.name] == f.dataType else f"CAST({name} AS {f.dataType.simpleString()})"
+        return f"{f'upper(rtrim({c}))' if f.name in fold_keys else c} AS {name}"
 
-    return df.select([bound(f).alias(f.name) for f in schema.fields])
+    return df.selectExpr(*[bound(f) for f in schema.fields])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
