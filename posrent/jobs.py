@@ -513,6 +513,13 @@ def delinquency_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.delinquency_risk_model(t.leases, t.lease_charges, t.payments, t.chargebacks, REPORT_DAY)
 
 
+def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of delinquency per lease across month report days, June 2024 to November 2025."""
+    t = _tables(spark, data_dir)
+    days = report_days(date(2024, 6, 1), date(2025, 11, 1), advance_days=2)
+    return ledger.delinquency_episodes(t.leases, t.lease_charges, days)
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month movement of leases between aging states, June 2024 to November 2025."""
     t = _tables(spark, data_dir)

@@ -196,6 +196,51 @@ def delinquency_roll_rates(leases: DataFrame, lease_charges: DataFrame, report_d
     return counts.withColumn("share", F.col("leases") / total)
 
 
+def delinquency_episodes(leases: DataFrame, lease_charges: DataFrame, report_days) -> DataFrame:
+    """Spells of delinquency of each lease across the given report days, and how each ended.
+
+    A lease is delinquent at a report day when it is live then and owes more
+    than one month with the charges collected by then. A spell is a run of
+    consecutive report days on which it was delinquent (a lease's live report
+    days are contiguous). It ended ``cured`` when the lease was live and no
+    longer delinquent at the next report day, ``closed`` when it was no longer
+    live, and is ``ongoing`` at the last report day. Identical copies of a lease
+    row count once; distinct rows of one merchant are separate leases.
+
+    Each lease is expanded to the report days of its life (a number fixed by
+    the run) and spells are found with windows per lease over those days.
+    """
+    days = sorted(report_days)
+    lease = F.struct(*[F.col(c) for c in leases.columns])
+    lease_days = (leases.distinct().withColumn("_lease", lease)
+                  .withColumn("report_day", F.explode(F.array(*[F.lit(d) for d in days])))
+                  .where(alive_at(F.col("report_day"))))
+    paid = collected_by_day(lease_charges, lease_days.select("retailer", "report_day"))
+    due = (month_boundaries(shift_months(F.to_date("created_at"), -1), F.col("report_day"))
+           - F.coalesce(F.col("_paid"), F.lit(0)))
+    order = Window.partitionBy("_lease").orderBy("report_day")
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = (lease_days.join(paid, ["retailer", "report_day"], "left")
+            .withColumn("_due", due)
+            .withColumn("_late", F.col("_due") > 1)
+            .withColumn("_changed", F.coalesce(F.lag("_late").over(order) != F.col("_late"), F.lit(True)))
+            .withColumn("_spell", F.sum(F.col("_changed").cast("int")).over(running))
+            .withColumn("_next_late", F.lead("_late").over(order)))
+    spells = (rows.where("_late")
+              .groupBy("_lease", "_spell")
+              .agg(F.min("report_day").alias("spell_start"), F.max("report_day").alias("spell_end"),
+                   F.count(F.lit(1)).alias("report_days"),
+                   F.max(F.col("_due") - 1).alias("peak_months_pending"),
+                   F.max_by("_next_late", "report_day").alias("_after")))
+    outcome = (F.when(F.col("spell_end") == F.lit(days[-1]), F.lit("ongoing"))
+               .when(F.col("_after").isNull(), F.lit("closed"))
+               .otherwise(F.lit("cured")))
+    return spells.select(
+        "_lease.retailer", "_lease.created_at", "_lease.status", "_lease.amount",
+        "spell_start", "spell_end", F.col("report_days").cast("bigint").alias("report_days"),
+        F.col("peak_months_pending").cast("int").alias("peak_months_pending"), outcome.alias("outcome"))
+
+
 def monthly_report_series(leases: DataFrame, lease_charges: DataFrame, report_days) -> DataFrame:
     """Delinquency counts and balances at each given report day, rebuilt from history.
 

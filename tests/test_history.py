@@ -66,3 +66,29 @@ def test_series_and_roll_rates_match_python(spark, odd):
                 to = _state(due(r, b)) if _alive(r, b) else "closed"
                 expected[(b.strftime("%Y-%m"), _state(due(r, a)), to)] += 1
     assert got == dict(expected)
+
+
+def test_delinquency_episodes_match_python(spark, odd):
+    days = report_days(date(2025, 1, 1), date(2025, 11, 1))
+    leases, due = _brute(spark, odd, days)
+    keys = ("retailer", "created_at", "status", "amount")
+    expected = Counter()
+    for r in set(leases):
+        live = [d for d in days if _alive(r, d)]
+        spell = []
+        for i, d in enumerate(live):
+            if due(r, d) > 1:
+                spell.append(d)
+            if spell and (due(r, d) <= 1 or i == len(live) - 1):
+                # Ended by a live day with at most one month due, or by the lease's last live day.
+                end = spell[-1]
+                outcome = "ongoing" if end == days[-1] else "cured" if due(r, d) <= 1 else "closed"
+                peak = max(due(r, x) - 1 for x in spell)
+                expected[(*(r[k] for k in keys), spell[0], end, len(spell), peak, outcome)] += 1
+                spell = []
+    t = LeaseTables(spark, odd)
+    got = Counter((*(row[k] for k in keys), row["spell_start"], row["spell_end"], row["report_days"],
+                   row["peak_months_pending"], row["outcome"])
+                  for row in ledger.delinquency_episodes(t.leases, t.lease_charges, days).collect())
+    assert got == expected
+    assert {k[-1] for k in expected} >= {"cured", "ongoing"}
