@@ -520,6 +520,13 @@ def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.delinquency_episodes(t.leases, t.lease_charges, days)
 
 
+def cure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bank and start month, how the delinquency spells of June 2024 to November 2025 ended."""
+    t = _tables(spark, data_dir)
+    days = report_days(date(2024, 6, 1), date(2025, 11, 1), advance_days=2)
+    return ledger.cure_rates(ledger.delinquency_episodes(t.leases, t.lease_charges, days), _names(t))
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month movement of leases between aging states, June 2024 to November 2025."""
     t = _tables(spark, data_dir)

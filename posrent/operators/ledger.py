@@ -241,6 +241,31 @@ def delinquency_episodes(leases: DataFrame, lease_charges: DataFrame, report_day
         F.col("peak_months_pending").cast("int").alias("peak_months_pending"), outcome.alias("outcome"))
 
 
+def cure_rates(episodes: DataFrame, names: DataFrame) -> DataFrame:
+    """Per bank and month a delinquency spell began: spells, how many were cured, closed or are ongoing.
+
+    ``episodes`` comes from :func:`delinquency_episodes`; ``names`` maps each
+    merchant code to its bank (a code under two outlets counts under each).
+    Spells are counted per (merchant, start month, outcome) before meeting the
+    bank lookup. ``mean_cure_report_days`` is the mean length of cured spells.
+    """
+    per_merchant = (episodes.groupBy("retailer", F.date_format("spell_start", "yyyy-MM").alias("start_month"))
+                    .agg(F.count(F.lit(1)).alias("_spells"),
+                         F.count(F.when(F.col("outcome") == "cured", 1)).alias("_cured"),
+                         F.count(F.when(F.col("outcome") == "closed", 1)).alias("_closed"),
+                         F.count(F.when(F.col("outcome") == "ongoing", 1)).alias("_ongoing"),
+                         F.sum(F.when(F.col("outcome") == "cured", F.col("report_days"))).alias("_cure_days")))
+    rows = (per_merchant.join(names.select("retailer", "bank"), "retailer", "left")
+            .withColumn("bank", F.coalesce(F.col("bank"), F.lit(""))))
+    out = (rows.groupBy("bank", "start_month")
+           .agg(*[F.sum(f"_{c}").cast("bigint").alias(c) for c in ("spells", "cured", "closed", "ongoing")],
+                F.sum("_cure_days").alias("_cure_days")))
+    return (out.withColumn("cure_rate", F.col("cured") / F.col("spells"))
+            .withColumn("mean_cure_report_days",
+                        F.when(F.col("cured") > 0, F.col("_cure_days") / F.col("cured")))
+            .drop("_cure_days"))
+
+
 def monthly_report_series(leases: DataFrame, lease_charges: DataFrame, report_days) -> DataFrame:
     """Delinquency counts and balances at each given report day, rebuilt from history.
 

@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 from posrent.functions.dates import report_days
-from posrent.operators import ledger
+from posrent.operators import ledger, reports
 from posrent.sources.tables import LeaseTables
 
 
@@ -92,3 +92,30 @@ def test_delinquency_episodes_match_python(spark, odd):
                   for row in ledger.delinquency_episodes(t.leases, t.lease_charges, days).collect())
     assert got == expected
     assert {k[-1] for k in expected} >= {"cured", "ongoing"}
+
+
+def test_cure_rates_roll_up_episodes(spark, odd):
+    days = report_days(date(2025, 1, 1), date(2025, 11, 1))
+    t = LeaseTables(spark, odd)
+    episodes = ledger.delinquency_episodes(t.leases, t.lease_charges, days).cache()
+    names = reports.merchant_names(t.businesses, t.affiliations, t.institutions)
+    banks = {}
+    for r in names.collect():
+        banks.setdefault(r["retailer"], []).append(r["bank"] or "")
+    expected = {}
+    for e in episodes.collect():
+        for bank in banks.get(e["retailer"], [""]):
+            acc = expected.setdefault((bank, e["spell_start"].strftime("%Y-%m")), Counter())
+            acc["spells"] += 1
+            acc[e["outcome"]] += 1
+            if e["outcome"] == "cured":
+                acc["cure_days"] += e["report_days"]
+    got = {(r["bank"], r["start_month"]): r for r in ledger.cure_rates(episodes, names).collect()}
+    assert set(got) == set(expected)
+    for key, acc in expected.items():
+        r = got[key]
+        assert (r["spells"], r["cured"], r["closed"], r["ongoing"]) == (
+            acc["spells"], acc["cured"], acc["closed"], acc["ongoing"])
+        assert r["cure_rate"] == acc["cured"] / acc["spells"]
+        assert r["mean_cure_report_days"] == (acc["cure_days"] / acc["cured"] if acc["cured"] else None)
+    episodes.unpersist()
