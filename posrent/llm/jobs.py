@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posrent.llm import licenses, line_dedup, packing, quality, simhash, token_store
+from posrent.llm import class_model, licenses, line_dedup, packing, quality, simhash, token_store, word_transducer
 from posrent.session import run_folder
 
 END_ID = 2
@@ -63,3 +63,15 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 1024 tokens."""
     return packing.pack_documents(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), END_ID)
+
+
+def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language-model score, learnt from nine tenths of the documents."""
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
+    return class_model.score_texts(_documents(spark, data_dir), part == 0, ["doc_id"])
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as hashes."""
+    return word_transducer.encode_round_trip(_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"),
+                                             ["doc_id"])
