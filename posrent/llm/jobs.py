@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posrent.llm import class_model, licenses, line_dedup, packing, quality, simhash, token_store, word_transducer
+from posrent.llm import (
+    class_model,
+    licenses,
+    line_dedup,
+    near_vectors,
+    packing,
+    quality,
+    simhash,
+    token_store,
+    word_transducer,
+)
 from posrent.session import run_folder
 
 END_ID = 2
@@ -75,3 +85,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as hashes."""
     return word_transducer.encode_round_trip(_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"),
                                              ["doc_id"])
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's near-duplicate links and group."""
+    return near_vectors.near_vector_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
