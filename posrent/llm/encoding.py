@@ -18,7 +18,7 @@ import numpy as np
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-MAX_REMEMBERED = 900_000
+MAX_REMEMBERED = 700_000
 
 
 def spaced_pieces(text: str) -> list[str]:
