@@ -20,7 +20,7 @@ STRING = (T.StringType(), pa.string())
 BINARY = (T.BinaryType(), pa.binary())
 LONGS = (T.ArrayType(T.LongType()), pa.list_(pa.int64()))
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def map_texts(docs: DataFrame, keep: list[str], results: dict[str, tuple],
@@ -49,7 +49,7 @@ def map_texts(docs: DataFrame, keep: list[str], results: dict[str, tuple],
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about 16 MB, so that long texts are not all unpacked at once."""
+    """The batch in parts of about 4 MB, so that long texts are not all unpacked at once."""
     parts = max(1, min(batch.num_rows, batch.nbytes // SLICE_BYTES))
     step = -(-batch.num_rows // parts) or 1
     for at in range(0, batch.num_rows, step):
