@@ -33,7 +33,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; all rows with a null id that stand alone."""
     groups = simhash_groups(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
+    # The ids grow with the corpus, so they are never broadcast, few as they may be.
+    return docs.join(kept.hint("merge"), docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,11 +43,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has, and how many lines that took."""
     docs = _documents(spark, data_dir)
-    gone = line_dedup.repeated_lines(docs)
-    left = line_dedup.without_lines(docs, gone)
-    counts = gone.select("doc_id", F.size("gone").alias("lines_removed"))
-    return left.join(counts, "doc_id", "left").select(
-        "doc_id", F.coalesce("lines_removed", F.lit(0)).alias("lines_removed"), "text")
+    return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs), count_as="lines_removed")
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,23 +148,29 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, text: str = "tex
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("gone")), "gone")
 
 
-def without_lines(docs: DataFrame, gone: DataFrame, text: str = "text") -> DataFrame:
-    """``docs``, all rows and columns, with the lines that ``repeated_lines`` found cut out of ``text``."""
+def without_lines(docs: DataFrame, gone: DataFrame, text: str = "text", count_as: str | None = None) -> DataFrame:
+    """``docs``, all rows and columns, with the lines that ``repeated_lines`` found cut out of ``text``.
+
+    With ``count_as``, a column of that name tells how many lines went.
+    """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"),
                        F.col("doc_id").alias("key"), F.col(text).alias("text"))
     found = gone.select(F.col("doc_id").alias("key"), "text_hash", "gone")
-    rows = rows.withColumn("text_hash", F.xxhash64("text")).join(found, ["key", "text_hash"], "left")
-    schema = rows.select("row", "text").schema
+    # Lines to delete grow with the corpus, so they are never broadcast, small as they may be.
+    rows = rows.withColumn("text_hash", F.xxhash64("text")).join(found.hint("merge"), ["key", "text_hash"], "left")
+    schema = rows.select("row", "text", F.lit(0).cast("long").alias("count")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                texts = [t if not numbers else _cut(t, numbers)
-                         for t, numbers in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["row", "text"])
+                numbers = part.column(2).to_pylist()
+                texts = [_cut(t, n) if n else t for t, n in zip(part.column(1).to_pylist(), numbers, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string()),
+                                                  pa.array([len(n or ()) for n in numbers])], ["row", "text", "count"])
 
     left = rows.select("row", "text", "gone").mapInArrow(cut, schema)
-    return left.select(*[F.col("text").alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
+    columns = [F.col("text").alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
+    return left.select(*columns, *([F.col("count").alias(count_as)] if count_as else []))
 
 
 def _cut(text: str, numbers: list[int]) -> str:
