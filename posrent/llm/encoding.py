@@ -17,6 +17,9 @@ import numpy as np
 # The characters with Unicode's White_Space property; Python's \s has four more.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_WORDS = re.compile(rf"[^{_SPACE}]+")
+# Also behind the one letter (a dotted I) that ends in a separate mark once it is lower case.
+_PUNCTUATION_RUN = re.compile(r"(?:[^\w\s]|[_\u0130])[.,]\s")
 
 MAX_REMEMBERED = 500_000
 
@@ -27,8 +30,16 @@ def spaced_pieces(text: str) -> list[str]:
 
 
 def bare_pieces(text: str) -> list[str]:
-    """For tokenizers that drop white space: the words alone."""
-    return text.split()
+    """For tokenizers that drop white space and case: the words in lower case (A-Z), most without their comma or stop.
+
+    A comma or stop is a piece by itself behind a letter or digit; in a run of
+    punctuation it isn't.
+    """
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # Python's split takes these for white space
+        return _WORDS.findall(text)
+    if not _PUNCTUATION_RUN.search(text):
+        text = text.replace(", ", " , ").replace(". ", " . ").replace(".\n", " .\n")
+    return text.encode().lower().decode().split()
 
 
 class TextEncoder:

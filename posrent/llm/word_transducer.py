@@ -19,11 +19,12 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
+from posrent.llm.encoding import bare_pieces
 from posrent.llm.tables import LONG, STRING, map_texts
 from posrent.llm.words import frequent_words
 
 LEXICON_WORDS = 50_000
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 300_000
 
 # The split of the tokenizer file, a text's pieces; what it doesn't match is dropped.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -50,6 +51,7 @@ class MergeRules:
         self.special: dict[str, int] = {t["content"]: t["id"] for t in stated["added_tokens"]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self._letters = byte_letters()
+        self._merged: dict[str, list[int]] = {}
 
     def encode(self, word: bytes) -> list[int]:
         """The ids of a text without ASCII white space."""
@@ -59,21 +61,28 @@ class MergeRules:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            plain = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
+            plain = part.lower() if part.isascii() else "".join(
+                c.lower() for c in unicodedata.normalize("NFC", part))
             for piece in _PIECES.findall(plain):
-                ids += self._merge([self._letters[b] for b in piece.encode()])
+                if piece not in self._merged:
+                    if len(self._merged) > MAX_REMEMBERED:
+                        self._merged.clear()
+                    self._merged[piece] = self._merge([self._letters[b] for b in piece.encode()])
+                ids += self._merged[piece]
         return ids
 
     def _merge(self, parts: list[str]) -> list[int]:
         parts[-1] += self._suffix
-        ranks = self._ranks
-        while len(parts) > 1:
-            found = [ranks.get(pair, 1 << 30) for pair in zip(parts, parts[1:], strict=False)]
-            best = min(found)
-            if best == 1 << 30:
-                break
-            at = found.index(best)
+        rank, never = self._ranks.get, len(self._ranks)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
+        while ranks and (best := min(ranks)) < never:
+            at = ranks.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((parts[at - 1], parts[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank((parts[at], parts[at + 1]), never)
         return [self.vocabulary[p] for p in parts if p in self.vocabulary]
 
 
@@ -168,14 +177,21 @@ class Lexicon:
         return self._ids[self._starts[number]:self._starts[number + 1]]
 
 
+def cut_words(text: bytes) -> list[str]:
+    """A text's words; if it may spell out a special token, as they stand."""
+    plain = text.decode("utf-8", "replace")
+    return plain.split() if "<|" in plain else bare_pieces(plain)
+
+
 class TransducerCodec:
-    """Encodes and decodes texts; remembers how the other words were merged."""
+    """Encodes and decodes texts with a lexicon, and the merge rules for other words."""
 
     def __init__(self, tokenizer_json: str, lexicon: bytes):
         self._rules = MergeRules(tokenizer_json)
         self._lexicon = Lexicon(lexicon)
         self._tokens = {i: t.encode() for t, i in (self._rules.vocabulary | self._rules.special).items()}
-        self._merged: dict[bytes, tuple[bytes, bytes]] = {}
+        self._known: dict[int, tuple[bytes, bytes]] = {}
+        self._others: dict[str, tuple[bytes, bytes]] = {}
 
     def _both(self, ids: list[int]) -> tuple[bytes, bytes]:
         """A word's ids, four bytes each, and its decoded text with a space before each token."""
@@ -183,19 +199,21 @@ class TransducerCodec:
 
     def encode(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
         """Per text the bytes of its ids, little-endian, and the text that they decode to."""
-        cut = [text.split() for text in texts]
+        cut = [cut_words(text) for text in texts]
         words = list({word for one in cut for word in one})
-        numbers = self._lexicon.find(words)
-        if len(self._merged) > MAX_REMEMBERED:
-            self._merged.clear()
-        known: dict[bytes, tuple[bytes, bytes]] = {}
-        for word, number in zip(words, numbers.tolist(), strict=True):
-            if number >= 0:
-                known[word] = self._both(self._lexicon.ids(number).tolist())
-            elif word in self._merged:
-                known[word] = self._merged[word]
-            else:
-                known[word] = self._merged[word] = self._both(self._rules.encode(word))
+        coded = [word.encode() for word in words]
+        if len(self._others) > MAX_REMEMBERED:
+            self._others.clear()
+        known: dict[str, tuple[bytes, bytes]] = {}
+        for word, raw, number in zip(words, coded, self._lexicon.find(coded).tolist(), strict=True):
+            if number < 0:
+                if word not in self._others:
+                    self._others[word] = self._both(self._rules.encode(raw))
+                known[word] = self._others[word]
+                continue
+            if number not in self._known:
+                self._known[number] = self._both(self._lexicon.ids(number).tolist())
+            known[word] = self._known[number]
         found = [[known[word] for word in one] for one in cut]
         return [(b"".join([f[0] for f in one]), b"".join([f[1] for f in one])[1:]) for one in found]
 
@@ -217,7 +235,7 @@ def encode_round_trip(docs: DataFrame, tokenizer_file: str, keep: list[str], lex
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     rules = MergeRules(tokenizer)
-    words = {w: rules.encode(w) for w in frequent_words(docs, bytes.split, lexicon_words, text)}
+    words = {w: rules.encode(w) for w in frequent_words(docs, cut_words, lexicon_words, text)}
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, build_lexicon(words)))
 
     def start():

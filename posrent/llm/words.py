@@ -15,15 +15,17 @@ from posrent.llm.tables import slices
 MAX_COUNTED = 400_000
 
 
-def frequent_words(docs: DataFrame, split: Callable[[bytes], list[bytes]], most: int, text: str = "text") -> list[bytes]:
-    """The ``most`` most frequent words of all texts, the most frequent first, as ``split`` cuts them.
+def frequent_words(docs: DataFrame, split: Callable[[bytes], list], most: int,
+                   text: str = "text") -> list[bytes]:
+    """The ``most`` most frequent words of all texts, the most frequent first, as ``split`` cuts them into
+    UTF-8 bytes or strings.
 
     Each task counts its words in bounded memory and reports its ``most`` most
     frequent. So counts of rare words may fall short, and with them the order
     near the end of the list; frequent words are exact. Ties go by the word.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        counts: Counter = Counter()
         for batch in batches:
             for part in slices(batch):
                 for value in part.column(0).to_pylist():
