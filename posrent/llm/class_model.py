@@ -32,6 +32,7 @@ SINGLE_WORDS = 383  # of these, moved one by one
 ENDINGS = 128  # groups of all other words, by their last letters
 CLASSES = 32
 SMOOTHING = 0.1
+PRIOR_TOKENS = 20  # how many tokens a class's own frequency counts for among those after a class
 SWEEPS = 20
 RARE_ROWS_PER_PART = 1_000_000
 
@@ -126,8 +127,9 @@ class ClassModel:
     table: np.ndarray
 
     def transitions(self) -> np.ndarray:
-        """log10 probability of a class after another."""
-        smooth = self.table + SMOOTHING
+        """log10 probability of a class after another, drawn towards the class's own frequency where counts are few."""
+        alone = self.table.sum(axis=0) + SMOOTHING
+        smooth = self.table + PRIOR_TOKENS * alone / alone.sum()
         return np.log10(smooth / smooth.sum(axis=1, keepdims=True))
 
 

@@ -69,6 +69,9 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int
     tables = [F.array(*[F.col("simhash").bitwiseXOR(F.lit(_signed(1 << bit)))
                         for bit in range(s * width, (s + 1) * width)]) for s in range(segments)]
     codes = prints.select("simhash", F.explode(F.concat(F.array("simhash"), *tables)).alias("code"))
+    if max_bits == 1:  # two fingerprints in an entry may be two bits apart; the entry's own value is one from each
+        return codes.join(prints.select(F.col("simhash").alias("code")), "code").where("simhash <> code").select(
+            F.col("simhash").alias("a"), F.col("code").alias("b"))
     before = F.lag("simhash").over(Window.partitionBy("code").orderBy("simhash"))
     matches = codes.select(F.col("simhash").alias("a"), before.alias("b")).where("b is not null")
     return matches.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
