@@ -317,9 +317,9 @@ def collections_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rent billed against rent collected per month and bank, June 2024 to October 2025."""
+    """Rent billed against rent collected per month and bank, from the first lease's month to October 2025."""
     t = _tables(spark, data_dir)
-    ends = report_days(date(2024, 6, 1), date(2025, 10, 1), advance_days=0)
+    ends = report_days(_first_month(t), date(2025, 10, 1), advance_days=0)
     return statements.collection_efficiency(t.leases, t.lease_charges, _names(t), ends)
 
 
@@ -479,10 +479,20 @@ def debit_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.debit_hit_rate(billing.debit_outcomes(_candidates_history(t), t.lease_charges))
 
 
+def _first_month(t: LeaseTables) -> date:
+    """The month in which the oldest lease was created; that of the report day without leases."""
+    first = t.leases.agg(F.min("created_at")).first()[0]
+    return (first.date() if first else REPORT_DAY).replace(day=1)
+
+
+def _report_days(t: LeaseTables) -> list[date]:
+    return report_days(_first_month(t), date(2025, 11, 1), advance_days=2)
+
+
 def monthly_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delinquency counts and balances at each month's report day, June 2024 to November 2025."""
+    """Delinquency counts and balances at each month's report day, from the first lease's month to November 2025."""
     t = _tables(spark, data_dir)
-    days = report_days(date(2024, 6, 1), date(2025, 11, 1), advance_days=2)
+    days = _report_days(t)
     return ledger.monthly_report_series(t.leases, t.lease_charges, days)
 
 
@@ -503,8 +513,8 @@ def load_validated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def payment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's November 2025 payment volume forecast from May to October."""
-    return forecast.payment_volume_forecast(_tables(spark, data_dir).payments, REPORT_DAY, 6)
+    """Each merchant's November 2025 payment volume forecast from all its months before."""
+    return forecast.payment_volume_forecast(_tables(spark, data_dir).payments, REPORT_DAY)
 
 
 def delinquency_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,21 +524,21 @@ def delinquency_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of delinquency per lease across month report days, June 2024 to November 2025."""
+    """Spells of delinquency per lease across month report days, from the first lease's month to November 2025."""
     t = _tables(spark, data_dir)
-    days = report_days(date(2024, 6, 1), date(2025, 11, 1), advance_days=2)
+    days = _report_days(t)
     return ledger.delinquency_episodes(t.leases, t.lease_charges, days)
 
 
 def cure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per bank and start month, how the delinquency spells of June 2024 to November 2025 ended."""
+    """Per bank and start month, how the delinquency spells up to November 2025 ended."""
     t = _tables(spark, data_dir)
-    days = report_days(date(2024, 6, 1), date(2025, 11, 1), advance_days=2)
+    days = _report_days(t)
     return ledger.cure_rates(ledger.delinquency_episodes(t.leases, t.lease_charges, days), _names(t))
 
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-to-month movement of leases between aging states, June 2024 to November 2025."""
+    """Month-to-month movement of leases between aging states, from the first lease's month to November 2025."""
     t = _tables(spark, data_dir)
-    days = report_days(date(2024, 6, 1), date(2025, 11, 1), advance_days=2)
+    days = _report_days(t)
     return ledger.delinquency_roll_rates(t.leases, t.lease_charges, days)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from posrent.defaults import PERIOD_END, PERIOD_START
 from posrent.operators.activity import generated_in, posted_in
+from posrent.operators.billing import spread_copies, spread_rows
 
 EDGE_WHITESPACE = r"^\s+|\s+$"
 
@@ -125,7 +126,9 @@ def inactive_with_payments(leases: DataFrame, payments: DataFrame) -> DataFrame:
     paid = paid.join(first, (paid["retailer"] == first["_r"]) & (paid["generated_at"] > first["_first"]),
                      "left_semi").distinct()
     p = paid.select(F.col("retailer").alias("_pr"), "payment_id", "amount", "generated_at")
-    joined = disabled.join(p, (disabled["retailer"] == p["_pr"]) & (p["generated_at"] > disabled["disabled_at"]))
+    copies, p = spread_copies(disabled), spread_rows(p, "payment_id")
+    joined = copies.join(p, (copies["retailer"] == p["_pr"]) & (copies["share"] == p["share"])
+                         & (p["generated_at"] > copies["disabled_at"]))
     per_payment = joined.groupBy("_row", "retailer", "disabled_at", "payment_id").agg(
         F.max("amount").alias("_amount"), F.max("generated_at").alias("_at"))
     return (per_payment.groupBy("_row", "retailer", "disabled_at")

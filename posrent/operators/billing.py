@@ -78,6 +78,19 @@ def billing_lookup(businesses: DataFrame, affiliations: DataFrame, institutions:
             .drop("affiliation_id", "institution_id"))
 
 
+SHARES = 16
+
+
+def spread_rows(df: DataFrame, key: str) -> DataFrame:
+    """The large side of a join on a hot merchant, dealt into shares by ``key``."""
+    return df.withColumn("share", F.pmod(F.xxhash64(key), F.lit(SHARES)).cast("int"))
+
+
+def spread_copies(df: DataFrame) -> DataFrame:
+    """The small side of that join, with a copy for every share."""
+    return df.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+
+
 def debit_candidates(ledger: DataFrame, payments: DataFrame, payment_notices: DataFrame,
                      lookup: DataFrame, day: date = REPORT_DAY) -> DataFrame:
     """Distinct merchant x payment rows that can be debited on ``day``."""
@@ -87,7 +100,8 @@ def debit_candidates(ledger: DataFrame, payments: DataFrame, payment_notices: Da
     # Enrich the per-merchant side first, then meet the payments once: the
     # payment side is shuffled a single time on the merchant code.
     enriched = owing.join(lookup, "retailer", "left")
-    rows = (enriched.join(noticed_payments(payments, payment_notices, day), "retailer")
+    rows = (spread_copies(enriched).join(spread_rows(noticed_payments(payments, payment_notices, day), "payment_id"),
+                                         ["retailer", "share"]).drop("share")
             .withColumn("memo", F.concat(F.lit(MEMO_PREFIX), F.col("bank"), F.lit(" "),
                                          F.lit(day.strftime("%d-%m-%Y")))))
     distinct = rows.select(*DEBIT_COLUMNS).distinct()
@@ -120,7 +134,7 @@ def debit_candidates_by_day(ledgers: DataFrame, payments: DataFrame, payment_not
     owing = (ledgers.where((F.col("status") > 0) & (F.col("balance") > 0))
              .select("month", "retailer", "parent", "amount", "balance", "due_month", "months_due", "pos_count")
              .join(lookup, "retailer", "left"))
-    rows = (owing.join(pays, ["retailer", "month"])
+    rows = (spread_copies(owing).join(spread_rows(pays, "payment_id"), ["retailer", "month", "share"]).drop("share")
             .withColumn("memo", F.concat(F.lit(MEMO_PREFIX), F.col("bank"), F.lit(" "),
                                          F.date_format("day", "dd-MM-yyyy"))))
     distinct = rows.select("day", *DEBIT_COLUMNS).distinct()

@@ -1,9 +1,9 @@
 -- Rent billed (monthly amount of leases live at each month end's 22:00 run) against
--- rent collected (collected charges dated in the month), per month June 2024..October 2025
+-- rent collected (collected charges dated in the month), per month from the oldest lease's month to October 2025
 -- and bank name ('' when unknown); a code under two outlets counts under each.
 WITH ends AS (
     SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS d
-    FROM generate_series(TIMESTAMP '2024-06-01', TIMESTAMP '2025-10-01', INTERVAL 1 MONTH) AS g(m)
+    FROM generate_series((SELECT date_trunc('month', min(created_at)) FROM leases)::TIMESTAMP, TIMESTAMP '2025-10-01', INTERVAL 1 MONTH) AS g(m)
 ),
 billed AS (
     SELECT strftime(e.d, '%Y-%m') AS month, l.retailer, count(*) AS leases, sum(l.amount) AS billed
@@ -17,7 +17,7 @@ billed AS (
 collected AS (
     SELECT strftime(c.charged_at, '%Y-%m') AS month, c.retailer, count(*) AS charges, sum(c.amount) AS collected
     FROM lease_charges c
-    WHERE c.status = 1 AND c.charged_at >= TIMESTAMP '2024-06-01' AND c.charged_at < TIMESTAMP '2025-11-01'
+    WHERE c.status = 1 AND c.charged_at >= (SELECT date_trunc('month', min(created_at)) FROM leases) AND c.charged_at < TIMESTAMP '2025-11-01'
     GROUP BY 1, 2
 ),
 per_merchant AS (

@@ -42,7 +42,9 @@ SECTION_COLUMNS = ["bucket", "severity", "row_no", "retailer", "name", "bank", "
 
 
 # Keep text exactly as stored: no whitespace trimming on either side of a CSV round trip.
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A quote in a text is doubled, so that backslashes stay as they are, and a text may hold line breaks.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "multiLine": True, "escape": '"'}
 
 
 def _text_filled(df: DataFrame) -> DataFrame:

@@ -24,24 +24,28 @@ def month_index(c) -> F.Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def payment_volume_forecast(payments: DataFrame, as_of: date = REPORT_DAY, history_months: int = 6) -> DataFrame:
-    """Forecast each merchant's volume for the month of ``as_of`` from the ``history_months`` before it."""
+def payment_volume_forecast(payments: DataFrame, as_of: date = REPORT_DAY, history_months: int | None = None) -> DataFrame:
+    """Forecast each merchant's volume for the month of ``as_of`` from the months before it.
+
+    These are all from the merchant's first payment on, or the last
+    ``history_months``. One month alone is its own forecast.
+    """
     d = as_date(as_of)
     target = d.year * 12 + d.month - 1
-    first = target - history_months
+    first = 0 if history_months is None else target - history_months
     monthly = (paid_payments(payments)
                .withColumn("_m", month_index(F.col("generated_at")))
                .where((F.col("_m") >= first) & (F.col("_m") < target))
                .groupBy("retailer", "_m").agg(F.sum("amount").alias("_volume")))
-    window = F.sequence(F.lit(first), F.lit(target - 1))
-    grid = (monthly.select("retailer").distinct()
-            .withColumn("_m", F.explode(window)))
+    begin = F.min("_m") if history_months is None else F.lit(first)
+    grid = (monthly.groupBy("retailer").agg(begin.alias("_first"))
+            .select("retailer", F.explode(F.sequence(F.col("_first"), F.lit(target - 1))).alias("_m")))
     series = (grid.join(monthly, ["retailer", "_m"], "left")
               .withColumn("_v", F.coalesce(F.col("_volume"), F.lit(0)).cast("double"))
               .withColumn("_x", F.col("_m").cast("double")))
     fit = series.groupBy("retailer").agg(
-        F.regr_slope("_v", "_x").alias("trend"),
-        F.regr_intercept("_v", "_x").alias("_b"),
+        F.coalesce(F.regr_slope("_v", "_x"), F.lit(0.0)).alias("trend"),
+        F.coalesce(F.regr_intercept("_v", "_x"), F.avg("_v")).alias("_b"),
         F.avg("_v").alias("_mean"),
         F.max(F.when(F.col("_m") == target - 1, F.col("_v"))).alias("_last"),
         F.count(F.when(F.col("_volume").isNotNull(), 1)).alias("active_months"))

@@ -50,13 +50,15 @@ def monthly_cycle(t: LeaseTables, leases: DataFrame, folder: str, as_of: datetim
                   usage_path: str | None = None, error: str | None = None) -> DataFrame:
     """Run the monthly reports at ``as_of`` and return the manifest of written parts."""
     spark = t.spark
-    delinquency, inactive = monthly_reports(t, leases, as_of)
     runs = outbox.run_settings(spark, system_id, [as_of], modes=(mode,), advances=(advance_days,),
                                skips=(skip_date_check,))
+    # Whether the run fires doesn't depend on the reports, so ask before building them.
+    no_counts = spark.createDataFrame([], "month string, delinquent_rows long")
+    if outbox.report_plan(runs, no_counts).where("inactive_output").isEmpty():
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    delinquency, inactive = monthly_reports(t, leases, as_of)
     plan = plan_for(delinquency, runs, as_of)
     decision = plan.select("delinquency_outputs", "inactive_output").first()
-    if decision is None or not decision["inactive_output"]:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
     parts = []
     if decision["delinquency_outputs"]:
         export_path = f"{folder}/delinquency_export"

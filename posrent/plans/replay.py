@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from posrent.defaults import AS_OF, SYNC_USER
 from posrent.functions.dates import add_months_py, as_date, days_in_range, sync_time
 from posrent.operators import ledger, roster, sync
-from posrent.session import path_exists
 from posrent.sources import versions
+from posrent.sources.attempts import complete_attempt, write_attempt
 from posrent.sources.schemas import LEASE_COLUMNS
 from posrent.sources.tables import LeaseTables
 
@@ -41,8 +41,6 @@ def sync_replay(t: LeaseTables, folder: str, first: date, last: date, user: str
     spark = t.spark
     start = as_date(first) - timedelta(days=1)
     if not versions.has_version(spark, folder, start):
-        if path_exists(spark, versions.version_path(folder, start)):
-            raise versions.VersionExists(versions.version_path(folder, start))
         versions.write_version(t.leases if leases is None else leases, folder, start)
     previous = start
     for day in days_in_range(first, last):
@@ -55,7 +53,8 @@ def sync_replay(t: LeaseTables, folder: str, first: date, last: date, user: str
 
 def daily_states(folder: str, spark) -> DataFrame:
     """Every stored daily version with its ``day`` column."""
-    return (spark.read.parquet(f"{folder}/leases")
+    paths = list(versions.stored_days(spark, folder).values())
+    return (spark.read.option("basePath", f"{folder}/leases").parquet(*paths).drop("attempt")
             .withColumn("day", F.to_date(F.col("day").cast("string"))))
 
 
@@ -93,19 +92,19 @@ def alert_escalation(t: LeaseTables, folder: str, as_of: datetime = AS_OF, cycle
                      limit: int = 3) -> DataFrame:
     """Run ``cycles`` monthly rounds of alert counting and over-alert disabling.
 
-    Each cycle's state is stored as ``alert_state/cycle=k``; an existing cycle
+    Each cycle's state is stored as ``alert_state/cycle=k``; a complete cycle
     is reused, so a restart resumes rather than re-increments.
     """
     spark = t.spark
     state = t.leases
     for k in range(cycles):
         path = f"{folder}/alert_state/cycle={k}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
+        if not complete_attempt(spark, path):
             at = add_months_py(as_of, k)
             led = ledger.lease_ledger(state, t.lease_charges, at)
             nxt = sync.disable_over_alerted(sync.increment_alerts(state, led), at, limit)
-            nxt.write.mode("errorifexists").parquet(path)
-        state = spark.read.schema(versions.LEASE_SCHEMA).parquet(path)
+            write_attempt(nxt, path)
+        state = spark.read.schema(versions.LEASE_SCHEMA).parquet(complete_attempt(spark, path))
     return state
 
 

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from posrent.functions.dates import as_date
-from posrent.session import path_exists
+from posrent.sources.attempts import complete_attempt, complete_attempts, write_attempt
 from posrent.sources.schemas import LEASE_SCHEMA
 
 
@@ -25,22 +25,30 @@ def version_path(root: str, day: date, name: str = "leases") -> str:
 
 
 def write_version(df: DataFrame, root: str, day: date, name: str = "leases") -> str:
-    """Write ``df`` as the version of ``day``; fail if that version already exists."""
+    """Write ``df`` as the version of ``day``; fail if that version is complete already."""
     path = version_path(root, day, name)
-    if path_exists(df.sparkSession, path):
+    if complete_attempt(df.sparkSession, path):
         raise VersionExists(path)
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    return write_attempt(df, path)
 
 
 def read_version(spark: SparkSession, root: str, day: date, name: str = "leases",
                  schema=LEASE_SCHEMA) -> DataFrame:
-    path = version_path(root, day, name)
+    folder = version_path(root, day, name)
+    path = complete_attempt(spark, folder)
+    if path is None:
+        raise FileNotFoundError(folder)
     return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 def has_version(spark: SparkSession, root: str, day: date, name: str = "leases") -> bool:
-    return path_exists(spark, version_path(root, day, name) + "/_SUCCESS")
+    return complete_attempt(spark, version_path(root, day, name)) is not None
+
+
+def stored_days(spark: SparkSession, root: str, name: str = "leases") -> dict[date, str]:
+    """The path of every complete version by its day, in order."""
+    found = complete_attempts(spark, f"{root.rstrip('/')}/{name}")
+    return {as_date(folder.removeprefix("day=")): path for folder, path in sorted(found.items())}
 
 
 def write_lease_state(leases: DataFrame, root: str, day: date) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posrent.session import path_exists
+from posrent.sources.attempts import complete_attempt, complete_attempts, write_attempt
 
 
 def run_to_completion(writer, checkpoint: str):
@@ -26,16 +24,17 @@ def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
     A batch replayed after a restart finds its completed attempt and writes
     nothing, so no row is stored twice; nothing written earlier is removed.
     """
-    spark = batch.sparkSession
     folder = f"{sink}/batch={batch_id}"
-    if path_exists(spark, folder):
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(hpath):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                return
-    batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    if not complete_attempt(batch.sparkSession, folder):
+        write_attempt(batch, folder)
+
+
+def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """Every complete micro-batch of ``sink`` with its ``batch`` number; ``schema`` is that of the rows."""
+    paths = list(complete_attempts(spark, sink).values())
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
+    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
 
 
 def batch_writer(sink: str):
@@ -47,9 +46,7 @@ def batch_writer(sink: str):
 
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema) -> DataFrame:
     """The most recent row per key across update-mode batch folders."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(sink)
+    rows = read_batches(spark, sink, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     # max_by is an ordinary aggregate: it combines partially on each map task,
     # so a key updated in many batches never gathers its rows in one place.

@@ -24,9 +24,8 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from posrent.defaults import PERIOD_END, PERIOD_START
 from posrent.functions.dates import days_in_range, within_days
 from posrent.operators import activity, billing, ledger
-from posrent.session import path_exists
 from posrent.sources.schemas import TABLE_SCHEMAS
-from posrent.streaming.common import batch_writer, latest_per_key, run_to_completion, write_batch
+from posrent.streaming.common import batch_writer, latest_per_key, read_batches, run_to_completion, write_batch
 
 DETAIL_STATE_SCHEMA = StructType([
     StructField("retailer", StringType()), StructField("payment_id", LongType()),
@@ -90,6 +89,4 @@ def stream_debit_candidates(spark: SparkSession, notices_folder: str, leases: Da
     run_to_completion(pairs.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
     schema = "day date, retailer string, payment_id bigint, balance decimal(29,2), months_due int, " \
              "bank string, account_number string, memo string"
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).select(*billing.HISTORY_COLUMNS)
+    return read_batches(spark, sink, schema).select(*billing.HISTORY_COLUMNS)

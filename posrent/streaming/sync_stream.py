@@ -15,13 +15,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from posrent.defaults import SYNC_USER
-from posrent.functions.dates import as_date, sync_time
+from posrent.functions.dates import sync_time
 from posrent.operators import sync
-from posrent.session import path_exists
 from posrent.sources import versions
 from posrent.streaming.common import run_to_completion
 
@@ -38,11 +36,7 @@ class IncompleteSnapshot(RuntimeError):
 
 
 def applied_days(spark: SparkSession, state_folder: str) -> list[date]:
-    root = f"{state_folder}/leases"
-    if not path_exists(spark, root):
-        return []
-    days = (spark.read.parquet(root).select(F.col("day").cast("string").alias("d")).distinct().collect())
-    return sorted(as_date(r["d"]) for r in days)
+    return list(versions.stored_days(spark, state_folder))
 
 
 def _apply_batch(spark: SparkSession, state_folder: str, user: str):
