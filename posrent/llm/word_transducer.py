@@ -25,6 +25,8 @@ from posrent.llm.words import frequent_words
 
 LEXICON_WORDS = 50_000
 MAX_REMEMBERED = 300_000
+# Words are merged together up to so many bytes, the room for the longest counted for each.
+MERGED_TOGETHER = 1 << 20
 
 # The split of the tokenizer file, a text's pieces; what it doesn't match is dropped.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -40,50 +42,105 @@ def byte_letters() -> list[str]:
 
 
 class MergeRules:
-    """Exact encoding of single words by byte-pair merges, as a tokenizer file states them."""
+    """Exact encoding of words by byte-pair merges, as a tokenizer file states them.
+
+    Words are merged together, a step at a time in all of them.
+    """
 
     def __init__(self, tokenizer_json: str):
         stated = json.loads(tokenizer_json)
         model = stated["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
-        self._suffix = model["end_of_word_suffix"] or ""
-        self._ranks = {tuple(m.split(" ") if isinstance(m, str) else m): n for n, m in enumerate(model["merges"])}
         self.special: dict[str, int] = {t["content"]: t["id"] for t in stated["added_tokens"]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self._letters = byte_letters()
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        # Every part that can arise has a number; the last entry of _ids stands for no part.
+        letters = byte_letters()
+        last_letters = [letter + (model["end_of_word_suffix"] or "") for letter in letters]
+        products = [left + right for left, right in merges]
+        parts = dict.fromkeys([*letters, *last_letters, *products, *(p for pair in merges for p in pair)])
+        number = {part: n for n, part in enumerate(parts)}
+        self._ids = np.array([*(self.vocabulary.get(part, -1) for part in parts), -1])
+        self._letters = np.array([number[x] for x in letters])
+        self._last_letters = np.array([number[x] for x in last_letters])
+        self._products = np.array([number[x] for x in products])
+        pairs = np.array([number[left] << 32 | number[right] for left, right in merges])
+        self._ranks = np.argsort(pairs)
+        self._pairs = pairs[self._ranks]
         self._merged: dict[str, list[int]] = {}
 
-    def encode(self, word: bytes) -> list[int]:
-        """The ids of a text without ASCII white space."""
-        text = word.decode("utf-8", "replace")
-        ids: list[int] = []
+    def encode(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each text; none may hold ASCII white space."""
+        if len(self._merged) > MAX_REMEMBERED:
+            self._merged.clear()
+        cut = [self._cut(word.decode("utf-8", "replace")) for word in words]
+        fresh = {piece for pieces in cut for piece in pieces if piece not in self._merged and piece not in self.special}
+        group: list[str] = []
+        for piece in sorted(fresh, key=len):
+            if group and (len(group) + 1) * 4 * len(piece) > MERGED_TOGETHER:
+                self._merge(group)
+                group = []
+            group.append(piece)
+        if group:
+            self._merge(group)
+        special = {piece: [i] for piece, i in self.special.items()}
+        return [[i for piece in pieces for i in special.get(piece) or self._merged[piece]] for pieces in cut]
+
+    def _cut(self, text: str) -> list[str]:
+        """Special tokens as they stand, and the pieces between them."""
+        pieces: list[str] = []
         for part in self._special.split(text) if "<|" in text else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                pieces.append(part)
                 continue
             plain = part.lower() if part.isascii() else "".join(
                 c.lower() for c in unicodedata.normalize("NFC", part))
-            for piece in _PIECES.findall(plain):
-                if piece not in self._merged:
-                    if len(self._merged) > MAX_REMEMBERED:
-                        self._merged.clear()
-                    self._merged[piece] = self._merge([self._letters[b] for b in piece.encode()])
-                ids += self._merged[piece]
-        return ids
-
-    def _merge(self, parts: list[str]) -> list[int]:
-        parts[-1] += self._suffix
-        rank, never = self._ranks.get, len(self._ranks)
-        ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), never)
-        return [self.vocabulary[p] for p in parts if p in self.vocabulary]
+            pieces += _PIECES.findall(plain)
+        return pieces
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        found = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[found] == pairs, self._ranks[found], len(self._pairs))
+
+    def _merge(self, pieces: list[str]) -> None:
+        """Each step merges every piece's pair of lowest rank, the first of equals, until none has a rank."""
+        coded = [piece.encode() for piece in pieces]
+        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+        letters = np.frombuffer(b"".join(coded), np.uint8)
+        parts = np.full((len(coded), int(lengths.max()) + 1), -1)
+        parts[np.arange(parts.shape[1]) < lengths[:, None]] = self._letters[letters]
+        parts[np.arange(len(coded)), lengths - 1] = self._last_letters[letters[np.cumsum(lengths) - 1]]
+        ranks = self._rank(parts[:, :-1], parts[:, 1:])
+        rows = np.arange(len(coded))
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(rows)), at]
+            done = best == len(self._pairs)
+            if done.any():
+                ids = self._ids[parts[done]]
+                ends = np.cumsum((ids >= 0).sum(axis=1)).tolist()
+                ids = ids[ids >= 0].tolist()
+                for row, begin, end in zip(rows[done].tolist(), [0, *ends], ends, strict=False):
+                    self._merged[pieces[row]] = ids[begin:end]
+                rows, parts, ranks, at, best = (x[~done] for x in (rows, parts, ranks, at, best))
+                if not len(rows):
+                    break
+            every = np.arange(len(rows))
+            parts[every, at] = self._products[best]
+            parts = _without(parts, at + 1)
+            ranks = _without(ranks, at)
+            ranks[every, at] = self._rank(parts[every, at], parts[every, at + 1])
+            inner = every[at > 0]
+            before = at[inner] - 1
+            ranks[inner, before] = self._rank(parts[inner, before], parts[inner, before + 1])
+
+
+def _without(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The table with one column taken out of each row."""
+    keep = np.ones(table.shape, bool)
+    keep[np.arange(len(table)), columns] = False
+    return table[keep].reshape(len(table), -1)
 
 
 def build_lexicon(words: dict[bytes, list[int]]) -> bytes:
@@ -204,11 +261,13 @@ class TransducerCodec:
         coded = [word.encode() for word in words]
         if len(self._others) > MAX_REMEMBERED:
             self._others.clear()
+        numbers = self._lexicon.find(coded).tolist()
+        unseen = [word for word, number in zip(words, numbers, strict=True)
+                  if number < 0 and word not in self._others]
+        self._others.update(zip(unseen, map(self._both, self._rules.encode([w.encode() for w in unseen])), strict=True))
         known: dict[str, tuple[bytes, bytes]] = {}
-        for word, raw, number in zip(words, coded, self._lexicon.find(coded).tolist(), strict=True):
+        for word, number in zip(words, numbers, strict=True):
             if number < 0:
-                if word not in self._others:
-                    self._others[word] = self._both(self._rules.encode(raw))
                 known[word] = self._others[word]
                 continue
             if number not in self._known:
@@ -235,8 +294,9 @@ def encode_round_trip(docs: DataFrame, tokenizer_file: str, keep: list[str], lex
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     rules = MergeRules(tokenizer)
-    words = {w: rules.encode(w) for w in frequent_words(docs, cut_words, lexicon_words, text)}
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, build_lexicon(words)))
+    words = frequent_words(docs, cut_words, lexicon_words, text)
+    lexicon = build_lexicon(dict(zip(words, rules.encode(words), strict=True)))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, lexicon))
 
     def start():
         codec = _shared_codec(*shared.value)

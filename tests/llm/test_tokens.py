@@ -87,6 +87,16 @@ def test_round_trip_equals_the_library(odd_docs, odd_rows, no_docs, tokenizers_d
     assert word_transducer.encode_round_trip(no_docs, path, ["doc_id"]).count() == 0
 
 
+def test_words_merged_together_equal_the_library(tokenizers_dir):
+    path = f"{tokenizers_dir}/word_bpe_49k.json"
+    words = ["", "a", "unhappiness", "zq" * 300, "a" * 999, "É\u0301té", "\u0130x", "it's", "1234", "?!...", "日本語",
+             "<|endoftext|>end", "<|", "\U0001f600"]
+    with open(path, encoding="utf-8") as file:
+        rules = word_transducer.MergeRules(file.read())
+    assert rules.encode([w.encode() for w in words]) == [library_ids(path, w) for w in words]
+    assert rules.encode([]) == []
+
+
 def test_lexicon_knows_its_words_only():
     words = {w.encode(): [n, n + 1] for n, w in enumerate(["tax", "taxes", "axes", "box", "boxes", "é"])}
     lexicon = word_transducer.Lexicon(word_transducer.build_lexicon(words))
