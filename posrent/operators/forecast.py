@@ -25,21 +25,23 @@ def month_index(c) -> F.Column:
 
 
 def payment_volume_forecast(payments: DataFrame, as_of: date = REPORT_DAY, history_months: int | None = None) -> DataFrame:
-    """Forecast each merchant's volume for the month of ``as_of`` from the months before it.
+    """Forecast each merchant's volume for the month after ``as_of``.
 
-    These are all from the merchant's first payment on, or the last
-    ``history_months``. One month alone is its own forecast.
+    The line runs through the complete months before that of ``as_of``: all
+    from the merchant's first payment on, or the last ``history_months``. One
+    month alone is its own forecast.
     """
     d = as_date(as_of)
-    target = d.year * 12 + d.month - 1
-    first = 0 if history_months is None else target - history_months
+    now = d.year * 12 + d.month - 1
+    target = now + 1
+    first = 0 if history_months is None else now - history_months
     monthly = (paid_payments(payments)
                .withColumn("_m", month_index(F.col("generated_at")))
-               .where((F.col("_m") >= first) & (F.col("_m") < target))
+               .where((F.col("_m") >= first) & (F.col("_m") < now))
                .groupBy("retailer", "_m").agg(F.sum("amount").alias("_volume")))
     begin = F.min("_m") if history_months is None else F.lit(first)
     grid = (monthly.groupBy("retailer").agg(begin.alias("_first"))
-            .select("retailer", F.explode(F.sequence(F.col("_first"), F.lit(target - 1))).alias("_m")))
+            .select("retailer", F.explode(F.sequence(F.col("_first"), F.lit(now - 1))).alias("_m")))
     series = (grid.join(monthly, ["retailer", "_m"], "left")
               .withColumn("_v", F.coalesce(F.col("_volume"), F.lit(0)).cast("double"))
               .withColumn("_x", F.col("_m").cast("double")))
@@ -47,7 +49,7 @@ def payment_volume_forecast(payments: DataFrame, as_of: date = REPORT_DAY, histo
         F.coalesce(F.regr_slope("_v", "_x"), F.lit(0.0)).alias("trend"),
         F.coalesce(F.regr_intercept("_v", "_x"), F.avg("_v")).alias("_b"),
         F.avg("_v").alias("_mean"),
-        F.max(F.when(F.col("_m") == target - 1, F.col("_v"))).alias("_last"),
+        F.max(F.when(F.col("_m") == now - 1, F.col("_v"))).alias("_last"),
         F.count(F.when(F.col("_volume").isNotNull(), 1)).alias("active_months"))
     y, m = divmod(target, 12)
     forecast = F.greatest(F.col("_b") + F.col("trend") * F.lit(float(target)), F.lit(0.0))

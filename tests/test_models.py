@@ -32,9 +32,9 @@ def test_forecast_matches_least_squares(spark):
     for code, series in volumes.items():
         x = np.array([2025 * 12 + 4 + k for k in range(6)], dtype=float)
         slope, intercept = np.polyfit(x, np.array(series, dtype=float), 1)
-        expected = max(intercept + slope * (2025 * 12 + 10), 0.0)
+        expected = max(intercept + slope * (2025 * 12 + 11), 0.0)
         assert abs(float(got[code]["forecast"]) - expected) < 0.011
-        assert got[code]["forecast_month"] == "2025-11"
+        assert got[code]["forecast_month"] == "2025-12"
 
 
 def test_state_diff_matches_row_comparison(spark):
