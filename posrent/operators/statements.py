@@ -25,16 +25,15 @@ def paid_payments(payments: DataFrame) -> DataFrame:
 def monthly_merchant_statement(payments: DataFrame, chargebacks: DataFrame, lease_charges: DataFrame) -> DataFrame:
     """Per merchant and calendar month: payments, chargebacks against them and rent collected."""
     paid = paid_payments(payments).withColumn("month", F.date_format("generated_at", "yyyy-MM"))
-    pay = paid.groupBy("retailer", "month").agg(F.count(F.lit(1)).alias("payments"),
-                                                F.sum("amount").alias("paid_amount"))
-    cb = (chargebacks.select("payment_id", F.col("amount").alias("_cb"))
-          .join(paid.select("payment_id", "retailer", "month"), "payment_id")
-          .groupBy("retailer", "month").agg(F.count(F.lit(1)).alias("chargebacks"),
-                                            F.sum("_cb").alias("chargeback_amount")))
+    # Summed per payment first, chargebacks neither repeat a payment nor need a second pass over all payments.
+    backs = chargebacks.groupBy("payment_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_cb"))
+    pay = (paid.join(backs, "payment_id", "left").groupBy("retailer", "month")
+           .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid_amount"),
+                F.sum("_n").alias("chargebacks"), F.sum("_cb").alias("chargeback_amount")))
     ch = (lease_charges.where(F.col("status") == 1)
           .groupBy("retailer", F.date_format("charged_at", "yyyy-MM").alias("month"))
           .agg(F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("charged_amount")))
-    rows = pay.join(cb, ["retailer", "month"], "full_outer").join(ch, ["retailer", "month"], "full_outer")
+    rows = pay.join(ch, ["retailer", "month"], "full_outer")
     zero = F.lit(0)
     return rows.select(
         "retailer", "month",
