@@ -156,9 +156,8 @@ def sync_leases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disable_stale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upserted lease table after the stale sweep, written as a new version."""
-    t = _tables(spark, data_dir)
-    swept = sync.disable_stale(sync.sync_leases(t.leases, _roster(t), AS_OF, SYNC_USER), AS_OF)
+    """The lease table after the sweep of leases not touched that day, written as a new version."""
+    swept = sync.disable_stale(_tables(spark, data_dir).leases, AS_OF)
     return versions.write_lease_state(swept, run_folder(spark, "disable_stale"), REPORT_DAY)
 
 
@@ -513,7 +512,7 @@ def load_validated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def payment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's November 2025 payment volume forecast from all its months before."""
+    """Each merchant's December 2025 payment volume forecast from all its complete months."""
     return forecast.payment_volume_forecast(_tables(spark, data_dir).payments, REPORT_DAY)
 
 

@@ -96,9 +96,19 @@ def disable_where(leases: DataFrame, condition, as_of: datetime, reason: str) ->
     ])
 
 
-def disable_stale(leases: DataFrame, as_of: datetime = AS_OF, reason: str = STALE_REASON) -> DataFrame:
-    """Disable active leases not touched on the day of ``as_of`` (idempotent)."""
-    return disable_where(leases, is_stale(as_of), as_of, reason)
+def disable_stale(leases: DataFrame, as_of: datetime = AS_OF, reason: str = STALE_REASON,
+                  protect: DataFrame | None = None) -> DataFrame:
+    """Disable active leases not touched on the day of ``as_of`` (idempotent).
+
+    A roster row that can't be stored leaves its merchant's lease untouched, so
+    the sweep disables it. Pass these rows (``sync_rejects``) as ``protect`` to
+    keep such leases active.
+    """
+    if protect is None:
+        return disable_where(leases, is_stale(as_of), as_of, reason)
+    rejected = protect.select(F.substring("retailer", 1, CODE_WIDTH).alias("_rejected")).distinct()
+    marked = leases.join(rejected, leases["retailer"] == rejected["_rejected"], "left")
+    return disable_where(marked, is_stale(as_of) & F.col("_rejected").isNull(), as_of, reason)
 
 
 def disable_over_alerted(leases: DataFrame, as_of: datetime = AS_OF, limit: int = 3,

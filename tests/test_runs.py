@@ -68,7 +68,7 @@ def test_daily_cycle_is_sync_then_sweep_and_rerunnable(spark, sf001):
     a = daily.daily_cycle(t, fresh(spark, "daily")).leases
     b = daily.daily_cycle(t, fresh(spark, "daily")).leases
     assert rows(a) == rows(b)
-    assert rows(a) == rows(jobs.disable_stale(spark, sf001))
+    assert rows(a) == rows(sync.disable_stale(jobs.sync_leases(spark, sf001)))
 
 
 def test_monthly_cycle_manifest_matches_reports(spark, sf001):

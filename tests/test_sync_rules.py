@@ -56,6 +56,14 @@ def test_overflowing_row_is_rejected_then_swept_unless_touched(spark):
     assert out["R2"][0]["status"] == 1 and out["R2"][0]["amount"] == Decimal("30.00")
 
 
+def test_sweep_spares_leases_of_rejected_roster_rows_on_request(spark):
+    leases = table(spark, "leases", [lease("R1", "2024-01-01 00:00:00"), lease("R2", "2024-01-01 00:00:00"),
+                                     lease(None, "2024-01-01 00:00:00")])
+    day = roster_df(spark, [("R1", "P1", 1, 10 ** 16, 1), ("R1", "P2", 1, 10 ** 16, 1), (None, "P1", 1, 10 ** 16, 1)])
+    out = sync.disable_stale(leases, AS_OF, protect=roster.sync_rejects(day)).collect()
+    assert sorted((r["retailer"] or "", r["status"]) for r in out) == [("", 0), ("R1", 1), ("R2", 0)]
+
+
 def test_empty_roster_disables_every_untouched_active_lease(spark):
     leases = table(spark, "leases", [lease("R1", "2024-01-01 00:00:00", modified="2025-07-28 10:00:00"),
                                      lease("R2", "2024-01-01 00:00:00", modified="2025-07-29 08:00:00"),
