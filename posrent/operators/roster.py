@@ -9,7 +9,7 @@ terminal whose outlet or parent is missing is silently dropped (see
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,17 +54,17 @@ def roster_changes(terminals: DataFrame, businesses: DataFrame, affiliations: Da
     A terminal's rent, status and start times are fixed in the table, so it is
     billable from the day after its earlier start onwards and the roster only
     changes when terminals pass that day. Each terminal is placed once, at that
-    day (or at ``first`` when already billable then), summed per outlet and day,
-    rolled up like :func:`lease_roster`, and a running sum per (merchant,
+    day (or at the day before ``first`` when already billable then, as the
+    opening balance), summed per outlet and day, rolled up like :func:`lease_roster`, and a running sum per (merchant,
     parent, consolidate) gives the roster before and after each change: the
     window holds one row per changing day, however many terminals there are.
     The running totals at any day equal ``lease_roster`` of that day.
     """
-    start, stop = as_date(first), as_date(last)
+    eve, stop = as_date(first) - timedelta(days=1), as_date(last)
     base = (F.col("lease_amount") > 0) & (F.col("status") == "0")
     billable_from = F.date_add(F.to_date(F.least("started_at", "started_at_alt")), 1)
     placed = (terminals.where(base & billable_from.isNotNull() & (billable_from <= F.lit(stop)))
-              .withColumn("day", F.greatest(billable_from, F.lit(start))))
+              .withColumn("day", F.greatest(billable_from, F.lit(eve))))
     per_outlet = (placed.groupBy("business_id", "day")
                   .agg(F.sum("lease_amount").alias("_amount"), F.count("terminal").alias("_count")))
     rolled = (per_outlet
@@ -77,7 +77,7 @@ def roster_changes(terminals: DataFrame, businesses: DataFrame, affiliations: Da
     after_amount = F.sum("added_amount").over(running)
     after_count = F.sum("added_terminals").over(running)
     out = (rolled.withColumn("amount_after", after_amount).withColumn("pos_count_after", after_count)
-           .where(F.col("day") > F.lit(start)))
+           .where(F.col("day") > F.lit(eve)))
     return out.select(
         "day", "retailer", "parent_retailer", "consolidate",
         F.col("added_terminals").cast("bigint").alias("added_terminals"),

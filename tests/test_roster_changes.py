@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from posrent.operators import roster
 from posrent.sources.tables import LeaseTables
+from tests.builders import table
 
 
 def _rosters(t, days):
@@ -34,7 +35,7 @@ def _rosters(t, days):
 
 def test_changes_match_daily_rosters(spark, sf001, odd):
     first, last = date(2025, 10, 20), date(2025, 11, 28)
-    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    days = [first + timedelta(days=i) for i in range(-1, (last - first).days + 1)]
     changes = 0
     for root in (sf001, odd):
         t = LeaseTables(spark, root)
@@ -58,3 +59,16 @@ def test_changes_match_daily_rosters(spark, sf001, odd):
             (r["retailer"], r["parent_retailer"], r["consolidate"]): (r["amount"], r["pos_count"])
             for r in roster.lease_roster(t.terminals, t.businesses, t.affiliations, last).collect()}
     assert changes > 0
+
+
+def test_changes_on_the_first_day_are_reported(spark):
+    def terminal(name, started):
+        return {"terminal": name, "business_id": 1, "lease_amount": 10, "status": "0", "started_at": started}
+
+    terminals = table(spark, "terminals", [terminal("T1", datetime(2025, 9, 1)), terminal("T2", datetime(2025, 10, 31)),
+                                           terminal("T3", datetime(2025, 11, 1))])
+    businesses = table(spark, "businesses", [{"business_id": 1, "retailer": "R", "affiliation_id": 1}])
+    affiliations = table(spark, "affiliations", [{"affiliation_id": 1, "parent_retailer": "P"}])
+    found = roster.roster_changes(terminals, businesses, affiliations, date(2025, 11, 1), date(2025, 11, 2)).collect()
+    assert sorted((r.day, r.pos_count_before, r.pos_count_after) for r in found) == [
+        (date(2025, 11, 1), 1, 2), (date(2025, 11, 2), 2, 3)]
