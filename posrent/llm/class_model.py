@@ -3,18 +3,23 @@
 A word's probability is that of its class after the class before, times the
 word's share in its class. Classes come from exchange clustering: a word moves
 to the class that raises the likelihood of the corpus' class bigrams most, until
-none moves. The most frequent words move one by one; all others move with the
-words that end alike. So every word has a class, also one never seen.
+that gains no more. Every word seen often enough moves on its own; rarer ones
+move with the rare words that end alike. So every word has a class, also one
+never seen.
 
-Counts cover the whole training part. Frequent words are counted in fixed
-tables; the rest, whose number grows with the corpus, are counted by hash where
-Spark shuffles them to.
+The most frequent words are exchanged one after another, which gives the classes
+their shape. Then all words are exchanged in parallel: pairs of neighbours are
+stored by word, and a sweep needs only them, all words' classes and the small
+table of class bigrams.
+
+Counts cover the whole training part. Rare words, whose number grows with the
+corpus, are counted by hash where Spark shuffles them to.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -25,19 +30,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from posrent.llm.tables import DOUBLE, LONG, LONGS, map_texts, slices, written
-from posrent.llm.words import frequent_words
+from posrent.llm.words import words_seen
 
-FREQUENT_WORDS = 50_000  # counted in fixed tables
-SINGLE_WORDS = 383  # of these, moved one by one
-ENDINGS = 128  # groups of all other words, by their last letters
+LEAST_SEEN = 20  # how often a word must stand in training texts to move on its own
+LEADING_WORDS = 383  # the most frequent words, which shape the classes
+ENDINGS = 128  # groups of rarer words, by their last letters
 CLASSES = 32
 SMOOTHING = 0.1
 PRIOR_TOKENS = 20  # how many tokens a class's own frequency counts for among those after a class
 SWEEPS = 20
+LEAST_GAIN = 1e-4  # nats a token; sweeps end when they gain less
 RARE_ROWS_PER_PART = 1_000_000
 
-_UNITS = SINGLE_WORDS + ENDINGS + 1
-_END = _UNITS - 1
+_WORDS_PER_BLOCK = 500
+_MAX_PAIRS = 4_000_000  # neighbours that a task holds before it sums them up
 _MAX_REMEMBERED = 500_000
 
 
@@ -45,34 +51,52 @@ def split_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def ending_of(word: bytes) -> int:
+    return crc32(word[-3:]) % ENDINGS
+
+
 class WordUnits(dict):
-    """A word's rank among the frequent ones (from 1, else 0) times 1024, plus the unit that it moves with."""
+    """What a word moves with: itself if it is one of ``frequent``, by its place there, else its ending."""
 
     def __init__(self, frequent: list[bytes]):
-        super().__init__()
-        for rank, word in enumerate(frequent, 1):
-            self[word] = rank << 10 | (rank - 1 if rank <= SINGLE_WORDS else self.ending(word))
-
-    @staticmethod
-    def ending(word: bytes) -> int:
-        return SINGLE_WORDS + crc32(word[-3:]) % ENDINGS
+        super().__init__((word, unit) for unit, word in enumerate(frequent))
+        self.frequent = len(frequent)
+        self.end = self.frequent + ENDINGS  # a text's end
 
     def __missing__(self, word: bytes) -> int:
-        unit = self.ending(word)
-        if len(self) < _MAX_REMEMBERED:
+        unit = self.frequent + ending_of(word)
+        if len(self) < self.frequent + _MAX_REMEMBERED:
             self[word] = unit
         return unit
 
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ranks and units of a text's words."""
-        codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return codes >> 10, codes & 1023
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def _x_log_x(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
 
 
 def _gain(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
     """What x log x gains as ``more`` is added to ``counts``."""
-    total = counts + more
-    return total * np.log(np.maximum(total, 1)) - counts * np.log(np.maximum(counts, 1))
+    return _x_log_x(counts + more) - _x_log_x(counts)
+
+
+def _move_gains(table: np.ndarray, out: np.ndarray, back: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """What the likelihood gains as a unit joins each class of ``table``, which doesn't count the unit.
+
+    ``out`` and ``back`` count the classes after and before the unit, ``twice`` the unit behind itself.
+    """
+    def inner(square: np.ndarray) -> np.ndarray:
+        return np.diagonal(square, axis1=-2, axis2=-1)
+
+    twice = np.asarray(twice)[..., None]
+    alone = _x_log_x(table)
+    rows, columns = _x_log_x(table + out[..., None, :]) - alone, _x_log_x(table + back[..., :, None]) - alone
+    return (rows.sum(axis=-1) - inner(rows) + columns.sum(axis=-2) - inner(columns)
+            + _gain(inner(table), out + back + twice)
+            - _gain(table.sum(axis=-1), out.sum(axis=-1, keepdims=True) + twice)
+            - _gain(table.sum(axis=-2), back.sum(axis=-1, keepdims=True) + twice))
 
 
 def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray:
@@ -94,11 +118,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
             table[own] -= out
             table[:, own] -= back
             table[own, own] -= self_count
-            rows, columns, inner = _gain(table, out[None, :]), _gain(table, back[:, None]), np.diag(table)
-            gains = (rows.sum(axis=1) - np.diag(rows) + columns.sum(axis=0) - np.diag(columns)
-                     + _gain(inner, out + back + self_count)
-                     - _gain(table.sum(axis=1), out.sum() + self_count)
-                     - _gain(table.sum(axis=0), back.sum() + self_count))
+            gains = _move_gains(table, out, back, self_count)
             best = int(np.argmax(gains[:-1]))
             if gains[best] <= gains[own] + 1e-6:
                 best = own
@@ -116,9 +136,146 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
     return assigned
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, which = np.unique(keys, return_inverse=True)
+    return found, np.bincount(which, counts, minlength=len(found)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Neighbours:
+    """How often each unit stands before and after each other one, in blocks of units.
+
+    A block holds the units that leave the same remainder. A pair's key is
+    (unit * 2 + side) * units + neighbour, with side 0 for the neighbour behind.
+    """
+
+    pairs: DataFrame
+    units: int
+    blocks: int
+
+    @classmethod
+    def count(cls, training: DataFrame, frequent: list[bytes], text: str) -> Neighbours:
+        shared = training.sparkSession.sparkContext.broadcast(frequent)
+        units, blocks = len(frequent) + ENDINGS + 1, len(frequent) // _WORDS_PER_BLOCK + 1
+        schema = "block long, keys binary, counts binary"
+
+        def row(block: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "keys": [keys.tobytes()],
+                                               "counts": [counts.tobytes()]})
+
+        def dealt(paths: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            codes, counts = np.unique(np.concatenate(paths), return_counts=True)
+            first, second = np.divmod(codes, units)
+            for unit, side, other in ((first, 0, second), (second, 1, first)):
+                block, keys = unit % blocks, (unit * 2 + side) * units + other
+                order = np.argsort(block, kind="stable")
+                ends = np.cumsum(np.bincount(block, minlength=blocks))
+                for number, places in enumerate(np.split(order, ends[:-1])):
+                    if len(places):
+                        yield row(number, keys[places], counts[places])
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = WordUnits(shared.value)
+            paths, held = [], 0
+            for batch in batches:
+                for part in slices(batch):
+                    for value in part.column(0).to_pylist():
+                        path = np.concatenate([[table.end], table.of(split_words(value or b"")), [table.end]])
+                        paths.append(path[:-1] * units + path[1:])
+                        held += len(path)
+                        if held > _MAX_PAIRS:
+                            yield from dealt(paths)
+                            paths, held = [], 0
+            if paths:
+                yield from dealt(paths)
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts: dict[int, list] = {}
+            for batch in batches:
+                for block, keys, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    held = parts.setdefault(block, [])
+                    held.append((np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)))
+                    if len(held) > 1 and sum(len(k) for k, _ in held[1:]) > max(_MAX_PAIRS, len(held[0][0])):
+                        held[:] = [_summed(*map(np.concatenate, zip(*held, strict=True)))]
+            for block, held in parts.items():
+                yield row(block, *_summed(*map(np.concatenate, zip(*held, strict=True))))
+
+        found = training.select(F.col(text).cast("binary").alias("text")).mapInArrow(read, schema)
+        return cls(written(found.repartition(blocks, "block").mapInArrow(merge, schema), "neighbours"), units, blocks)
+
+    def _each(self, work: Callable[[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple]) -> DataFrame:
+        """Two columns of numbers that ``work`` makes of each block: its number, and per pair unit, side, other, count."""
+        units = self.units
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, keys, counts in zip(*batch.columns, strict=True):
+                    sided, other = np.divmod(np.frombuffer(keys.as_buffer(), np.int64), units)
+                    made = work(block.as_py(), sided >> 1, sided & 1, other, np.frombuffer(counts.as_buffer(), np.int64))
+                    yield pa.RecordBatch.from_arrays([pa.array(v.astype(np.int64)) for v in made], ["cell", "n"])
+
+        return self.pairs.mapInArrow(run, "cell long, n long")
+
+    def table(self, groups: np.ndarray, size: int) -> np.ndarray:
+        """How often each of ``size`` groups of units stands behind each other one."""
+        shared = self.pairs.sparkSession.sparkContext.broadcast(groups)
+
+        def count(block, unit, side, other, counts):
+            behind = side == 0
+            cells = np.bincount(shared.value[unit[behind]] * size + shared.value[other[behind]], counts[behind])
+            found = np.flatnonzero(cells)
+            return found, cells[found]
+
+        sums = self._each(count).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        cells = np.zeros(size * size, np.int64)
+        cells[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+        return cells.reshape(size, size)
+
+    def moves(self, classes: np.ndarray, table: np.ndarray, turn: int, turns: int) -> tuple[np.ndarray, np.ndarray]:
+        """Units that do better in another class, and that class, among every ``turns``-th unit of each block."""
+        shared = self.pairs.sparkSession.sparkContext.broadcast((classes, table.astype(float)))
+        units, blocks, size = self.units, self.blocks, len(table)
+
+        def exchange(block, unit, side, other, counts):
+            classes, table = shared.value
+            members = np.arange(block, units, blocks)
+            place = unit // blocks
+            near = np.bincount((place * 2 + side) * size + classes[other], counts, minlength=len(members) * 2 * size)
+            near = near.reshape(len(members), 2, size)
+            same = (unit == other) & (side == 0)
+            twice = np.bincount(place[same], counts[same], minlength=len(members))
+            asked = np.flatnonzero((np.arange(len(members)) % turns == turn) & (members < units - 1)
+                                   & (near.sum(axis=(1, 2)) > 0))
+            best = classes[members]
+            for at in range(0, len(asked), 64):
+                some = asked[at:at + 64]
+                own, row = classes[members[some]], np.arange(len(some))
+                out, back = near[some, 0], near[some, 1]
+                out[row, own] -= twice[some]
+                back[row, own] -= twice[some]
+                without = np.repeat(table[None], len(some), axis=0)
+                without[row, own] -= out
+                without[row, :, own] -= back
+                without[row, own, own] -= twice[some]
+                gains = _move_gains(without, out, back, twice[some])
+                gains[:, -1] = -np.inf
+                to = gains.argmax(axis=1)
+                best[some] = np.where(gains[row, to] > gains[row, own] + 1e-6, to, own)
+            moved = best != classes[members]
+            return members[moved], best[moved]
+
+        found = self._each(exchange).toArrow()
+        return found["cell"].to_numpy(), found["n"].to_numpy()
+
+
+def _likelihood(table: np.ndarray) -> float:
+    """The part of the corpus' log-likelihood that depends on the classes."""
+    return float(_x_log_x(table).sum() - _x_log_x(table.sum(axis=0)).sum() - _x_log_x(table.sum(axis=1)).sum())
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """What the fixed tables tell: frequent words' counts, every unit's class, and class bigrams."""
+    """Frequent words and their counts, the number of texts, every unit's class, and class bigrams."""
 
     frequent: list[bytes]
     counts: np.ndarray
@@ -134,33 +291,35 @@ class ClassModel:
 
 
 def fit_classes(training: DataFrame, text: str = "text") -> ClassModel:
-    """Count the training texts' frequent words and unit bigrams, and find the classes."""
-    frequent = frequent_words(training, split_words, FREQUENT_WORDS, text)
-    shared = training.sparkSession.sparkContext.broadcast(frequent)
+    """Count the training texts' frequent words and neighbours, and find the classes.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordUnits(shared.value)
-        cells = np.zeros(_UNITS * _UNITS + len(shared.value) + 1, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                for value in part.column(0).to_pylist():
-                    ranks, units = table.of(split_words(value or b""))
-                    path = np.concatenate([[_END], units, [_END]])
-                    np.add.at(cells, path[:-1] * _UNITS + path[1:], 1)
-                    np.add.at(cells, _UNITS * _UNITS + ranks, 1)
-        found = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(cells[found])], ["cell", "n"])
-
-    # Both tables have a fixed number of cells, whatever the size of the corpus.
-    counted = training.select(F.col(text).cast("binary").alias("text")).mapInArrow(count, "cell long, n long")
-    cells = np.zeros(_UNITS * _UNITS + len(frequent) + 1, np.int64)
-    sums = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cells[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    bigrams = cells[:_UNITS * _UNITS].reshape(_UNITS, _UNITS)
-    classes = exchange_classes(bigrams, CLASSES)
-    member = np.eye(CLASSES)[classes]
-    return ClassModel(frequent, cells[_UNITS * _UNITS + 1:], int(bigrams[_END].sum()), classes,
-                      member.T @ bigrams @ member)
+    Units that move at once don't see each other's moves, so a sweep moves every
+    second one. If that lowers the likelihood, it is undone and fewer move at once.
+    """
+    seen = words_seen(training, split_words, LEAST_SEEN, text)
+    frequent = [word for word, _ in seen]
+    near = Neighbours.count(training, frequent, text)
+
+    leading = min(LEADING_WORDS, len(frequent))
+    groups = np.array([*range(leading), *(leading + ending_of(word) for word in frequent[leading:]),
+                       *range(leading, leading + ENDINGS + 1)])
+    classes = exchange_classes(near.table(groups, leading + ENDINGS + 1), CLASSES)[groups]
+    table = near.table(classes, CLASSES)
+    turns, idle = 2, 0
+    for sweep in range(SWEEPS):
+        units, to = near.moves(classes, table, sweep % turns, turns)
+        moved = classes.copy()
+        moved[units] = to
+        after = near.table(moved, CLASSES)
+        gain = _likelihood(after) - _likelihood(table)
+        if gain < 0:
+            turns *= 2
+            continue
+        classes, table = moved, after
+        idle = idle + 1 if gain <= LEAST_GAIN * table.sum() else 0
+        if idle == turns:
+            break
+    return ClassModel(frequent, np.array([n for _, n in seen], np.int64), int(table[-1].sum()), classes, table)
 
 
 def _rare_counts(rare: DataFrame) -> DataFrame:
@@ -213,16 +372,15 @@ def score_texts(docs: DataFrame, held_out: Column, keep: list[str], text: str =
     def start():
         model = shared.value
         table, transitions = WordUnits(model.frequent), model.transitions()
-        logs = np.log10(np.r_[0, model.counts] + SMOOTHING)
-        logs[0] = 0
+        logs = np.r_[np.log10(model.counts + SMOOTHING), np.zeros(ENDINGS)]
         end = math.log10(model.texts + SMOOTHING)
 
         def read(text: bytes | None) -> tuple:
             words = split_words(text or b"")
-            ranks, units = table.of(words)
-            path = model.classes[np.concatenate([[_END], units, [_END]])]
-            rare = np.flatnonzero(ranks == 0).tolist()
-            return (len(words) + 1, len(words) - len(rare) + (model.texts > 0), float(logs[ranks].sum()) + end,
+            units = table.of(words)
+            path = model.classes[np.concatenate([[table.end], units, [table.end]])]
+            rare = np.flatnonzero(units >= table.frequent).tolist()
+            return (len(words) + 1, len(words) - len(rare) + (model.texts > 0), float(logs[units].sum()) + end,
                     float(transitions[path[:-1], path[1:]].sum()), np.bincount(path[1:], minlength=CLASSES),
                     [xxh64_intdigest(words[i]) - (1 << 63) for i in rare], units[rare])
 
@@ -237,16 +395,13 @@ def score_texts(docs: DataFrame, held_out: Column, keep: list[str], text: str =
     counted = _rare_counts(rare)
 
     # Different words, and tokens, per class; an ending stands for one unseen word, too.
-    different = np.zeros(_UNITS)
+    different = np.r_[np.ones(len(model.frequent)), np.zeros(ENDINGS + 1)]
     for found in counted.where("row is null").groupBy("ending").agg(F.sum("n").alias("n")).collect():
         different[found.ending] = found.n
-    known_rare = different.sum()
-    units = WordUnits(model.frequent)
-    np.add.at(different, [units[word] & 1023 for word in model.frequent], 1)
-    different[SINGLE_WORDS:] += 1
+    vocabulary = int(different.sum()) + (model.texts > 0)
+    different[len(model.frequent):] += 1
     sizes = model.table.sum(axis=0) + SMOOTHING * np.bincount(model.classes, different, minlength=CLASSES)
     tokens = int(model.table.sum())
-    vocabulary = int(known_rare) + len(model.frequent) + (model.texts > 0)
     base = math.log10(tokens + SMOOTHING * (vocabulary + 1))
 
     sums = counted.where("row is not null").groupBy("row").agg(

@@ -1,4 +1,4 @@
-"""Frequent words of a corpus, from bounded summaries of its parts."""
+"""Frequent words of a corpus, counted in bounded memory."""
 
 from __future__ import annotations
 
@@ -39,3 +39,27 @@ def frequent_words(docs: DataFrame, split: Callable[[bytes], list], most: int,
     texts = docs.where(F.col(text).isNotNull()).select(F.col(text).cast("binary").alias("text"))
     counted = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [bytes(r.word) for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def words_seen(docs: DataFrame, split: Callable[[bytes], list], least: int,
+               text: str = "text") -> list[tuple[bytes, int]]:
+    """Every word that all texts together have ``least`` times or more, with its exact count, the most frequent first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def told() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()),
+                                               pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+        counts: Counter = Counter()
+        for batch in batches:
+            for part in slices(batch):
+                for value in part.column(0).to_pylist():
+                    counts.update(split(value))
+                    if len(counts) > MAX_COUNTED:
+                        yield told()
+                        counts.clear()
+        yield told()
+
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(text).cast("binary").alias("text"))
+    counted = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = counted.where(F.col("n") >= least).toArrow()
+    return sorted(zip(found["word"].to_pylist(), found["n"].to_pylist(), strict=True), key=lambda w: (-w[1], w[0]))

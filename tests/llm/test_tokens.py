@@ -124,3 +124,14 @@ def test_language_model(spark, odd_docs, no_docs):
     assert class_model.score_texts(odd_docs, F.lit(False), ["doc_id", "score"]).count() == 11
     assert class_model.score_texts(odd_docs, F.lit(True), ["doc_id"]).agg(F.max("n_known")).first()[0] == 0
     assert class_model.score_texts(no_docs, F.lit(False), ["doc_id"]).count() == 0
+
+
+def test_every_frequent_word_finds_its_class(spark):
+    # Invented texts in two made-up languages of 600 words each, whose words end alike.
+    def text(n):
+        return " ".join(f"{'ab'[n % 2]}{w:03}" for w in np.random.default_rng(n).integers(0, 600, 100))
+
+    docs = spark.createDataFrame([(n, text(n)) for n in range(600)], "doc_id long, text string")
+    held = class_model.score_texts(docs, F.col("doc_id") >= 580, ["doc_id"]).where("held_out").collect()
+    gained = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gained > 0.9 * math.log10(2)  # who knows the language has half the words to choose from
