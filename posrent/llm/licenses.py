@@ -30,8 +30,32 @@ FAMILY_PHRASES = {
     "mit license": "mit",
 }
 
+_FSF = "<<beginOptional>> as published by the Free Software Foundation<<endOptional>>"
+_LATER = "<<beginOptional>>, or <<beginOptional>>(at your option) <<endOptional>>any later version<<endOptional>>"
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """How files are put under a GNU licence, this version only or later ones, too."""
+    return [
+        f"""under the terms of the {name}{_FSF}<<beginOptional>>; either<<endOptional>> version {version} of the
+        License{_LATER}""",
+        f"""under the terms of the {name}<<beginOptional>>,<<endOptional>> version {version}{_FSF}{_LATER}""",
+        f"under the terms of version {version} of the {name}{_FSF}{_LATER}",
+    ]
+
+
+def _creative_commons(name: str) -> list[str]:
+    """The notice of a Creative Commons licence in version 4.0, as its publisher words it."""
+    return [
+        f"""<<beginOptional>>This work is <<endOptional>>licensed under <<beginOptional>>a <<endOptional>>
+        <<beginOptional>>the <<endOptional>><<beginOptional>>Creative Commons <<endOptional>>{name} 4.0
+        International<<beginOptional>> Public<<endOptional>><<beginOptional>> License<<endOptional>>""",
+    ]
+
+
 # Licence statements and grants by the licence they put a text under.
 LICENSE_TEMPLATES = {
+    "agpl-3.0": _gnu("GNU Affero General Public License", "3"),
     "apache-2.0": [
         """Licensed under the Apache License, Version 2.0<<beginOptional>> (the "License"); you may not use this
         file except in compliance with the License<<endOptional>>""",
@@ -39,19 +63,49 @@ LICENSE_TEMPLATES = {
     "cc-by-4.0": [
         """Licensed under <<beginOptional>>a <<endOptional>><<beginOptional>>Creative Commons Attribution
         <<endOptional>>CC BY 4.0""",
+        *_creative_commons("Attribution"),
+    ],
+    "cc-by-nc-4.0": [
+        "Licensed under <<beginOptional>>a <<endOptional>>CC BY-NC 4.0",
+        *_creative_commons("Attribution-NonCommercial"),
+    ],
+    "cc-by-nc-nd-4.0": [
+        "Licensed under <<beginOptional>>a <<endOptional>>CC BY-NC-ND 4.0",
+        *_creative_commons("Attribution-NonCommercial-NoDerivatives"),
+    ],
+    "cc-by-nc-sa-4.0": [
+        "Licensed under <<beginOptional>>a <<endOptional>>CC BY-NC-SA 4.0",
+        *_creative_commons("Attribution-NonCommercial-ShareAlike"),
+    ],
+    "cc-by-nd-4.0": [
+        "Licensed under <<beginOptional>>a <<endOptional>>CC BY-ND 4.0",
+        *_creative_commons("Attribution-NoDerivatives"),
+    ],
+    "cc-by-sa-4.0": [
+        "Licensed under <<beginOptional>>a <<endOptional>>CC BY-SA 4.0",
+        *_creative_commons("Attribution-ShareAlike"),
+    ],
+    "cc0-1.0": [
+        """To the extent possible under law, <<var;name="owner";words="1-20">> waived all copyright and related or
+        neighboring rights to""",
+        """To the extent possible under law, <<var;name="owner";words="1-20">> dedicated all copyright and related
+        and neighboring rights to <<var;name="work";words="1-20">> to the public domain worldwide""",
+        """<<beginOptional>>licensed under <<endOptional>><<beginOptional>>marked with <<endOptional>>CC0 1.0
+        <<beginOptional>>Universal<<endOptional>>""",
     ],
-    "cc-by-nc-4.0": ["Licensed under <<beginOptional>>a <<endOptional>>CC BY-NC 4.0"],
-    "cc-by-sa-4.0": ["Licensed under <<beginOptional>>a <<endOptional>>CC BY-SA 4.0"],
     "gpl-2.0": [
         """licensed under the GNU General Public License<<beginOptional>> as published by the Free Software
         Foundation<<endOptional>><<beginOptional>>,<<endOptional>> version 2""",
+        *_gnu("GNU General Public License", "2"),
     ],
     "gpl-3.0": [
         """licensed under the GNU General Public License<<beginOptional>> as published by the Free Software
         Foundation<<endOptional>>, version 3""",
-        """under the terms of the GNU General Public License as published by the Free Software Foundation,
-        either version 3 of the License, or <<beginOptional>>(at your option) <<endOptional>>any later version""",
+        *_gnu("GNU General Public License", "3"),
     ],
+    "lgpl-2.0": _gnu("GNU Library General Public License", "2"),
+    "lgpl-2.1": _gnu("GNU Lesser General Public License", "2.1"),
+    "lgpl-3.0": _gnu("GNU Lesser General Public License", "3"),
     "mit": [
         """<<beginOptional>>Released <<endOptional>><<beginOptional>>Licensed <<endOptional>>under the MIT License""",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -62,6 +116,14 @@ LICENSE_TEMPLATES = {
         <<beginOptional>>(including the next paragraph) <<endOptional>>shall be included in all copies or
         substantial portions of the Software.""",
     ],
+    "mpl-1.1": [
+        """The contents of this file are subject to the Mozilla Public License Version 1.1<<beginOptional>> (the
+        "License"); you may not use this file except in compliance with the License<<endOptional>>""",
+    ],
+    "mpl-2.0": [
+        """subject to the terms of the Mozilla Public License, v. 2.0<<beginOptional>>. If a copy of the MPL was not
+        distributed with this file, You can obtain one at<<endOptional>>""",
+    ],
     "bsd-2-clause": [
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: <<beginOptional>>1. <<endOptional>>Redistributions of source code

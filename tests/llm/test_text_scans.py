@@ -55,6 +55,47 @@ def test_statement_adds_its_licence(odd_docs):
     assert found == {"mit"}
 
 
+GNU_NOTICE = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU {1} as published by
+the Free Software Foundation{2} either version {3} of the License, or
+(at your option) any later version."""
+CC_NOTICE = """This work is licensed under the Creative Commons {} 4.0 International License. To view a copy of this
+license, visit http://creativecommons.org/licenses/ or send a letter to Creative Commons, PO Box 1866, Mountain View"""
+
+
+@pytest.mark.parametrize("notice, labels", [
+    (GNU_NOTICE.format(";", "General Public License", ";", "2"), "gpl,gpl-2.0"),
+    (GNU_NOTICE.format(":", "General Public License", ",", "3"), "gpl,gpl-3.0"),
+    (GNU_NOTICE.format(";", "Library General Public License", ";", "2"), "lgpl-2.0"),
+    (GNU_NOTICE.format(";", "Lesser General Public License", ";", "2.1"), "lgpl-2.1"),
+    (GNU_NOTICE.format(":", "Lesser General Public License", ",", "3"), "lgpl-3.0"),
+    (GNU_NOTICE.format(":", "Affero General Public License", ",", "3"), "agpl-3.0"),
+    ("""This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+     Public License version 2 as published by the Free Software Foundation.""", "gpl,gpl-2.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by-4.0"),
+    (CC_NOTICE.format("Attribution"), "cc-by-4.0"),
+    (CC_NOTICE.format("Attribution-ShareAlike"), "cc-by-sa-4.0"),
+    (CC_NOTICE.format("Attribution-NoDerivatives"), "cc-by-nd-4.0"),
+    (CC_NOTICE.format("Attribution-NonCommercial"), "cc-by-nc-4.0"),
+    (CC_NOTICE.format("Attribution-NonCommercial-ShareAlike"), "cc-by-nc-sa-4.0"),
+    (CC_NOTICE.format("Attribution-NonCommercial-NoDerivatives"), "cc-by-nc-nd-4.0"),
+    ("""To the extent possible under law, the person who associated CC0 with this work has waived all copyright and
+     related or neighboring rights to this work.""", "cc0-1.0"),
+    ("""To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+     rights to this software to the public domain worldwide. This software is distributed without any warranty.""",
+     "cc0-1.0"),
+    ("""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+     not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""", "mpl-2.0"),
+    ("""The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
+     use this file except in compliance with the License.""", "mpl-1.1"),
+])
+def test_published_notices_tell_their_licence(notice, labels):
+    wordings = [(label, t) for t, label in licenses.FAMILY_PHRASES.items()]
+    wordings += [(label, t) for label, texts in licenses.LICENSE_TEMPLATES.items() for t in texts]
+    found = licenses.TemplateAutomaton(wordings).matches(licenses.words_of(notice.encode()))
+    assert ",".join(sorted({wordings[template][0] for template, _, _ in found})) == labels
+
+
 def test_rule_counts_match_plain_counts(odd_rows):
     for _, text in [*odd_rows, (0, "a b c d e f a b c d e a b c d e\nx # $\n\nx # $")]:
         words = SPACED.findall(text or "")
