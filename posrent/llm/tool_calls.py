@@ -3,7 +3,8 @@
 An assistant message with calls holds ``{"tool_calls": [{"id", "name",
 "arguments", "after"}]}``; ``after`` is the id of the call that it builds on, if
 any. A tool message holds ``{"tool_call_id", "content"}``. Ids count within
-their conversation.
+their conversation, and may come again in later turns: an id then stands for
+the latest call that has it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posrent.llm.tables import STRING, map_texts, written
@@ -84,37 +85,70 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return steps.select(*_KEY, F.when(F.col("back").isNull(), F.col("depth")).alias("depth"))
 
 
+def _built_on(calls: DataFrame) -> DataFrame:
+    """``calls(conv_id, call_id, turn, place, after, nth)`` with ids told apart by ``nth``, for :func:`call_depths`.
+
+    ``after`` is the latest call of that id before the calling one, or else the first one.
+    """
+    asked = calls.where("after is not null").select(
+        "conv_id", F.col("after").alias("id"), "turn", "place", F.lit(0).alias("is_call"),
+        F.struct("call_id", "nth").alias("caller"))
+    known = calls.select("conv_id", F.col("call_id").alias("id"), "turn", "place", F.lit(1).alias("is_call"),
+                         F.lit(None).cast(asked.schema["caller"].dataType).alias("caller"))
+    same_id = Window.partitionBy("conv_id", "id")
+    so_far = same_id.orderBy("turn", "place", "is_call").rowsBetween(Window.unboundedPreceding, 0)
+    found = asked.union(known).select("*", F.sum("is_call").over(so_far).alias("before"),
+                                      F.sum("is_call").over(same_id).alias("calls")).where("is_call = 0")
+    target = F.struct(F.col("id").alias("call_id"), F.greatest("before", F.lit(1).cast("long")).alias("nth"))
+    linked = found.select("conv_id", F.col("caller").alias("call_id"), F.when(F.col("calls") > 0, target).alias("after"))
+    first = calls.where("after is null").select("conv_id", F.struct("call_id", "nth").alias("call_id"),
+                                                F.lit(None).cast(linked.schema["after"].dataType).alias("after"))
+    return linked.union(first)
+
+
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per tool call of ``messages(conv_id, turn, role, text)``, and per result without a call.
+    """One row per tool call of ``messages(conv_id, turn, role, text)``, and per result without a call of its own.
 
     Returns ``conv_id``; ``depth`` and ``turn``, which sort a conversation's
     calls so that each follows what it builds on; ``call_id``; ``name``;
-    ``problem``, the first found of: no call, no result, circular order, unknown
-    tool, or a fault in the arguments by the tool's JSON schema in ``schemas``
-    (null if all is well); and ``record``, the call with its result as canonical
-    JSON. If an id is called or answered several times in a conversation, the
-    earliest turn counts. Messages whose text is null or no such JSON, and calls
-    without an id, are left out, as are rows with a null ``conv_id``.
+    ``problem``, the first found of: no call, repeated result, no result,
+    circular order, unknown tool, or a fault in the arguments by the tool's JSON
+    schema in ``schemas`` (null if all is well); and ``record``, the call with
+    its result as canonical JSON. A result belongs to the latest call of its id
+    up to its turn; further results of that call are repeated. Messages whose
+    text is null or no such JSON, and calls without an id, are left out, as are
+    rows with a null ``conv_id``.
     """
     rows = messages.where("conv_id is not null").select("conv_id", "turn", "role", "text")
-    called = rows.where("role = 'assistant'").select(
-        "conv_id", "turn", F.explode(F.from_json("text", _CALLS)["tool_calls"]).alias("call"))
-    calls = called.where("call.id is not null").groupBy("conv_id", F.col("call.id").alias("call_id")).agg(
-        F.min(F.struct("turn", "call.name", "call.arguments", "call.after")).alias("call"))
-    calls = written(calls.select(*_KEY, "call.*"), "calls")
-    answered = rows.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", _RESULT).alias("result"))
-    results = answered.where("result.tool_call_id is not null").groupBy(
-        "conv_id", F.col("result.tool_call_id").alias("call_id")).agg(
-        F.min(F.struct("turn", "result.content")).alias("result"))
-
-    linked = calls.withColumn("called", F.lit(True)).join(results, _KEY, "full").join(
-        call_depths(calls.select(*_KEY, "after")), _KEY, "left")
-    problem = (F.when(F.col("called").isNull(), "no call").when(F.col("result").isNull(), "no result")
-               .when(F.col("depth").isNull(), "circular order"))
+    calls = rows.where("role = 'assistant'").select(
+        "conv_id", "turn", F.posexplode(F.from_json("text", _CALLS)["tool_calls"]).alias("place", "call")).select(
+        "conv_id", F.col("call.id").alias("call_id"), "turn", F.lit(1).alias("is_call"), "place", "call.name",
+        "call.arguments", "call.after", F.lit(None).cast("string").alias("content"))
+    results = rows.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", _RESULT).alias("result")).select(
+        "conv_id", F.col("result.tool_call_id").alias("call_id"), "turn", F.lit(0).alias("is_call"),
+        F.lit(0).alias("place"), *[F.lit(None).cast("string").alias(c) for c in ("name", "arguments", "after")],
+        "result.content")
+
+    # In the order of an id's calls and results, a call's own result comes right behind it.
+    in_order = Window.partitionBy(*_KEY).orderBy(
+        "turn", F.desc("is_call"), "place", "name", "arguments", "after", "content")
+    events = written(calls.union(results).where("call_id is not null").select(
+        "*", F.sum("is_call").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("nth"),
+        F.lag("is_call").over(in_order).alias("behind_call"),
+        (F.lead("is_call").over(in_order) == 0).alias("answered"),
+        F.lead("content").over(in_order).alias("answer")).where(
+        "is_call = 1 or behind_call is null or behind_call = 0"), "calls")
+    depths = call_depths(_built_on(events.where("is_call = 1"))).select(
+        "conv_id", "call_id.*", F.lit(1).alias("is_call"), "depth")
+
+    linked = events.join(depths, [*_KEY, "nth", "is_call"], "left")
+    called = F.col("is_call") == 1
+    problem = (F.when(F.col("nth") == 0, "no call").when(~called, "repeated result")
+               .when(~F.coalesce("answered", F.lit(False)), "no result").when(F.col("depth").isNull(), "circular order"))
+    result = F.when(~called, F.col("content")).when(F.col("answered"), F.col("answer"))
     linked = linked.select(
-        "conv_id", "depth", F.coalesce("turn", "result.turn").alias("turn"), "call_id", "name",
-        problem.alias("found"), F.to_json(F.struct(
-            F.col("call_id").alias("id"), "name", "arguments", "after", F.col("result.content").alias("result"),
+        "conv_id", "depth", "turn", "call_id", "name", problem.alias("found"), F.to_json(F.struct(
+            F.col("call_id").alias("id"), "name", "arguments", "after", result.alias("result"),
             problem.alias("problem"))).alias("link"))
 
     def start():
@@ -126,7 +160,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                 fault = None
             except ValueError:
                 fault = "arguments are no JSON"
-            if problem != "no call":
+            if problem not in ("no call", "repeated result"):
                 schema = schemas.get(link.get("name"))
                 problem = problem or ("unknown tool" if schema is None else fault
                                       or schema_fault(link["arguments"], schema))

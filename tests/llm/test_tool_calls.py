@@ -24,7 +24,10 @@ def test_calls_are_linked_ordered_and_checked(spark):
         (2, 9, "assistant", None), (None, 1, "assistant", call("a")), (1, 2, "assistant", call("a")),
     ]
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = {(r.conv_id, r.call_id): r for r in link_tool_calls(messages, SCHEMAS).collect()}
+    rows = link_tool_calls(messages, SCHEMAS).collect()
+    surplus = [(1, 2, "a", "no result"), (1, 5, "b", "repeated result")]
+    found = {(r.conv_id, r.call_id): r for r in rows if (r.conv_id, r.turn, r.call_id, r.problem) not in surplus}
+    assert len(rows) == len(found) + len(surplus)
     assert {k: r.problem for k, r in found.items()} == {
         (1, "a"): None, (1, "b"): None, (1, "z"): "no call", (2, "a"): "circular order", (2, "b"): "no result",
         (2, "c"): "arguments.x is no integer", (2, "d"): "unknown tool"}
@@ -33,6 +36,25 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert link_tool_calls(messages.limit(0), SCHEMAS).count() == 0
 
 
+def test_ids_that_start_again_each_turn_keep_every_call_and_result(spark):
+    # An invented log: each turn names its calls c0 and c1 again, and one result comes twice.
+    def turn(n):
+        calls = [{"id": "c0", "name": "add", "arguments": f'{{"x": {n}}}'},
+                 {"id": "c1", "name": "add", "arguments": f'{{"x": {n + 1}}}', "after": "c0"}]
+        return [(1, n, "assistant", json.dumps({"tool_calls": calls}))] + [
+            (1, n + k + 1, "tool", json.dumps({"tool_call_id": f"c{k}", "content": f"r{n + k}"})) for k in range(2)]
+
+    rows = [(1, 0, "tool", '{"tool_call_id": "c0", "content": "early"}'), *turn(1), *turn(11), *turn(21),
+            (1, 24, "tool", '{"tool_call_id": "c1", "content": "again"}'), (1, 30, "assistant", call("c0", after="c0"))]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = [(r.turn, r.call_id, r.depth, r.problem, json.loads(r.record).get("result"))
+             for r in link_tool_calls(messages, SCHEMAS).collect()]
+    want = [(n, f"c{k}", k, None, f"r{n + k}") for n in (1, 11, 21) for k in range(2)]
+    assert sorted(found, key=lambda r: r[:2]) == [
+        (0, "c0", None, "no call", "early"), *want, (24, "c1", None, "repeated result", "again"),
+        (30, "c0", 1, "no result", None)]
+
+
 def test_depth_of_a_long_chain(spark):
     rows = [(1, f"c{n}", f"c{n - 1}" if n else None) for n in range(100)]
     found = call_depths(spark.createDataFrame(rows, "conv_id long, call_id string, after string")).collect()
