@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from posrent.llm import (
     class_model,
+    fill_middle,
     licenses,
     line_dedup,
     near_vectors,
     packing,
     quality,
     simhash,
+    suffix_dedup,
+    token_alignment,
     token_store,
     word_transducer,
 )
@@ -86,3 +89,24 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's near-duplicate links and group."""
     return near_vectors.near_vector_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens from two tokenizers cover one another, and how usual their links are."""
+    aligned = token_alignment.align_tokens(_documents(spark, data_dir), ["doc_id"], tokenizer_file("byte_bpe_50k.json"),
+                                           tokenizer_file("piece_bpe_32k.model"))
+    hashed = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.score_links(aligned.withColumn("groups_sha256", hashed).drop("groups"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes of 400-byte strings that stand anywhere else too."""
+    kept = suffix_dedup.without_repeats(_documents(spark, data_dir), ["doc_id"])
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def filled_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for filling in its middle, and restored from that, as hashes."""
+    arranged = fill_middle.fill_in_middle(_documents(spark, data_dir), ["doc_id"])
+    restored = fill_middle.restore_texts(arranged, arranged.columns)
+    return restored.drop("arranged", "restored")

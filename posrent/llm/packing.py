@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posrent.llm.encoding import shared_encoder, spaced_pieces
+from posrent.llm.encoding import shared_byte_level_encoder
 from posrent.llm.tables import LONGS, map_texts, written
 
 MAX_TOKENS = 1024
@@ -137,10 +137,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
-        encoder = shared_encoder(tokenizer.value, spaced_pieces)
+        encoder = shared_byte_level_encoder(tokenizer.value)
 
-        def cut(ids: bytes) -> tuple[list[int], list[int], list[int]]:
-            ids += end
+        def cut(text: bytes | None) -> tuple[list[int], list[int], list[int]]:
+            ids = encoder.encode((text or b"").decode("utf-8", "replace")).astype("<u4").tobytes() + end
             first = (len(ids) // 4 - 1) % max_tokens + 1
             bounds = [0, *range(4 * first, len(ids) + 1, 4 * max_tokens)]
             view = memoryview(ids)
@@ -149,8 +149,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
                     [crc32(view[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)])
 
         def encode(texts: list[bytes | None]) -> list[list]:
-            cuts = map(cut, encoder.encode([(t or b"").decode("utf-8", "replace") for t in texts]))
-            return list(map(list, zip(*cuts, strict=True)))
+            return list(map(list, zip(*map(cut, texts), strict=True)))
 
         return encode
 

@@ -48,6 +48,27 @@ def map_texts(docs: DataFrame, keep: list[str], results: dict[str, tuple],
     return docs.select(*[F.col(f"`{c}`") for c in keep], texts).mapInArrow(run, schema)
 
 
+def map_columns(df: DataFrame, keep: list[str], inputs: list[str], results: dict[str, tuple],
+                work: Callable[..., Iterator[tuple]]) -> DataFrame:
+    """The ``keep`` columns of ``df`` with result columns that ``work`` makes from lists of the ``inputs``, a tuple a row.
+
+    A kept column named like a result gives way to it.
+    """
+    keep = [c for c in keep if c not in results]
+    schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(n, t[0]) for n, t in results.items()])
+    kinds, names = [t[1] for t in results.values()], schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                rows = list(work(*(column.to_pylist() for column in part.columns[len(keep):])))
+                made = zip(*rows) if rows else [[] for _ in kinds]
+                yield pa.RecordBatch.from_arrays(
+                    part.columns[:len(keep)] + [pa.array(v, k) for v, k in zip(made, kinds, strict=True)], names)
+
+    return df.select(*[F.col(f"`{c}`") for c in [*keep, *inputs]]).mapInArrow(run, schema)
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about 4 MB, so that long texts are not all unpacked at once."""
     parts = max(1, min(batch.num_rows, batch.nbytes // SLICE_BYTES))

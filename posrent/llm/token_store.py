@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from posrent.llm.encoding import bare_pieces, shared_encoder
+from posrent.llm.encoding import shared_word_encoder
 from posrent.llm.tables import slices
 
 CHUNK_BITS = 8
@@ -102,7 +102,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = shared_encoder(tokenizer.value, bare_pieces)
+        encoder = shared_word_encoder(tokenizer.value)
         part, segment, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, doc_ends, ids, size = [], [], [], 0
 
@@ -117,7 +117,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str,
         for batch in batches:
             for some in slices(batch):
                 texts = [(t or b"").decode("utf-8", "replace") for t in some.column(1).to_pylist()]
-                for doc_id, encoded in zip(some.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                for doc_id, encoded in zip(some.column(0).to_pylist(), map(encoder.encode, texts), strict=True):
                     ids += [encoded, end]
                     size += len(encoded) // 4 + 1
                     doc_ids.append(doc_id)

@@ -19,7 +19,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from posrent.llm.encoding import bare_pieces
+from posrent.llm.encoding import WORD_SPLIT, bare_pieces, byte_letters, require_word_split
 from posrent.llm.tables import LONG, STRING, map_texts
 from posrent.llm.words import frequent_words
 
@@ -28,17 +28,7 @@ MAX_REMEMBERED = 300_000
 # Words are merged together up to so many bytes, the room for the longest counted for each.
 MERGED_TOGETHER = 1 << 20
 
-# The split of the tokenizer file, a text's pieces; what it doesn't match is dropped.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-
-
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = dict(zip(plain, map(chr, plain), strict=True))
-    others = (b for b in range(256) if b not in letters)
-    letters.update({b: chr(256 + n) for n, b in enumerate(others)})
-    return [letters[b] for b in range(256)]
+_PIECES = regex.compile(WORD_SPLIT)
 
 
 class MergeRules:
@@ -49,6 +39,7 @@ class MergeRules:
 
     def __init__(self, tokenizer_json: str):
         stated = json.loads(tokenizer_json)
+        require_word_split(stated)
         model = stated["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
         self.special: dict[str, int] = {t["content"]: t["id"] for t in stated["added_tokens"]}
