@@ -38,43 +38,46 @@ ANCHOR_SHARES = (0.25, 0.75, 1.0)
 CROWDED_BYTES = 4 << 20
 # Segments are sorted together up to so many bytes, or by anchor if one has more.
 SORTED_BYTES = 1 << 20
+SHARES = 8
 # Long texts are hashed so many bytes at a time.
 HASHED_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_PLACE_BITS = np.uint64(21)
+# Of a hash and a place in one number, the bits of the hash.
+_HASH_BITS = np.uint64(-1 << 21 & (1 << 64) - 1)
 
 
 @lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """The powers of the hash base, and of its inverse, for places in a piece of text."""
-    size = HASHED_BYTES + 2 * WIDTH + 1
-    return tuple(np.cumprod(np.array([1] + [base] * size, np.uint64))
-                 for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For places in a piece of text: the powers of the hash base, those of its inverse, and the places."""
+    size = 2 * HASHED_BYTES
+    powers, inverse = (np.cumprod(np.array([1] + [base] * size, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    return powers, inverse, np.arange(size, dtype=np.uint64)
 
 
 def anchored_runs(text: bytes, width: int, anchor: int) -> Iterator[tuple[int, int, int]]:
     """``(key, start, windows)`` of each run of windows with the same anchor; the key is the anchor's hash."""
     for begin in range(0, len(text) - width + 1, HASHED_BYTES):
         part = np.frombuffer(text[begin:begin + HASHED_BYTES + width - 1], np.uint8)
-        powers, inverse = _powers()
+        powers, inverse, places = _powers()
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part + np.uint64(1)) * powers[:len(part)], out=sums[1:])
+        np.cumsum(part.astype(np.uint64) * powers[:len(part)], out=sums[1:])
         keys = (sums[anchor:] - sums[:-anchor]) * inverse[:len(part) - anchor + 1]
         keys ^= keys >> np.uint64(31)
         keys *= np.uint64(0xBF58476D1CE4E5B9)
         keys ^= keys >> np.uint64(29)
         # The least of the upper bits wins, then the first place, which the lower bits hold.
-        least = keys >> _PLACE_BITS << _PLACE_BITS | np.arange(len(keys), dtype=np.uint64)
+        least = keys & _HASH_BITS | places[:len(keys)]
         span, covered = width - anchor + 1, 1
         while covered < span:
             step = min(covered, span - covered)
             least = np.minimum(least[:-step], least[step:])
             covered += step
-        places = least & np.uint64((1 << int(_PLACE_BITS)) - 1)
-        starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
-        windows = np.diff(starts, append=len(places))
-        yield from zip(keys[places[starts]].astype(np.int64).tolist(), (begin + starts).tolist(), windows.tolist())
+        changes = (np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()
+        starts = [0, *changes]
+        anchors = keys.view(np.int64)[(least[starts] & ~_HASH_BITS).astype(np.int64)]
+        yield from zip(anchors.tolist(), [begin + s for s in starts],
+                       [b - a for a, b in zip(starts, [*changes, len(least)])])
 
 
 def sorted_windows(segments: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,8 +186,12 @@ def repeated_runs(texts: DataFrame, width: int = WIDTH, shares: tuple[float, ...
     anchor = max(1, round(shares[0] * width))
     marks = written(_marks(texts, width, anchor), "anchored-windows")
     shared = marks.groupBy("key").agg(F.sum("copies").alias("total")).where("total > 1").select("key")
-    places = written(marks.join(shared, "key").groupBy("id", "start", "key", "segment", "windows")
-                     .agg(F.sum("copies").alias("copies")), "shared-anchors")
+    # The rows of a frequent anchor are dealt into shares, and the few shared anchors repeated for each.
+    dealt = marks.withColumn("share", F.monotonically_increasing_id() % SHARES)
+    repeated = shared.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)).cast("array<long>")))
+    places = written(dealt.join(repeated.hint("shuffle_hash"), ["key", "share"])
+                     .groupBy("id", "start", "key", "segment", "windows").agg(F.sum("copies").alias("copies")),
+                     "shared-anchors")
     segments = places.groupBy("key", "segment").agg(
         F.sum("copies").alias("copies"), F.first("windows").alias("windows"),
         F.min(F.struct("id", "start")).alias("place"))
