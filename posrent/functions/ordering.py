@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from posrent.session import checkpoint_root
 
 
-def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no") -> DataFrame:
-    """Add ``name``: 1..n in the order given by ``order`` (ties broken by every column)."""
+def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no", kind: str = "int") -> DataFrame:
+    """Add ``name``: 1..n in the order given by ``order`` (ties broken by every column), as type ``kind``."""
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -33,5 +33,5 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no")
                    F.lit(0)),
     )
     numbered = (tagged.join(F.broadcast(offsets), "_part")
-                .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")))
+                .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast(kind)))
     return numbered.select(name, *df.columns)

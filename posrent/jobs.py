@@ -18,9 +18,11 @@ from posrent.operators import (
     activity,
     audits,
     billing,
+    collection,
     exports,
     forecast,
     ledger,
+    merchant_groups,
     outbox,
     reports,
     risk,
@@ -30,7 +32,8 @@ from posrent.operators import (
     sync,
 )
 from posrent.operators import recipients as recipients_op
-from posrent.plans import daily, monthly, replay, usage
+from posrent.plans import collection as collection_plan
+from posrent.plans import cycle, daily, monthly, replay, usage
 from posrent.session import run_folder
 from posrent.sources import payment_feed, profile, versions
 from posrent.sources.tables import LeaseTables
@@ -161,6 +164,11 @@ def disable_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.write_lease_state(swept, run_folder(spark, "disable_stale"), REPORT_DAY)
 
 
+def sync_sparing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lease table after the day's upsert and sweep, without disabling merchants whose roster row was rejected."""
+    return daily.sync_sparing_rejects(_tables(spark, data_dir), run_folder(spark, "sync_sparing_rejects"), AS_OF)
+
+
 def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the day's sync did to each merchant."""
     t = _tables(spark, data_dir)
@@ -239,6 +247,34 @@ def debit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.debit_candidates(_ledger(t), t.payments, t.payment_notices, _lookup(t), REPORT_DAY)
 
 
+def connected_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent merchants tied by shared bank accounts, with what their group owes."""
+    t = _tables(spark, data_dir)
+    led = ledger.lease_ledger(t.leases, t.lease_charges, AS_OF, keep=("parent_retailer",))
+    return merchant_groups.connected_merchants(t.affiliations, t.account_links, led)
+
+
+# ---------------------------------------------------------------- collected rent
+
+def collect_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that rent was taken from on 2025-11-01..28, with the new charges written beside."""
+    t = _tables(spark, data_dir)
+    folder = run_folder(spark, "collect_rent")
+    return collection_plan.collect_rent(t, folder, date(2025, 11, 1), date(2025, 11, 28)).collected
+
+
+def rent_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lease and month: the charge that paid it and how late, or that it is open."""
+    t = _tables(spark, data_dir)
+    return collection.rent_settlement(_ledger(t), t.lease_charges)
+
+
+def rent_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected rent charges as balanced entries on each bank's ledger accounts."""
+    t = _tables(spark, data_dir)
+    return collection.rent_journal(t.lease_charges, t.businesses, t.affiliations, t.institutions)
+
+
 # ---------------------------------------------------------------- audits and statements
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +452,12 @@ def monthly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_cycle(t, day.leases, folder, AS_OF)
 
 
+def cycle_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every nightly sync and monthly report of 2025-10-01..11-28 in order, one row per day."""
+    t = _tables(spark, data_dir)
+    return cycle.cycle_backfill(t, run_folder(spark, "cycle_backfill"), date(2025, 10, 1), date(2025, 11, 28))
+
+
 def usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged calls of one nightly and one monthly run on 2025-11-28."""
     t = _tables(spark, data_dir)

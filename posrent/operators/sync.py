@@ -36,12 +36,13 @@ def storable_roster(roster: DataFrame) -> DataFrame:
 
 
 def sync_leases(leases: DataFrame, roster: DataFrame, as_of: datetime = AS_OF,
-                user: str = SYNC_USER) -> DataFrame:
+                user: str = SYNC_USER, change: str | None = None) -> DataFrame:
     """Upsert the roster into the lease table at ``as_of``.
 
     One full outer join on the merchant code: matched active rows take the
     winning roster values and the modification stamp, roster-only merchants are
-    inserted, and everything else passes unchanged.
+    inserted, and everything else passes unchanged. ``change`` names an extra
+    column that tells ``inserted`` and ``updated`` rows from the others (NULL).
     """
     winners = roster_winners(storable_roster(roster))
     r = winners.select(F.col("retailer").alias("_r_retailer"),
@@ -74,6 +75,7 @@ def sync_leases(leases: DataFrame, roster: DataFrame, as_of: datetime = AS_OF,
         pick("modified_at", stamp).alias("modified_at"),
         F.when(inserted, typed_null["disabled_at"]).otherwise(F.col("disabled_at")).alias("disabled_at"),
         F.when(inserted, typed_null["disabled_reason"]).otherwise(F.col("disabled_reason")).alias("disabled_reason"),
+        *([F.when(inserted, "inserted").when(refreshed, "updated").alias(change)] if change else []),
     )
 
 
@@ -84,15 +86,15 @@ def is_stale(as_of: datetime):
     return (F.col("status") > 0) & F.coalesce(touched_before | never_modified, F.lit(False))
 
 
-def disable_where(leases: DataFrame, condition, as_of: datetime, reason: str) -> DataFrame:
-    """Set status 0, the disable time and reason on rows meeting ``condition``."""
+def disable_where(leases: DataFrame, condition, as_of: datetime, reason: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Set status 0, the disable time and reason on rows meeting ``condition``; ``keep`` names extra columns to keep."""
     hit = F.coalesce(condition, F.lit(False))
     return leases.select(*[
         F.when(hit, F.lit(0)).otherwise(F.col(c)).alias(c) if c == "status" else
         F.when(hit, ts_literal(as_of)).otherwise(F.col(c)).alias(c) if c == "disabled_at" else
         F.when(hit, F.lit(reason)).otherwise(F.col(c)).alias(c) if c == "disabled_reason" else
         F.col(c)
-        for c in LEASE_COLUMNS
+        for c in (*LEASE_COLUMNS, *keep)
     ])
 
 

@@ -21,10 +21,10 @@ def _children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in found if status.isDirectory())
 
 
-def complete_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The path of the finished attempt in ``folder``, or None."""
+def complete_attempt(spark: SparkSession, folder: str, last: str = "") -> str | None:
+    """The path of the finished attempt in ``folder``, or None. ``last`` names the output that an attempt writes last."""
     done = (f"{folder}/{name}" for name in _children(spark, folder) if name.startswith("attempt="))
-    return next((path for path in done if path_exists(spark, f"{path}/_SUCCESS")), None)
+    return next((path for path in done if path_exists(spark, f"{path}/{last}/_SUCCESS")), None)
 
 
 def complete_attempts(spark: SparkSession, root: str) -> dict[str, str]:
@@ -33,6 +33,11 @@ def complete_attempts(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: path for name, path in found.items() if path}
 
 
+def write_once(df: DataFrame, folder: str) -> str:
+    """The path of the finished attempt in ``folder``; ``df`` is written there only if there is none."""
+    return complete_attempt(df.sparkSession, folder) or write_attempt(df, folder)
+
+
 def write_attempt(df: DataFrame, folder: str) -> str:
     """Write ``df`` as a new attempt in ``folder``; return its path."""
     path = f"{folder}/attempt={uuid.uuid4().hex}"
