@@ -23,6 +23,8 @@ from posrent.llm.tables import BINARY, LONG, STRING, map_texts, slices, written
 
 # Ids of both tokenizers fit in so many bits, so a pair fits in 32.
 ID_BITS = 16
+# Both arrays are first compared over so many tokens (a power of two).
+FIRST_STEP = 8
 # Links of groups with more are counted per pair of ids instead of being listed one by one.
 LISTED_LINKS = 4096
 # So many of the most frequent id pairs are sent to every worker (13 bytes each); the others are joined.
@@ -33,34 +35,33 @@ COUNTED_PAIRS = 4 << 20
 
 def open_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[int]]:
     """The tokens of each sequence that don't end a group. Both arrays ascend and have the same last offset."""
-    a, b, raw_a, raw_b = ends_a.tolist(), ends_b.tolist(), ends_a.tobytes(), ends_b.tobytes()
-    width = ends_a.itemsize
-
-    def agree(i: int, j: int, tokens: int) -> bool:
-        return raw_a[i * width:(i + tokens) * width] == raw_b[j * width:(j + tokens) * width]
-
+    a, b, n, width = ends_a.tolist(), ends_b.tolist(), len(ends_a), ends_a.itemsize
+    raw_a, raw_b = ends_a.tobytes(), ends_b.tobytes()
     open_a, open_b = [], []
-    i = j = 0
-    while i < len(a):
-        step = 1
-        while i < len(a) and agree(i, j, step):
-            i, j, step = i + step, j + step, 2 * step
-        while i < len(a) and step > 1:
+    # i is a place in A, and shift leads from there to the same place in B; both count bytes of the raw arrays.
+    i, shift, end = 0, 0, n * width
+    while True:
+        step = FIRST_STEP * width
+        while i < end and raw_a[i:i + step] == raw_b[i + shift:i + shift + step]:
+            i += step
+            step *= 2
+        if i >= end:
+            return open_a, open_b
+        while step > width:
             step //= 2
-            if agree(i, j, step):
-                i, j = i + step, j + step
-        if i >= len(a):
-            break
-        p, q = i, j
-        while a[p] != b[q]:
-            if a[p] < b[q]:
+            if raw_a[i:i + step] == raw_b[i + shift:i + shift + step]:
+                i += step
+        if i >= end:
+            return open_a, open_b
+        p, q = first_a, first_b = i // width, (i + shift) // width
+        while (x := a[p]) != (y := b[q]):
+            if x < y:
                 p += 1
             else:
                 q += 1
-        open_a += range(i, p)
-        open_b += range(j, q)
-        i, j = p + 1, q + 1
-    return open_a, open_b
+        open_a += range(first_a, p)
+        open_b += range(first_b, q)
+        i, shift = (p + 1) * width, (q - p) * width
 
 
 def group_ends(open_tokens_: list[int], n: int) -> np.ndarray:
@@ -114,12 +115,12 @@ class TokenPair:
         self._written = np.array([n + "," for n, _ in names] + [n + last for n, last in names], object)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
-        """The ids of both tokenizers, or None where either loses some of the text."""
+        """The ids of both tokenizers, or None for an empty text or where B changes or loses some of it."""
         spaced = [" " + text for text in texts]
         for text, b in zip(spaced, self._b.encode(texts, num_threads=1), strict=True):
             a, whole = self._a.encode(text).astype(np.int64), text.encode()
-            lossless = (len(whole) > 1 and b"".join(map(self._text_a.__getitem__, a.tolist())) == whole
-                        and b"".join(map(self._text_b.__getitem__, b)) == whole)
+            # A has no normalisation, so its tokens always give the text back.
+            lossless = len(whole) > 1 and b"".join(map(self._text_b.__getitem__, b)) == whole
             yield (a, np.array(b)) if lossless else None
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,8 +152,8 @@ def align_tokens(docs: DataFrame, keep: list[str], byte_level_path: str, piece_p
     """The ``keep`` columns with both token counts, ``n_groups``, ``n_links`` and the ``groups`` of each text.
 
     ``pairs`` and ``times`` hold the distinct id pairs that share a group and
-    their links, for :func:`score_links`. Texts that are null, empty, or lost in
-    part by a tokenizer have no tokens: counts of zero and empty groups.
+    their links, for :func:`score_links`. Texts that are null, empty, or changed
+    by a tokenizer have no tokens: counts of zero and empty groups.
     """
     with open(byte_level_path, encoding="utf-8") as file:
         byte_level = file.read()
