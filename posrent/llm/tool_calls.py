@@ -10,6 +10,7 @@ the latest call that has it.
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -21,27 +22,60 @@ _CALLS = "tool_calls array<struct<id: string, name: string, arguments: string, a
 _RESULT = "tool_call_id string, content string"
 _KEY = ["conv_id", "call_id"]
 
-_KINDS = {
-    "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
-    "integer": int, "number": (int, float),
-}
+_KINDS = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
+_CHECKED = {"type", "enum", "const", "minimum", "maximum", "minLength", "maxLength", "pattern", "required", "properties",
+            "additionalProperties", "items"}
+_DESCRIBING = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format"}
+
+
+def require_known_keywords(schema: dict) -> None:
+    """Refuse a schema with keywords that :func:`schema_fault` can't check."""
+    if more := sorted(schema.keys() - _CHECKED - _DESCRIBING):
+        raise ValueError(f"the schema keyword {more[0]} is not known")
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        raise ValueError("additionalProperties must be true or false")
+    for kind in _kinds(schema):
+        if kind not in _KINDS and kind not in ("integer", "number"):
+            raise ValueError(f"there is no type {kind}")
+    for inside in [*schema.get("properties", {}).values(), *([schema["items"]] if "items" in schema else [])]:
+        require_known_keywords(inside)
+
+
+def _kinds(schema: dict) -> list[str]:
+    kinds = schema.get("type", [])
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
+def _is_kind(value: Any, kind: str) -> bool:
+    if kind in _KINDS:
+        return isinstance(value, _KINDS[kind])
+    number = isinstance(value, (int, float)) and not isinstance(value, bool)
+    return number and (kind == "number" or value == int(value))
+
+
+def _same(a: Any, b: Any) -> bool:
+    return a == b and isinstance(a, bool) == isinstance(b, bool)
 
 
 def schema_fault(value: Any, schema: dict, where: str = "arguments") -> str | None:
     """The first way in which ``value`` breaks a JSON schema, or None.
 
-    Knows type, enum, minimum, maximum, minLength, maxLength, required,
-    properties, additionalProperties (false) and items.
+    Knows type, enum, const, minimum, maximum, minLength, maxLength, pattern,
+    required, properties, additionalProperties (true or false) and items.
     """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{where} is no {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    kinds = _kinds(schema)
+    if kinds and not any(_is_kind(value, kind) for kind in kinds):
+        return f"{where} is no {' or '.join(kinds)}"
+    allowed = [schema["const"]] if "const" in schema else schema.get("enum")
+    if allowed is not None and not any(_same(value, one) for one in allowed):
         return f"{where} is none of the allowed values"
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
+    if _is_kind(value, "number") and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         return f"{where} is out of range"
-    if isinstance(value, str) and not schema.get("minLength", 0) <= len(value) <= schema.get("maxLength", len(value)):
-        return f"{where} is too short or too long"
+    if isinstance(value, str):
+        if not schema.get("minLength", 0) <= len(value) <= schema.get("maxLength", len(value)):
+            return f"{where} is too short or too long"
+        if "pattern" in schema and not re.search(schema["pattern"], value):
+            return f"{where} does not match its pattern"
     inside: list[tuple[Any, dict, str]] = []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -56,9 +90,23 @@ def schema_fault(value: Any, schema: dict, where: str = "arguments") -> str | No
     return next((fault for item in inside if (fault := schema_fault(*item))), None)
 
 
+def parsed_arguments(text: str | None) -> tuple[Any, str | None]:
+    """A call's arguments, or their text as it stands and what is wrong with it."""
+    try:
+        value = json.loads(text or "{}")
+        canonical_json(value).encode()
+        return value, None
+    except UnicodeEncodeError:
+        return text, "arguments hold half a character"
+    except ValueError:
+        return text, "arguments are no JSON"
+    except RecursionError:
+        return text, "arguments are nested too deeply"
+
+
 def canonical_json(value: Any) -> str:
-    """JSON with sorted keys, no spaces, and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces, and characters as they are. Numbers that JSON lacks are a ValueError."""
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
@@ -74,8 +122,8 @@ def call_depths(calls: DataFrame) -> DataFrame:
         *_KEY, F.when(F.col("known"), F.col("after")).alias("back"),
         F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth")), "depths")
     reach, left = 1, steps.where("back is not null").count()
-    total = steps.count()
-    while left and reach <= total:
+    longest = steps.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    while left and reach <= longest:
         before = steps.select("conv_id", F.col("call_id").alias("back"), F.col("back").alias("further"),
                               F.col("depth").alias("more"))
         steps = written(steps.join(before, ["conv_id", "back"], "left").select(
@@ -107,41 +155,50 @@ def _built_on(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per tool call of ``messages(conv_id, turn, role, text)``, and per result without a call of its own.
+    """One row per tool call of ``messages(conv_id, turn, role, text)``, surplus result and other message.
 
     Returns ``conv_id``; ``depth`` and ``turn``, which sort a conversation's
     calls so that each follows what it builds on; ``call_id``; ``name``;
     ``problem``, the first found of: no call, repeated result, no result,
-    circular order, unknown tool, or a fault in the arguments by the tool's JSON
-    schema in ``schemas`` (null if all is well); and ``record``, the call with
-    its result as canonical JSON. A result belongs to the latest call of its id
-    up to its turn; further results of that call are repeated. Messages whose
-    text is null or no such JSON, and calls without an id, are left out, as are
-    rows with a null ``conv_id``.
+    circular order, unknown tool, or a fault in the arguments, as they are no JSON
+    or break the tool's JSON schema in ``schemas`` (null if all is well); and
+    ``record``, the call with its result as canonical JSON. Faulty JSON stands in
+    the record as text.
+
+    Calls and results meet in a hash join by conversation, id and the number of
+    the id's use: a result belongs to the latest call of its id up to its turn, and
+    further results of that call are repeated. A call without an id has no result.
+    Messages that hold no such JSON, or no text, are records of their role and
+    content, without a depth. Rows with a null ``conv_id`` are left out.
     """
+    for schema in schemas.values():
+        require_known_keywords(schema)
     rows = messages.where("conv_id is not null").select("conv_id", "turn", "role", "text")
-    calls = rows.where("role = 'assistant'").select(
-        "conv_id", "turn", F.posexplode(F.from_json("text", _CALLS)["tool_calls"]).alias("place", "call")).select(
+    rows = rows.withColumn("calls", F.when(F.col("role") == "assistant", F.from_json("text", _CALLS)["tool_calls"])) \
+        .withColumn("result", F.when(F.col("role") == "tool", F.from_json("text", _RESULT)))
+    holds_calls, is_result = F.coalesce(F.size("calls") > 0, F.lit(False)), F.col("result.tool_call_id").isNotNull()
+    calls = rows.where(holds_calls).select("conv_id", "turn", F.posexplode("calls").alias("place", "call")).select(
         "conv_id", F.col("call.id").alias("call_id"), "turn", F.lit(1).alias("is_call"), "place", "call.name",
         "call.arguments", "call.after", F.lit(None).cast("string").alias("content"))
-    results = rows.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", _RESULT).alias("result")).select(
+    results = rows.where(is_result).select(
         "conv_id", F.col("result.tool_call_id").alias("call_id"), "turn", F.lit(0).alias("is_call"),
         F.lit(0).alias("place"), *[F.lit(None).cast("string").alias(c) for c in ("name", "arguments", "after")],
         "result.content")
 
-    # In the order of an id's calls and results, a call's own result comes right behind it.
+    # In the order of an id's calls and results, a call's own result comes right behind it. Both take the call's number.
     in_order = Window.partitionBy(*_KEY).orderBy(
         "turn", F.desc("is_call"), "place", "name", "arguments", "after", "content")
-    events = written(calls.union(results).where("call_id is not null").select(
+    events = written(calls.union(results).select(
         "*", F.sum("is_call").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("nth"),
-        F.lag("is_call").over(in_order).alias("behind_call"),
-        (F.lead("is_call").over(in_order) == 0).alias("answered"),
-        F.lead("content").over(in_order).alias("answer")).where(
-        "is_call = 1 or behind_call is null or behind_call = 0"), "calls")
+        F.coalesce(F.lag("is_call").over(in_order), F.lit(0)).alias("behind_call")), "calls")
+    answers = events.where("is_call = 0 and behind_call = 1").select(
+        *_KEY, "nth", F.lit(1).alias("is_call"), F.lit(True).alias("answered"), F.col("content").alias("answer"))
+    surplus_or_call = events.where("is_call = 1 or behind_call = 0")
     depths = call_depths(_built_on(events.where("is_call = 1"))).select(
         "conv_id", "call_id.*", F.lit(1).alias("is_call"), "depth")
 
-    linked = events.join(depths, [*_KEY, "nth", "is_call"], "left")
+    linked = (surplus_or_call.join(answers.hint("shuffle_hash"), [*_KEY, "nth", "is_call"], "left")
+              .join(depths, [*_KEY, "nth", "is_call"], "left"))
     called = F.col("is_call") == 1
     problem = (F.when(F.col("nth") == 0, "no call").when(~called, "repeated result")
                .when(~F.coalesce("answered", F.lit(False)), "no result").when(F.col("depth").isNull(), "circular order"))
@@ -151,15 +208,19 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
             F.col("call_id").alias("id"), "name", "arguments", "after", result.alias("result"),
             problem.alias("problem"))).alias("link"))
 
+    none = F.lit(None).cast("string")
+    others = rows.where(~holds_calls & ~is_result).select(
+        "conv_id", F.lit(None).cast("long").alias("depth"), "turn", none.alias("call_id"), none.alias("name"),
+        none.alias("found"), F.to_json(F.struct(F.coalesce("role", F.lit("")).alias("role"), F.col("text").alias("content")))
+        .alias("link"))
+
     def start():
         def check(text: bytes) -> tuple[str | None, str]:
             link = json.loads(text)
             problem = link.pop("problem", None)
-            try:
-                link["arguments"] = json.loads(link.get("arguments") or "{}")
-                fault = None
-            except ValueError:
-                fault = "arguments are no JSON"
+            if "role" in link:
+                return problem, canonical_json(link)
+            link["arguments"], fault = parsed_arguments(link.get("arguments"))
             if problem not in ("no call", "repeated result"):
                 schema = schemas.get(link.get("name"))
                 problem = problem or ("unknown tool" if schema is None else fault
@@ -168,5 +229,5 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
         return lambda texts: list(map(list, zip(*map(check, texts), strict=True)))
 
-    return map_texts(linked, ["conv_id", "depth", "turn", "call_id", "name"],
+    return map_texts(linked.union(others), ["conv_id", "depth", "turn", "call_id", "name"],
                      {"problem": STRING, "record": STRING}, start, "link")

@@ -2,7 +2,9 @@
 
 import json
 
-from posrent.llm.tool_calls import call_depths, link_tool_calls, schema_fault
+import pytest
+
+from posrent.llm.tool_calls import call_depths, link_tool_calls, require_known_keywords, schema_fault
 
 SCHEMAS = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}}
 
@@ -25,6 +27,10 @@ def test_calls_are_linked_ordered_and_checked(spark):
     ]
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     rows = link_tool_calls(messages, SCHEMAS).collect()
+    plain = [r for r in rows if r.call_id is None]
+    assert sorted((r.conv_id, r.turn, r.depth, r.problem, r.record) for r in plain) == [
+        (2, 8, None, None, '{"content":"plain talk","role":"assistant"}'), (2, 9, None, None, '{"role":"assistant"}')]
+    rows = [r for r in rows if r.call_id is not None]
     surplus = [(1, 2, "a", "no result"), (1, 5, "b", "repeated result")]
     found = {(r.conv_id, r.call_id): r for r in rows if (r.conv_id, r.turn, r.call_id, r.problem) not in surplus}
     assert len(rows) == len(found) + len(surplus)
@@ -61,6 +67,36 @@ def test_depth_of_a_long_chain(spark):
     assert {r.call_id: r.depth for r in found} == {f"c{n}": n for n in range(100)}
 
 
+def test_odd_arguments_are_problems_not_failures(spark):
+    # Invented arguments: half an emoji, numbers that JSON lacks, deep nesting, and broken text.
+    given = ['{"x": "\\ud83d"}', '{"x": NaN}', '{"x": 1e999}', '{"x": ' + "[" * 100_000 + "]" * 100_000 + "}", "{", "null",
+             '{"x": 1.0}', None]
+    rows = [m for n, text in enumerate(given) for m in (
+        (n, 1, "assistant", call("a", arguments=text)), (n, 2, "tool", '{"tool_call_id": "a", "content": "\\ud83d"}'))]
+    rows += [(50, 0, "system", "rules"), (50, 1, "user", "hello"), (50, 2, None, None), (51, 1, "assistant", call(None))]
+    found = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), SCHEMAS)
+    problems = {(r.conv_id, r.turn): (r.problem, json.loads(r.record)) for r in found.collect()}
+    assert [problems[n, 1][0] for n in range(len(given))] == [
+        "arguments hold half a character", "arguments are no JSON", "arguments are no JSON",
+        "arguments are nested too deeply", "arguments are no JSON", "arguments is no object", None,
+        "arguments.x is missing"]
+    assert problems[0, 1][1]["arguments"] == given[0]
+    assert [problems[50, n][1] for n in range(3)] == [
+        {"role": "system", "content": "rules"}, {"role": "user", "content": "hello"}, {"role": ""}]
+    assert problems[51, 1][0] == "no result" and len(problems) == len(given) + 4
+
+
+def test_schemas_with_unknown_keywords_are_refused():
+    for schema in ({"oneOf": []}, {"properties": {"x": {"type": "text"}}}, {"items": {"$ref": "#"}}):
+        with pytest.raises(ValueError):
+            require_known_keywords(schema)
+    schema = {"type": ["string", "null"], "pattern": "^a", "description": "begins with a"}
+    require_known_keywords(schema)
+    assert [schema_fault(v, schema) for v in (None, "ab", "b", 1)] == [
+        None, None, "arguments does not match its pattern", "arguments is no string or null"]
+    assert schema_fault(True, {"enum": [1]}) and schema_fault(2.5, {"type": "integer"}) and schema_fault(1, {"const": 2})
+
+
 def test_schema_faults():
     schema = {"type": "object", "additionalProperties": False,
               "properties": {"n": {"type": "number", "maximum": 3}, "l": {"type": "array", "items": {"enum": [1, 2]}}}}
