@@ -18,6 +18,7 @@ from posrent.operators import (
     activity,
     audits,
     billing,
+    closing,
     collection,
     exports,
     forecast,
@@ -36,6 +37,7 @@ from posrent.plans import collection as collection_plan
 from posrent.plans import cycle, daily, monthly, replay, usage
 from posrent.session import run_folder
 from posrent.sources import payment_feed, profile, versions
+from posrent.sources.attempts import write_attempt
 from posrent.sources.tables import LeaseTables
 
 
@@ -164,6 +166,13 @@ def disable_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.write_lease_state(swept, run_folder(spark, "disable_stale"), REPORT_DAY)
 
 
+def reactivate_leases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lease table with swept leases brought back whose merchant is in the roster of 2025-11-28, as a new version."""
+    t = _tables(spark, data_dir)
+    return versions.write_lease_state(sync.reactivate_leases(t.leases, _roster(t)),
+                                      run_folder(spark, "reactivate_leases"), REPORT_DAY)
+
+
 def sync_sparing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lease table after the day's upsert and sweep, without disabling merchants whose roster row was rejected."""
     return daily.sync_sparing_rejects(_tables(spark, data_dir), run_folder(spark, "sync_sparing_rejects"), AS_OF)
@@ -275,6 +284,23 @@ def rent_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.rent_journal(t.lease_charges, t.businesses, t.affiliations, t.institutions)
 
 
+def refund_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent charged beyond the end of closed leases, to give back; the new charge table is written beside."""
+    t = _tables(spark, data_dir)
+    folder = run_folder(spark, "refund_rent")
+    judged = spark.read.parquet(write_attempt(closing.charges_to_refund(t.leases, t.lease_charges), f"{folder}/judged"))
+    write_attempt(closing.refunded_charges(t.lease_charges, judged), f"{folder}/lease_charges")
+    write_attempt(closing.differing_leases(t.leases), f"{folder}/conflicts")
+    return closing.refund_rent(judged, t.businesses, billing.primary_account(t.account_links, t.bank_accounts))
+
+
+def receivables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent receivable per bank, carried from month to month up to November 2025."""
+    t = _tables(spark, data_dir)
+    write_attempt(closing.differing_leases(t.leases), f"{run_folder(spark, 'receivables_rollforward')}/conflicts")
+    return closing.receivables_rollforward(t.leases, t.lease_charges, t.businesses, t.affiliations, t.institutions)
+
+
 # ---------------------------------------------------------------- audits and statements
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,6 +152,11 @@ def alive_at(day: Column) -> Column:
     return (F.to_date("created_at") <= day) & F.coalesce(live, F.lit(False))
 
 
+def live_days(days) -> Column:
+    """The given days on which a lease row was live. A lease takes part only in the days of its own life."""
+    return F.filter(F.array(*[F.lit(d) for d in sorted(days)]), alive_at)
+
+
 def aging_state(months_due: Column) -> Column:
     """'current' (at most one month due), '30', '60' or '90+' by months pending (months due - 1)."""
     pending = months_due - 1
@@ -162,8 +167,8 @@ def aging_state(months_due: Column) -> Column:
 def delinquency_roll_rates(leases: DataFrame, lease_charges: DataFrame, report_days) -> DataFrame:
     """How leases move between aging states from one report day to the next.
 
-    Each lease row is expanded to the consecutive pairs of report days (a
-    number fixed by the run) at whose first day it was live; its months due at
+    Each lease row is expanded to the consecutive pairs of report days at
+    whose first day it was live; its months due at
     both days use the charges collected by then. A lease no longer live at the
     second day moves to 'closed'. ``share`` is the fraction of the leases in
     ``from_state`` at the first day that moved to ``to_state``.
@@ -171,9 +176,8 @@ def delinquency_roll_rates(leases: DataFrame, lease_charges: DataFrame, report_d
     days = sorted(report_days)
     pairs = F.array(*[F.struct(F.lit(a).alias("from_day"), F.lit(b).alias("to_day"))
                       for a, b in zip(days, days[1:])])
-    rows = (leases.withColumn("_p", F.explode(pairs))
+    rows = (leases.withColumn("_p", F.explode(F.filter(pairs, lambda pair: alive_at(pair["from_day"]))))
             .select("*", "_p.from_day", "_p.to_day").drop("_p")
-            .where(alive_at(F.col("from_day")))
             .withColumn("_alive_next", alive_at(F.col("to_day"))))
     markers = (rows.select("retailer", F.col("from_day").alias("report_day"))
                .unionByName(rows.select("retailer", F.col("to_day").alias("report_day"))))
@@ -213,8 +217,7 @@ def delinquency_episodes(leases: DataFrame, lease_charges: DataFrame, report_day
     days = sorted(report_days)
     lease = F.struct(*[F.col(c) for c in leases.columns])
     lease_days = (leases.distinct().withColumn("_lease", lease)
-                  .withColumn("report_day", F.explode(F.array(*[F.lit(d) for d in days])))
-                  .where(alive_at(F.col("report_day"))))
+                  .withColumn("report_day", F.explode(live_days(days))))
     paid = collected_by_day(lease_charges, lease_days.select("retailer", "report_day"))
     due = (month_boundaries(shift_months(F.to_date("created_at"), -1), F.col("report_day"))
            - F.coalesce(F.col("_paid"), F.lit(0)))
@@ -279,8 +282,7 @@ def monthly_report_series(leases: DataFrame, lease_charges: DataFrame, report_da
     spark = leases.sparkSession
     days = sorted(report_days)
     cal = spark.createDataFrame([(d,) for d in days], "report_day date")
-    lease_days = (leases.withColumn("report_day", F.explode(F.array(*[F.lit(d) for d in days])))
-                  .where(alive_at(F.col("report_day"))))
+    lease_days = leases.withColumn("report_day", F.explode(live_days(days)))
     paid = collected_by_day(lease_charges, lease_days.select("retailer", "report_day"))
     rows = (lease_days.join(paid, ["retailer", "report_day"], "left")
             .withColumn("_due", month_boundaries(shift_months(F.to_date("created_at"), -1), F.col("report_day"))

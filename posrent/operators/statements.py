@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from posrent.defaults import PERIOD_END, PERIOD_START
 from posrent.functions.dates import within_days
 from posrent.operators.activity import generated_in
-from posrent.operators.ledger import alive_at
+from posrent.operators.ledger import live_days
 
 
 def paid_payments(payments: DataFrame) -> DataFrame:
@@ -109,8 +109,7 @@ def collection_efficiency(leases: DataFrame, lease_charges: DataFrame, names: Da
     ends = sorted(months)
     first = ends[0].replace(day=1)
     labels = [d.strftime("%Y-%m") for d in ends]
-    billed = (leases.withColumn("_end", F.explode(F.array(*[F.lit(d) for d in ends])))
-              .where(alive_at(F.col("_end")))
+    billed = (leases.withColumn("_end", F.explode(live_days(ends)))
               .groupBy("retailer", F.date_format("_end", "yyyy-MM").alias("month"))
               .agg(F.count(F.lit(1)).alias("_leases"), F.sum("amount").alias("_billed")))
     collected = (lease_charges.where((F.col("status") == 1)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posrent.defaults import AS_OF, SYNC_USER
-from posrent.functions.dates import date_literal, ts_literal
+from posrent.functions.dates import date_literal, month_boundaries, ts_literal
 from posrent.operators.roster import accepted, overflows, roster_winners
 from posrent.sources.schemas import LEASE_COLUMNS
 
@@ -179,6 +179,27 @@ def reactivation_blocked(leases: DataFrame, roster: DataFrame) -> DataFrame:
                     F.col("roster_amount").cast("decimal(28,2)"), F.col("roster_pos_count").cast("bigint")))
 
 
+def reactivate_leases(leases: DataFrame, roster: DataFrame, as_of: datetime = AS_OF, user: str = SYNC_USER) -> DataFrame:
+    """The lease table with leases brought back that the sweep disabled and whose merchant is in the roster again.
+
+    They take the roster's values as an active lease would. Their creation moves on
+    by the months that they were disabled, so these months are never owed. Merchants
+    with differing lease rows, and leases disabled for another reason, stay as they are.
+    """
+    winners = roster_winners(storable_roster(roster))
+    alike = (leases.distinct().groupBy("retailer").agg(F.count(F.lit(1)).alias("rows")).where("rows = 1")
+             .join(winners, "retailer").select("retailer", F.struct("parent_retailer", "consolidate", "amount", "pos_count")
+                                               .alias("now")))
+    back = ((F.col("status") == 0) & (F.col("disabled_reason") == STALE_REASON) & F.col("now").isNotNull())
+    away = F.coalesce(month_boundaries(F.col("disabled_at"), date_literal(as_of)), F.lit(0))
+    values = {**{c: F.col(f"now.{c}") for c in ("parent_retailer", "consolidate", "amount", "pos_count")},
+              "status": F.lit(1), "created_at": F.col("created_at") + F.make_ym_interval(F.lit(0), away),
+              "modified_by": F.lit(user[:USER_WIDTH]), "modified_at": ts_literal(as_of),
+              "disabled_at": F.lit(None), "disabled_reason": F.lit(None)}
+    return leases.join(alike, "retailer", "left").select(*[
+        F.when(back, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in LEASE_COLUMNS])
+
+
 def rent_drift(leases: DataFrame, roster: DataFrame) -> DataFrame:
     """Active leases whose stored rent or terminal count differs from the roster's winner."""
     winners = roster_winners(accepted(roster))

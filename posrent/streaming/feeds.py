@@ -8,7 +8,9 @@
 * Chargeback totals: each chargeback meets its payment's merchant (static,
   one row per payment id) and a streaming aggregate keeps per-merchant totals.
 * Debit candidates: notices are deduplicated per (payment, day) in the stream,
-  so each pair is emitted once however often it is delivered; each batch's new
+  so each pair is emitted once however often it is delivered. A day is forgotten
+  when later notices are ahead of it by more than the stated lateness; notices
+  for it that come still later are dropped. Each batch's new
   pairs meet the static ledger and lookups and their rows are written in the
   batch's folder.
 """
@@ -71,15 +73,28 @@ def stream_chargeback_totals(spark: SparkSession, chargebacks_folder: str, payme
     return latest_per_key(spark, sink, ["retailer"], CHARGEBACK_TOTALS_SCHEMA)
 
 
+LATENESS = "45 days"
+
+
+def noticed_pairs(feed: DataFrame, first: date, last: date, lateness: str = LATENESS) -> DataFrame:
+    """Each (payment, day) of a stream of notices once; its state holds only days within ``lateness`` of the newest."""
+    day = F.to_date("generated_at")
+    return (feed.where(within_days(F.col("generated_at"), first, last))
+            .select("payment_id", day.cast("timestamp").alias("at"))
+            .withWatermark("at", lateness).dropDuplicates(["payment_id", "at"])
+            .select("payment_id", F.to_date("at").alias("day")))
+
+
 def stream_debit_candidates(spark: SparkSession, notices_folder: str, leases: DataFrame, lease_charges: DataFrame,
                             payments: DataFrame, lookup: DataFrame, sink: str, checkpoint: str,
-                            first: date, last: date) -> DataFrame:
-    """Emit each day's debit candidates as notices arrive; return every emitted row."""
+                            first: date, last: date, lateness: str = LATENESS) -> DataFrame:
+    """Emit each day's debit candidates as notices arrive; return every emitted row.
+
+    Notices may come in any order, as long as none is older than the newest by more than ``lateness``.
+    """
     ledgers = ledger.monthly_ledgers(leases, lease_charges, days_in_range(first, last))
     feed = spark.readStream.schema(TABLE_SCHEMAS["payment_notices"]).parquet(notices_folder)
-    pairs = (feed.where(within_days(F.col("generated_at"), first, last))
-             .select("payment_id", F.to_date("generated_at").alias("day"))
-             .dropDuplicates(["payment_id", "day"]))
+    pairs = noticed_pairs(feed, first, last, lateness)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         notices = batch.select("payment_id", F.col("day").cast("timestamp_ntz").alias("generated_at"))
