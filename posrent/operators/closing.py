@@ -78,8 +78,8 @@ def receivables_rollforward(leases: DataFrame, lease_charges: DataFrame, busines
     zero = F.lit(0).cast("decimal(38,2)")
     life = F.sequence(F.trunc(F.to_date("created_at"), "month"),
                       F.trunc(F.to_date(F.coalesce("disabled_at", ts_literal(as_of))), "month"), F.expr("interval 1 month"))
-    accrued = known.select("retailer", F.explode(F.transform(life, lambda m: F.least(m, today))).alias("month"), F.col("rent").alias("accrued"),
-                           zero.alias("settled"), zero.alias("collected"))
+    accrued = known.select("retailer", F.explode(F.transform(life, lambda m: F.least(m, today))).alias("month"),
+                           F.col("rent").alias("accrued"), zero.alias("settled"), zero.alias("collected"))
     charged = (lease_charges.where("status = 1").groupBy("retailer", month("charged_at").alias("month"))
                .agg(F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("collected")))
     settled = charged.join(known.select("retailer", "rent"), "retailer").select(
