@@ -79,7 +79,10 @@ def lease_months(leases: DataFrame, lease_charges: DataFrame, payments: DataFram
 def delinquency_risk_model(leases: DataFrame, lease_charges: DataFrame, payments: DataFrame,
                            chargebacks: DataFrame, as_of: date = REPORT_DAY, train_months: int = 6) -> DataFrame:
     """Per active lease: months due now, the probability of owing more than one month next month,
-    and the model's area under the ROC curve on the held-out month."""
+    and the model's area under the ROC curve on the held-out month.
+
+    Without past months to learn from, both are NULL.
+    """
     d = as_date(as_of)
     now = d.year * 12 + d.month - 1
     first = now - train_months - 1
@@ -88,6 +91,12 @@ def delinquency_risk_model(leases: DataFrame, lease_charges: DataFrame, payments
     labelled = feats.join(nxt, ["_lease", "_m"])
     train = labelled.where(F.col("_m") < now - 1)
     holdout = labelled.where(F.col("_m") == now - 1)
+    current = feats.where(F.col("_m") == now)
+    plain = [F.col("retailer"), F.col("months_due").cast("int").alias("months_due"),
+             F.col("rent").cast("decimal(18,2)").alias("rent")]
+    if train.isEmpty():
+        unknown = F.lit(None).cast("double")
+        return current.select(*plain, unknown.alias("risk"), unknown.alias("holdout_auc"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
@@ -95,9 +104,7 @@ def delinquency_risk_model(leases: DataFrame, lease_charges: DataFrame, payments
     ])
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(holdout))
-    current = feats.where(F.col("_m") == now)
     scored = model.transform(current)
-    return scored.select("retailer", F.col("months_due").cast("int").alias("months_due"),
-                         F.col("rent").cast("decimal(18,2)").alias("rent"),
+    return scored.select(*plain,
                          vector_to_array("probability")[1].alias("risk"),
                          F.lit(float(auc)).alias("holdout_auc"))

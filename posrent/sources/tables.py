@@ -80,12 +80,13 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` stored under ``root`` and bind it to its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+               fold_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Read table ``name`` stored under ``root`` and bind it to its declared schema (see :func:`conform`)."""
     schema = TABLE_SCHEMAS[name]
     path = f"{root.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
     df = spark.read.format(fmt).load(path)
-    return conform(df, schema, name)
+    return conform(df, schema, name, fold_keys)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, source_table: str, partition_column: str,

@@ -10,7 +10,7 @@ from posrent import jobs
 from posrent.operators import forecast, risk
 from posrent.plans import replay
 from posrent.sources.schemas import LEASE_COLUMNS
-from posrent.sources.tables import LeaseTables
+from posrent.sources.tables import LeaseTables, read_table
 from tests.builders import lease, table
 
 
@@ -81,3 +81,16 @@ def test_risk_model_scores_active_leases_with_useful_holdout(spark, sf01):
     if high and low:
         assert np.mean(high) > np.mean(low)
     assert Decimal("0") <= min(r["rent"] or Decimal("0") for r in rows)
+
+
+def test_risk_model_without_leases_is_empty(spark):
+    none = [table(spark, name, []) for name in ("leases", "lease_charges", "payments", "chargebacks")]
+    found = risk.delinquency_risk_model(*none)
+    assert found.columns == ["retailer", "months_due", "rent", "risk", "holdout_auc"] and found.count() == 0
+
+
+def test_tables_can_be_read_with_folded_keys(spark, sf001):
+    plain = read_table(spark, sf001, "payments").select("payment_id", "retailer").distinct()
+    folded = read_table(spark, sf001, "payments", fold_keys=("retailer",)).select("payment_id", "retailer").distinct()
+    want = {(r.payment_id, r.retailer and r.retailer.rstrip(" ").upper()) for r in plain.collect()}
+    assert {tuple(r) for r in folded.collect()} == want != {tuple(r) for r in plain.collect()}
