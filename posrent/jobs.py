@@ -25,6 +25,7 @@ from posrent.operators import (
     ledger,
     merchant_groups,
     outbox,
+    provision,
     reports,
     risk,
     roster,
@@ -301,6 +302,14 @@ def receivables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing.receivables_rollforward(t.leases, t.lease_charges, t.businesses, t.affiliations, t.institutions)
 
 
+def uncollectable_provision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overdue rent on 2025-11-28 per bank and aging bucket, with the loss to expect by what became of past arrears."""
+    t = _tables(spark, data_dir)
+    a_year_old = report_days(_first_month(t), date(2024, 11, 1), advance_days=2)
+    return provision.uncollectable_provision(delinquency_by_bank(spark, data_dir),
+                                             provision.loss_rates(t.leases, t.lease_charges, a_year_old))
+
+
 # ---------------------------------------------------------------- audits and statements
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,7 +154,7 @@ def alive_at(day: Column) -> Column:
 
 def live_days(days) -> Column:
     """The given days on which a lease row was live. A lease takes part only in the days of its own life."""
-    return F.filter(F.array(*[F.lit(d) for d in sorted(days)]), alive_at)
+    return F.filter(F.array(*[F.lit(d) for d in sorted(days)]).cast("array<date>"), alive_at)
 
 
 def aging_state(months_due: Column) -> Column:

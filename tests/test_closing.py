@@ -2,12 +2,12 @@
 
 import os
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from posrent import jobs
-from posrent.operators import closing, sync
+from posrent.operators import closing, provision, sync
 from posrent.operators.ledger import lease_ledger
 from posrent.operators.roster import lease_roster
 from posrent.reference_sql import reference_sql
@@ -81,3 +81,17 @@ def test_a_reactivated_lease_keeps_its_time_of_day(spark):
     assert (a.created_at, a.amount, a.parent_retailer, a.consolidate, a.disabled_at, a.disabled_reason) == (
         datetime(2025, 2, 28, 8, 30), 30, "P2", 0, None, None)
     assert found["E", 1].created_at == datetime(2025, 1, 31)
+
+
+def test_loss_rates_follow_what_became_of_arrears(spark):
+    # Made-up histories: on 2024-06-28 A and B owe three months beyond the current one, C one, D none.
+    day = date(2024, 6, 28)
+    leases = [lease("A", "2024-03-10"), lease("B", "2024-03-10"), lease("B", "2024-05-10"), lease("C", "2024-05-10"),
+              lease("D", "2024-06-10"), lease("E", "2024-03-10", status=0, disabled="2024-06-01")]
+    paid = [("A", "2024-06-29"), ("A", "2025-06-28"), ("A", "2025-06-29"), *[("C", "2024-07-01")] * 3]
+    charges = spark.createDataFrame(
+        [(f"{n}", r, 1, datetime.fromisoformat(t)) for n, (r, t) in enumerate(paid)],
+        "charge_id string, retailer string, status int, charged_at timestamp_ntz")
+    rates = provision.loss_rates(table(spark, "leases", leases), charges, [day])
+    assert {r.bucket: r.loss_rate for r in rates.collect()} == {30: 0.0, 90: 4 / 6}
+    assert provision.loss_rates(table(spark, "leases", leases), charges, []).count() == 0
