@@ -1,11 +1,11 @@
 """Passages that documents share, found through line hashes, aligned with patience diff and kept once.
 
-Frequent lines say little, so documents are matched on runs: from each line on,
-the shortest run of lines with enough words. Such runs are rare however common
-their lines are, and every shared passage that is long enough holds one. A
-document is aligned only with the earliest that holds one of its runs: there is
-at most one pair per run of a document, also where thousands share a passage,
-and the earliest copy of a passage always stays.
+Frequent lines say little, so documents are matched on runs: from each line on
+and up to each line, the shortest run of lines with enough words. Such runs are
+rare however common their lines are, and those inside a shared passage cover it
+whole. A document is aligned only with the earliest that holds one of its runs:
+there is at most one pair per run of a document, also where thousands share a
+passage, and the earliest copy of a passage always stays.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ MIN_WORDS = 50
 
 
 def line_runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
-    """(first line, end) of the shortest run with ``min_words`` words from each line that has words."""
-    runs, end, inside = [], 0, 0
+    """(first line, end) of the shortest run with ``min_words`` words from each line that has words, and up to each."""
+    runs, end, inside = set(), 0, 0
     for begin in range(len(lines)):
         while end < len(lines) and inside < min_words:
             inside += words[end]
@@ -34,9 +34,17 @@ def line_runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[
         if inside < min_words:
             break
         if words[begin]:
-            runs.append((begin, end))
+            runs.add((begin, end))
         inside -= words[begin]
-    return runs
+    begin, inside = 0, 0
+    for end in range(len(lines)):
+        inside += words[end]
+        while inside - words[begin] >= min_words:
+            inside -= words[begin]
+            begin += 1
+        if words[end] and inside >= min_words:
+            runs.add((begin, end + 1))
+    return sorted(runs)
 
 
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -107,7 +115,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, text: str = "tex
     """The lines to delete: ``doc_id``, ``text_hash`` and the sorted line numbers ``gone``, from 0.
 
     A line goes if it stands in a block of lines with at least ``min_words``
-    words that a document with a smaller ``doc_id`` has as well. Rows with a
+    words that a document with a smaller ``doc_id`` has as well. A blank line at
+    the edge of such a block may stay. Rows with a
     null id or text neither lose lines nor cost others any; rows that repeat an
     id aren't compared with each other.
     """

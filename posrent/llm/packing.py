@@ -9,7 +9,7 @@ squared fills grows until sequences come free or nothing helps.
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterable
 from zlib import crc32
 
 import numpy as np
@@ -23,8 +23,6 @@ from posrent.llm.tables import LONGS, map_texts, written
 MAX_TOKENS = 1024
 # Pieces packed together. A group wastes at most its last sequence.
 GROUP_PIECES = 20_000
-# Local search ends after so many sequences in a row that it can't empty.
-PATIENCE = 12
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -50,7 +48,11 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 class SwapSearch:
-    """Empties underfull bins by moving and swapping pieces; ``bins`` is changed in place."""
+    """Empties underfull bins by moving and swapping pieces; ``bins`` is changed in place.
+
+    It ends when there are as few bins as the tokens need, or when no move or
+    swap between two bins makes the sum of squared fills larger.
+    """
 
     def __init__(self, lengths: np.ndarray, bins: np.ndarray, capacity: int):
         self.lengths, self.bins, self.capacity = lengths, bins, capacity
@@ -58,53 +60,64 @@ class SwapSearch:
 
     def run(self) -> None:
         fewest = -(-int(self.lengths.sum()) // self.capacity)
-        failed = 0
-        for donor in np.argsort(self.fill, kind="stable"):
-            if failed == PATIENCE or np.count_nonzero(self.fill) <= fewest:
-                break
-            while self.fill[donor] and self._step(donor):
-                pass
-            failed = failed + 1 if self.fill[donor] else 0
+        improved = True
+        while improved:
+            improved = False
+            for donor in np.argsort(self.fill, kind="stable"):
+                if np.count_nonzero(self.fill) <= fewest:
+                    return
+                while 0 < self.fill[donor] < self.capacity and self._step(donor):
+                    improved = True
 
     def _step(self, donor: int) -> bool:
-        mine = np.flatnonzero(self.bins == donor)
-        mine = mine[np.argsort(-self.lengths[mine], kind="stable")]
-        room = np.where(self.fill >= max(1, self.fill[donor]), self.capacity - self.fill, 0)
+        room = np.where(self.fill > 0, self.capacity - self.fill, 0)
         room[donor] = 0
-        for piece in mine:
-            fits = np.flatnonzero(room >= self.lengths[piece])
+        # Squared fill grows if the donor gives more than it is ahead.
+        ahead = np.maximum(self.fill[donor] - self.fill, 0)
+        mine, mine_twice = self._kinds(np.flatnonzero(self.bins == donor))
+        for piece in mine[::-1]:
+            fits = np.flatnonzero((room >= self.lengths[piece]) & (ahead < self.lengths[piece]))
             if len(fits):
                 self._move([piece], fits[np.argmin(room[fits])])
                 return True
-        others = np.flatnonzero(room[self.bins] > 0)
-        if not len(others):
-            return False
-        singles = [(piece,) for piece in mine]
-        if self._swap(donor, singles, others[:, None], room):
-            return True
-        order = others[np.lexsort((self.lengths[others], self.bins[others]))]
-        together = self.bins[order[1:]] == self.bins[order[:-1]]
-        pairs = np.stack([order[:-1][together], order[1:][together]], axis=1)
-        return (self._swap(donor, singles, pairs, room)
-                or self._swap(donor, list(combinations(mine[:12], 2)), others[:, None], room))
-
-    def _swap(self, donor: int, given: list[tuple], taken: np.ndarray, room: np.ndarray) -> bool:
-        """Swap the pieces of one of ``given`` for one row of ``taken``, where that fills its bin up the most."""
+        others, others_twice = self._kinds(np.flatnonzero(room[self.bins] > 0))
+        return (self._swap(donor, mine[::-1, None], others[:, None], room, ahead)
+                or self._swap(donor, mine[::-1, None], self._pairs(others_twice), room, ahead)
+                or self._swap(donor, self._pairs(mine_twice), others[:, None], room, ahead))
+
+    def _kinds(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One piece of each length in each bin, and up to two, by bin and length. More would only repeat a swap."""
+        pieces = pieces[np.lexsort((self.lengths[pieces], self.bins[pieces]))]
+        kind = self.bins[pieces] * (self.capacity + 1) + self.lengths[pieces]
+        first = np.r_[True, kind[1:] != kind[:-1]][:len(kind)]
+        return pieces[first], pieces[first | np.r_[True, True, kind[2:] != kind[:-2]][:len(kind)]]
+
+    def _pairs(self, pieces: np.ndarray) -> np.ndarray:
+        """All pairs of ``pieces``, which are in order of bins, that share a bin."""
+        found, apart = [np.empty((0, 2), np.int64)], 1
+        while True:
+            together = self.bins[pieces[apart:]] == self.bins[pieces[:-apart]]
+            if not together.any():
+                return np.concatenate(found)
+            found.append(np.stack([pieces[:-apart][together], pieces[apart:][together]], axis=1))
+            apart += 1
+
+    def _swap(self, donor: int, given: np.ndarray, taken: np.ndarray, room: np.ndarray, ahead: np.ndarray) -> bool:
+        """Swap the pieces of one row of ``given`` for one row of ``taken``, where that fills its bin up the most."""
         if not len(taken):
             return False
-        size, space = self.lengths[taken].sum(axis=1), room[self.bins[taken[:, 0]]]
-        for pieces in given:
-            gain = sum(int(self.lengths[p]) for p in pieces) - size
-            gain[gain > space] = 0
+        size, bins = self.lengths[taken].sum(axis=1), self.bins[taken[:, 0]]
+        least, most = size + ahead[bins], size + room[bins]
+        for pieces, length in zip(given, self.lengths[given].sum(axis=1), strict=True):
+            gain = np.where((length > least) & (length <= most), length - size, 0)
             best = int(np.argmax(gain))
             if gain[best] > 0:
-                to = self.bins[taken[best, 0]]
-                self._move(taken[best].tolist(), donor)
-                self._move(list(pieces), to)
+                self._move(taken[best], donor)
+                self._move(pieces, bins[best])
                 return True
         return False
 
-    def _move(self, pieces: list[int], to: int) -> None:
+    def _move(self, pieces: Iterable[int], to: int) -> None:
         for piece in pieces:
             self.fill[self.bins[piece]] -= self.lengths[piece]
             self.fill[to] += self.lengths[piece]

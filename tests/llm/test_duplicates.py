@@ -115,3 +115,23 @@ def test_blocks_in_another_order_are_found_too():
     assert line_dedup.shared_lines(a + [99] + b, b + [77] + a, [10] * 15, 50) == [*range(7), *range(8, 15)]
     assert line_dedup.shared_lines(a[:4], a[:4], [10] * 4, 50) == []
     assert line_dedup.patience_matches([1, 2, 3, 4], [1, 9, 3, 4]) == [(0, 0), (2, 2), (3, 3)]
+
+
+def test_every_line_of_a_shared_block_is_found(spark):
+    rng = np.random.default_rng(11)
+    lines = ["", *[" ".join(f"w{n}x{i}" for i in range(size)) for n, size in enumerate([1, 1, 2, 3, 4, 6, 9, 12])]]
+    texts = [[lines[i] for i in rng.integers(0, len(lines), rng.integers(1, 9))] for _ in range(150)]
+    texts += [[lines[-1]], [lines[-1], "tail"], [lines[-1], "tail", "more"], [lines[-1], "tail", "more"]]
+    gone = {}
+    for later, text in enumerate(texts):
+        for earlier in texts[:later]:
+            for i in range(len(earlier)):
+                for j in range(len(text)):
+                    size = 0
+                    while i + size < len(earlier) and j + size < len(text) and earlier[i + size] == text[j + size]:
+                        size += 1
+                    if sum(len(line.split()) for line in text[j:j + size]) >= 10:
+                        gone.setdefault(later, set()).update(k for k in range(j, j + size) if text[k])
+    docs = spark.createDataFrame(list(enumerate(map("\n".join, texts))), "doc_id long, text string")
+    found = {r.doc_id: {k for k in r.gone if texts[r.doc_id][k]} for r in line_dedup.repeated_lines(docs, 10).collect()}
+    assert {doc: found_lines for doc, found_lines in found.items() if found_lines} == gone

@@ -1,5 +1,6 @@
 """Token files, packing, the round trip and the language model."""
 
+import itertools
 import math
 from collections import Counter
 from hashlib import sha256
@@ -135,3 +136,30 @@ def test_every_frequent_word_finds_its_class(spark):
     held = class_model.score_texts(docs, F.col("doc_id") >= 580, ["doc_id"]).where("held_out").collect()
     gained = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
     assert gained > 0.9 * math.log10(2)  # who knows the language has half the words to choose from
+
+
+def test_packing_needs_the_fewest_sequences():
+    rng = np.random.default_rng(4)
+    cuts = np.sort(rng.integers(1, 100, (200, 2)), axis=1)
+    lengths = np.c_[cuts[:, 0], cuts[:, 1] - cuts[:, 0], 100 - cuts[:, 1]].ravel()
+    bins, _ = packing.pack(rng.permutation(lengths[lengths > 0]), 100)
+    assert len(set(bins.tolist())) == 200  # the pieces were cut from 200 full sequences
+    # Best fit takes three sequences here; one swap makes two do.
+    assert len(set(packing.pack(np.array([5, 4, 4, 3, 2, 2]), 10)[0].tolist())) == 2
+
+
+def test_no_exchange_between_sequences_is_left():
+    rng = np.random.default_rng(8)
+    for _ in range(20):
+        lengths = rng.integers(25, 45, 30)
+        bins, _ = packing.pack(lengths, 100)
+        held = [lengths[bins == b].tolist() for b in set(bins.tolist())]
+        assert all(sum(b) <= 100 for b in held)
+        if len(held) == -(-int(lengths.sum()) // 100):
+            continue
+        for a, b in itertools.permutations(held, 2):
+            for give, take in ((1, 0), (1, 1), (1, 2), (2, 1)):
+                for given, taken in itertools.product(itertools.combinations(a, give), itertools.combinations(b, take)):
+                    more = sum(given) - sum(taken)
+                    x, y = sum(a) - more, sum(b) + more
+                    assert max(x, y) > 100 or x * x + y * y <= sum(a) ** 2 + sum(b) ** 2
