@@ -53,6 +53,35 @@ def _creative_commons(name: str) -> list[str]:
     ]
 
 
+def _eclipse(version: str) -> list[str]:
+    """How files are put under an Eclipse licence; its version is written in several ways."""
+    grant = "made available under the terms of the Eclipse Public License"
+    return [f"{grant} v{version}.0",
+            f"{grant}<<beginOptional>> v.<<endOptional>><<beginOptional>> version<<endOptional>> {version}.0"]
+
+
+def _creative_commons_3(name: str) -> list[str]:
+    """The notice of a Creative Commons licence in version 3.0, unported or for one country."""
+    return [
+        f"""licensed under <<beginOptional>>a <<endOptional>><<beginOptional>>the <<endOptional>>Creative Commons {name} 3.0
+        <<var;name="jurisdiction";words="0-3">> License""",
+    ]
+
+
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: <<beginOptional>>1. <<endOptional>>Redistributions of source code
+    must retain the above copyright notice, this list of conditions and the following disclaimer.
+    <<beginOptional>>2. <<endOptional>>Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<var;name="holder";words="1-20">> "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;name="liable";words="1-20">> BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+    OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 # Licence statements and grants by the licence they put a text under.
 LICENSE_TEMPLATES = {
     "agpl-3.0": _gnu("GNU Affero General Public License", "3"),
@@ -93,6 +122,14 @@ LICENSE_TEMPLATES = {
         """<<beginOptional>>licensed under <<endOptional>><<beginOptional>>marked with <<endOptional>>CC0 1.0
         <<beginOptional>>Universal<<endOptional>>""",
     ],
+    "cc-by-3.0": _creative_commons_3("Attribution"),
+    "cc-by-nc-3.0": _creative_commons_3("Attribution-NonCommercial"),
+    "cc-by-nc-nd-3.0": _creative_commons_3("Attribution-NonCommercial-NoDerivs"),
+    "cc-by-nc-sa-3.0": _creative_commons_3("Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nd-3.0": _creative_commons_3("Attribution-NoDerivs"),
+    "cc-by-sa-3.0": _creative_commons_3("Attribution-ShareAlike"),
+    "epl-1.0": _eclipse("1"),
+    "epl-2.0": _eclipse("2"),
     "gpl-2.0": [
         """licensed under the GNU General Public License<<beginOptional>> as published by the Free Software
         Foundation<<endOptional>><<beginOptional>>,<<endOptional>> version 2""",
@@ -114,7 +151,11 @@ LICENSE_TEMPLATES = {
         copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
         following conditions: The above copyright notice and this permission notice
         <<beginOptional>>(including the next paragraph) <<endOptional>>shall be included in all copies or
-        substantial portions of the Software.""",
+        substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+        IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL <<var;name="holders";words="1-20">> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+        LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     ],
     "mpl-1.1": [
         """The contents of this file are subject to the Mozilla Public License Version 1.1<<beginOptional>> (the
@@ -124,28 +165,26 @@ LICENSE_TEMPLATES = {
         """subject to the terms of the Mozilla Public License, v. 2.0<<beginOptional>>. If a copy of the MPL was not
         distributed with this file, You can obtain one at<<endOptional>>""",
     ],
-    "bsd-2-clause": [
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met: <<beginOptional>>1. <<endOptional>>Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following disclaimer.
-        <<beginOptional>>2. <<endOptional>>Redistributions in binary form must reproduce the above copyright
-        notice, this list of conditions and the following disclaimer in the documentation and/or other materials
-        provided with the distribution. THIS SOFTWARE IS PROVIDED BY""",
-    ],
+    "bsd-2-clause": [f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"],
     "bsd-3-clause": [
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met: <<beginOptional>>1. <<endOptional>>Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following disclaimer.
-        <<beginOptional>>2. <<endOptional>>Redistributions in binary form must reproduce the above copyright
-        notice, this list of conditions and the following disclaimer in the documentation and/or other materials
-        provided with the distribution. <<beginOptional>>3. <<endOptional>>Neither the name of
-        <<var;name="owner";words="1-20">> nor the names of its contributors may be used to endorse or promote
-        products derived from this software without specific prior written permission.""",
+        f"""{_BSD_CONDITIONS} <<beginOptional>>3. <<endOptional>>Neither the name of <<var;name="owner";words="1-20">> nor
+        the names of <<var;name="others";words="1-3">> may be used to endorse or promote products derived from this
+        software without specific prior written permission. {_BSD_DISCLAIMER}""",
     ],
     "isc": [
         """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any
         purpose with or without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+        notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var;name="holder";words="1-20">> DISCLAIMS ALL
+        WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+        EVENT SHALL <<var;name="liable";words="1-20">> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+        NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+        SOFTWARE.""",
+    ],
+    "unlicense": [
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for
+        any purpose, commercial or non-commercial, and by any means.""",
     ],
 }
 

@@ -62,8 +62,33 @@ the Free Software Foundation{2} either version {3} of the License, or
 CC_NOTICE = """This work is licensed under the Creative Commons {} 4.0 International License. To view a copy of this
 license, visit http://creativecommons.org/licenses/ or send a letter to Creative Commons, PO Box 1866, Mountain View"""
 
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software."""
+MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 
 @pytest.mark.parametrize("notice, labels", [
+    (f"{MIT_GRANT}\n\n{MIT_DISCLAIMER}", "mit"),
+    # The JSON licence is the same but for one sentence, which is no part of MIT.
+    (f"{MIT_GRANT}\n\nThe Software shall be used for Good, not Evil.\n\n{MIT_DISCLAIMER}", ""),
+    ("""This is free and unencumbered software released into the public domain.
+
+     Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+     or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""", "unlicense"),
+    ("""This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0
+     which accompanies this distribution""", "epl-1.0"),
+    ("""This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+     which is available at https://www.eclipse.org/legal/epl-2.0/""", "epl-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "cc-by-sa-3.0"),
+    ("This work is licensed under the Creative Commons Attribution 3.0 United States License.", "cc-by-3.0"),
     (GNU_NOTICE.format(";", "General Public License", ";", "2"), "gpl,gpl-2.0"),
     (GNU_NOTICE.format(":", "General Public License", ",", "3"), "gpl,gpl-3.0"),
     (GNU_NOTICE.format(";", "Library General Public License", ";", "2"), "lgpl-2.0"),
