@@ -7,10 +7,10 @@ that gains no more. Every word seen often enough moves on its own; rarer ones
 move with the rare words that end alike. So every word has a class, also one
 never seen.
 
-The most frequent words are exchanged one after another, which gives the classes
+The most frequent words are exchanged one after another, which gives The most frequent words are exchanged one after another, which gives the classes
 their shape. Then all words are exchanged in parallel: pairs of neighbours are
-stored by word, and a sweep needs only them, all words' classes and the small
-table of class bigrams.
+stored by word. A sweep reads them once, to count the classes beside each word;
+the rest needs only these counts and the small table of class bigrams.
 
 Counts cover the whole training part. Rare words, whose number grows with the
 corpus, are counted by hash where Spark shuffles them to.
@@ -25,6 +25,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -43,8 +44,10 @@ LEAST_GAIN = 1e-4  # nats a token; sweeps end when they gain less
 RARE_ROWS_PER_PART = 1_000_000
 
 _WORDS_PER_BLOCK = 500
+_BLOCKS_PER_PART = 8
 _MAX_PAIRS = 4_000_000  # neighbours that a task holds before it sums them up
 _MAX_REMEMBERED = 500_000
+_PAIRS = "side binary, other binary, counts binary, runs binary, twice binary"
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -137,16 +140,21 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, which = np.unique(keys, return_inverse=True)
-    return found, np.bincount(which, counts, minlength=len(found)).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 @dataclass(frozen=True)
 class Neighbours:
     """How often each unit stands before and after each other one, in blocks of units.
 
-    A block holds the units that leave the same remainder. A pair's key is
-    (unit * 2 + side) * units + neighbour, with side 0 for the neighbour behind.
+    A block holds the units that leave the same remainder. Its pairs are stored
+    by rising count: ``side`` is the unit's place in the block times two, plus
+    one for the neighbour in front; ``other`` is the neighbour; and each of
+    ``counts`` holds for as many pairs as ``runs`` says. ``twice`` tells how
+    often each unit stands behind itself.
     """
 
     pairs: DataFrame
@@ -157,22 +165,18 @@ class Neighbours:
     def count(cls, training: DataFrame, frequent: list[bytes], text: str) -> Neighbours:
         shared = training.sparkSession.sparkContext.broadcast(frequent)
         units, blocks = len(frequent) + ENDINGS + 1, len(frequent) // _WORDS_PER_BLOCK + 1
-        schema = "block long, keys binary, counts binary"
-
-        def row(block: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "keys": [keys.tobytes()],
-                                               "counts": [counts.tobytes()]})
 
         def dealt(paths: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             codes, counts = np.unique(np.concatenate(paths), return_counts=True)
             first, second = np.divmod(codes, units)
             for unit, side, other in ((first, 0, second), (second, 1, first)):
-                block, keys = unit % blocks, (unit * 2 + side) * units + other
+                place, block = np.divmod(unit, blocks)
+                keys = (place * 2 + side) * units + other
                 order = np.argsort(block, kind="stable")
                 ends = np.cumsum(np.bincount(block, minlength=blocks))
                 for number, places in enumerate(np.split(order, ends[:-1])):
                     if len(places):
-                        yield row(number, keys[places], counts[places])
+                        yield _row(block=number, keys=keys[places], counts=counts[places])
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = WordUnits(shared.value)
@@ -189,68 +193,91 @@ class Neighbours:
             if paths:
                 yield from dealt(paths)
 
+        def merged(block: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            keys, counts = _summed(*map(np.concatenate, zip(*held, strict=True)))
+            order = np.argsort(counts, kind="stable")
+            side, other = np.divmod(keys[order], units)
+            values, runs = np.unique(counts, return_counts=True)
+            itself = other == side // 2 * blocks + block
+            twice = np.bincount(side[itself], counts[order][itself], minlength=2 * len(range(block, units, blocks)))
+            return _row(block=block, side=side.astype(np.uint16), other=other.astype(np.uint32), counts=values, runs=runs,
+                        twice=twice[::2].astype(np.int64))
+
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts: dict[int, list] = {}
-            for batch in batches:
+            last, held = None, []
+            for batch in batches:  # in order of blocks
                 for block, keys, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                    held = parts.setdefault(block, [])
+                    if held and block != last:
+                        yield merged(last, held)
+                        held = []
+                    last = block
                     held.append((np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)))
                     if len(held) > 1 and sum(len(k) for k, _ in held[1:]) > max(_MAX_PAIRS, len(held[0][0])):
-                        held[:] = [_summed(*map(np.concatenate, zip(*held, strict=True)))]
-            for block, held in parts.items():
-                yield row(block, *_summed(*map(np.concatenate, zip(*held, strict=True))))
-
-        found = training.select(F.col(text).cast("binary").alias("text")).mapInArrow(read, schema)
-        return cls(written(found.repartition(blocks, "block").mapInArrow(merge, schema), "neighbours"), units, blocks)
+                        held = [_summed(*map(np.concatenate, zip(*held, strict=True)))]
+            if held:
+                yield merged(last, held)
 
-    def _each(self, work: Callable[[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple]) -> DataFrame:
-        """Two columns of numbers that ``work`` makes of each block: its number, and per pair unit, side, other, count."""
-        units = self.units
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, keys, counts in zip(*batch.columns, strict=True):
-                    sided, other = np.divmod(np.frombuffer(keys.as_buffer(), np.int64), units)
-                    made = work(block.as_py(), sided >> 1, sided & 1, other, np.frombuffer(counts.as_buffer(), np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(v.astype(np.int64)) for v in made], ["cell", "n"])
-
-        return self.pairs.mapInArrow(run, "cell long, n long")
+        found = training.select(F.col(text).cast("binary").alias("text")).mapInArrow(
+            read, "block long, keys binary, counts binary")
+        together = found.repartition(-(-blocks // _BLOCKS_PER_PART), "block").sortWithinPartitions("block")
+        pairs = together.mapInArrow(merge, f"block long, {_PAIRS}")
+        return cls(written(pairs, "neighbours"), units, blocks)
 
     def table(self, groups: np.ndarray, size: int) -> np.ndarray:
         """How often each of ``size`` groups of units stands behind each other one."""
         shared = self.pairs.sparkSession.sparkContext.broadcast(groups)
+        units, blocks = self.units, self.blocks
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = np.zeros((size, size), np.int64)
+            for block, beside, _ in _beside(batches, shared.value, size):
+                np.add.at(table, shared.value[block:units:blocks], beside[:, 0])
+            yield _cells(table)
+
+        return _added(self.pairs.mapInArrow(count, "cell long, n long"), size)
 
-        def count(block, unit, side, other, counts):
-            behind = side == 0
-            cells = np.bincount(shared.value[unit[behind]] * size + shared.value[other[behind]], counts[behind])
-            found = np.flatnonzero(cells)
-            return found, cells[found]
+    def around(self, classes: np.ndarray, size: int) -> tuple[DataFrame, np.ndarray]:
+        """The classes beside each unit, for ``moves``, and how often each class stands behind each other one.
 
-        sums = self._each(count).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        cells = np.zeros(size * size, np.int64)
-        cells[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-        return cells.reshape(size, size)
+        The first stays on the executors' disks until it is unpersisted; what is lost there is counted again.
+        """
+        shared = self.pairs.sparkSession.sparkContext.broadcast(classes.astype(np.min_scalar_type(size)))
+        units, blocks = self.units, self.blocks
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, beside, twice in _beside(batches, shared.value, size):
+                table = np.zeros((size, size), np.int64)
+                np.add.at(table, shared.value[block:units:blocks], beside[:, 0])
+                yield _row(block=block, beside=beside.astype(np.min_scalar_type(beside.max())), twice=twice, bigrams=table)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = np.zeros((size, size), np.int64)
+            for batch in batches:
+                for bigrams in batch.column(0):
+                    table += np.frombuffer(bigrams.as_buffer(), np.int64).reshape(size, size)
+            yield _cells(table)
 
-    def moves(self, classes: np.ndarray, table: np.ndarray, turn: int, turns: int) -> tuple[np.ndarray, np.ndarray]:
+        beside = self.pairs.mapInArrow(count, "block long, beside binary, twice binary, bigrams binary").persist(
+            StorageLevel.DISK_ONLY)
+        return beside, _added(beside.select("bigrams").mapInArrow(add, "cell long, n long"), size)
+
+    def moves(self, beside: DataFrame, classes: np.ndarray, table: np.ndarray, turn: int,
+              turns: int) -> tuple[np.ndarray, np.ndarray]:
         """Units that do better in another class, and that class, among every ``turns``-th unit of each block."""
         shared = self.pairs.sparkSession.sparkContext.broadcast((classes, table.astype(float)))
         units, blocks, size = self.units, self.blocks, len(table)
 
-        def exchange(block, unit, side, other, counts):
+        def exchange(block: int, near: pa.Buffer, twice: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
             classes, table = shared.value
-            members = np.arange(block, units, blocks)
-            place = unit // blocks
-            near = np.bincount((place * 2 + side) * size + classes[other], counts, minlength=len(members) * 2 * size)
-            near = near.reshape(len(members), 2, size)
-            same = (unit == other) & (side == 0)
-            twice = np.bincount(place[same], counts[same], minlength=len(members))
+            members, twice = np.arange(block, units, blocks), np.frombuffer(twice, np.int64)
+            near = np.frombuffer(near, f"u{near.size // (len(members) * 2 * size)}").reshape(len(members), 2, size)
             asked = np.flatnonzero((np.arange(len(members)) % turns == turn) & (members < units - 1)
-                                   & (near.sum(axis=(1, 2)) > 0))
+                                   & near.any(axis=(1, 2)))
             best = classes[members]
             for at in range(0, len(asked), 64):
                 some = asked[at:at + 64]
                 own, row = classes[members[some]], np.arange(len(some))
-                out, back = near[some, 0], near[some, 1]
+                out, back = near[some, 0].astype(float), near[some, 1].astype(float)
                 out[row, own] -= twice[some]
                 back[row, own] -= twice[some]
                 without = np.repeat(table[None], len(some), axis=0)
@@ -264,8 +291,45 @@ class Neighbours:
             moved = best != classes[members]
             return members[moved], best[moved]
 
-        found = self._each(exchange).toArrow()
-        return found["cell"].to_numpy(), found["n"].to_numpy()
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, near, twice in zip(*batch.columns, strict=True):
+                    moved, to = exchange(block.as_py(), near.as_buffer(), twice.as_buffer())
+                    yield pa.RecordBatch.from_arrays([pa.array(moved), pa.array(to.astype(np.int64))], ["unit", "to"])
+
+        found = beside.select("block", "beside", "twice").mapInArrow(run, "unit long, to long").toArrow()
+        return found["unit"].to_numpy(), found["to"].to_numpy()
+
+
+def _row(block: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    """One row with a block's number and the bytes of its arrays."""
+    return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()),
+                                       **{name: pa.array([a.tobytes()], pa.binary()) for name, a in arrays.items()}})
+
+
+def _beside(batches: Iterator[pa.RecordBatch], groups: np.ndarray,
+            size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per row of stored pairs: the block, how often each group stands behind and before each of its units, and ``twice``."""
+    for batch in batches:
+        for block, *arrays in zip(*batch.columns, strict=True):
+            side, other, counts, runs, twice = (np.frombuffer(a.as_buffer(), kind) for a, kind in zip(
+                arrays, (np.uint16, np.uint32, np.int64, np.int64, np.int64), strict=True))
+            beside = np.bincount(side.astype(np.int64) * size + groups[other], np.repeat(counts, runs),
+                                 minlength=len(twice) * 2 * size)
+            yield block.as_py(), beside.astype(np.int64).reshape(len(twice), 2, size), twice
+
+
+def _cells(table: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(table)
+    return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table.ravel()[cells])], ["cell", "n"])
+
+
+def _added(cells: DataFrame, size: int) -> np.ndarray:
+    """One table of ``size`` by ``size`` from the cells that tasks counted."""
+    sums = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size, np.int64)
+    table[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    return table.reshape(size, size)
 
 
 def _likelihood(table: np.ndarray) -> float:
@@ -304,21 +368,24 @@ def fit_classes(training: DataFrame, text: str = "text") -> ClassModel:
     groups = np.array([*range(leading), *(leading + ending_of(word) for word in frequent[leading:]),
                        *range(leading, leading + ENDINGS + 1)])
     classes = exchange_classes(near.table(groups, leading + ENDINGS + 1), CLASSES)[groups]
-    table = near.table(classes, CLASSES)
+    beside, table = near.around(classes, CLASSES)
     turns, idle = 2, 0
     for sweep in range(SWEEPS):
-        units, to = near.moves(classes, table, sweep % turns, turns)
+        units, to = near.moves(beside, classes, table, sweep % turns, turns)
         moved = classes.copy()
         moved[units] = to
-        after = near.table(moved, CLASSES)
+        beside_after, after = near.around(moved, CLASSES)
         gain = _likelihood(after) - _likelihood(table)
         if gain < 0:
+            beside_after.unpersist()
             turns *= 2
             continue
-        classes, table = moved, after
+        beside.unpersist()
+        classes, table, beside = moved, after, beside_after
         idle = idle + 1 if gain <= LEAST_GAIN * table.sum() else 0
         if idle == turns:
             break
+    beside.unpersist()
     return ClassModel(frequent, np.array([n for _, n in seen], np.int64), int(table[-1].sum()), classes, table)
 
 
