@@ -44,8 +44,8 @@ LEAST_GAIN = 1e-4  # nats a token; sweeps end when they gain less
 RARE_ROWS_PER_PART = 1_000_000
 
 _WORDS_PER_BLOCK = 500
-_BLOCKS_PER_PART = 8
-_MAX_PAIRS = 4_000_000  # neighbours that a task holds before it sums them up
+_BLOCKS_PER_FILE = 8
+_MAX_PAIRS = 2_000_000  # neighbours that a task holds before it sums them up
 _MAX_REMEMBERED = 500_000
 _PAIRS = "side binary, other binary, counts binary, runs binary, twice binary"
 
@@ -143,7 +143,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else counts
 
 
 @dataclass(frozen=True)
@@ -176,7 +176,7 @@ class Neighbours:
                 ends = np.cumsum(np.bincount(block, minlength=blocks))
                 for number, places in enumerate(np.split(order, ends[:-1])):
                     if len(places):
-                        yield _row(block=number, keys=keys[places], counts=counts[places])
+                        yield _row(block=number, keys=keys[places], counts=counts[places].astype(np.uint32))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = WordUnits(shared.value)
@@ -204,24 +204,21 @@ class Neighbours:
                         twice=twice[::2].astype(np.int64))
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            last, held = None, []
-            for batch in batches:  # in order of blocks
-                for block, keys, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                    if held and block != last:
-                        yield merged(last, held)
-                        held = []
-                    last = block
-                    held.append((np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)))
-                    if len(held) > 1 and sum(len(k) for k, _ in held[1:]) > max(_MAX_PAIRS, len(held[0][0])):
-                        held = [_summed(*map(np.concatenate, zip(*held, strict=True)))]
-            if held:
-                yield merged(last, held)
+            parts: dict[int, list] = {}
+            for batch in batches:
+                for part in slices(batch):
+                    for block, keys, counts in zip(*(column.to_pylist() for column in part.columns), strict=True):
+                        held = parts.setdefault(block, [])
+                        held.append((np.frombuffer(keys, np.int64), np.frombuffer(counts, np.uint32)))
+                        if len(held) > 1 and sum(len(k) for k, _ in held[1:]) > max(_MAX_PAIRS, len(held[0][0])):
+                            held[:] = [_summed(*map(np.concatenate, zip(*held, strict=True)))]
+            for block in list(parts):
+                yield merged(block, parts.pop(block))
 
         found = training.select(F.col(text).cast("binary").alias("text")).mapInArrow(
             read, "block long, keys binary, counts binary")
-        together = found.repartition(-(-blocks // _BLOCKS_PER_PART), "block").sortWithinPartitions("block")
-        pairs = together.mapInArrow(merge, f"block long, {_PAIRS}")
-        return cls(written(pairs, "neighbours"), units, blocks)
+        pairs = found.repartition(blocks, "block").mapInArrow(merge, f"block long, {_PAIRS}")
+        return cls(written(pairs.coalesce(-(-blocks // _BLOCKS_PER_FILE)), "neighbours"), units, blocks)
 
     def table(self, groups: np.ndarray, size: int) -> np.ndarray:
         """How often each of ``size`` groups of units stands behind each other one."""
