@@ -35,13 +35,15 @@ def lease_roster(terminals: DataFrame, businesses: DataFrame, affiliations: Data
     Terminals are summed per outlet before joining, so an outlet holding a
     large share of all terminals sends one partial row per map task through the
     shuffle instead of all its terminals, and the joins see one row per outlet.
+    Outlets and parents are merged by key, not broadcast: a run over many nights
+    would otherwise send both tables through the driver each night.
     """
     per_outlet = (terminals.where(billable(day))
                   .groupBy("business_id")
                   .agg(F.sum("lease_amount").alias("_amount"), F.count("terminal").alias("_count")))
-    rolled = (per_outlet
-              .join(businesses.select("business_id", "retailer", "affiliation_id", "consolidate"), "business_id")
-              .join(affiliations.select("affiliation_id", "parent_retailer"), "affiliation_id"))
+    outlets = businesses.select("business_id", "retailer", "affiliation_id", "consolidate").hint("merge")
+    parents = affiliations.select("affiliation_id", "parent_retailer").hint("merge")
+    rolled = per_outlet.join(outlets, "business_id").join(parents, "affiliation_id")
     return (rolled.groupBy("retailer", "parent_retailer", "consolidate")
             .agg(F.sum("_amount").cast("decimal(28,2)").alias("amount"),
                  F.sum("_count").cast("bigint").alias("pos_count")))

@@ -46,7 +46,9 @@ def cycle_backfill(t: LeaseTables, folder: str, first: date, last: date, advance
 def run_night(t: LeaseTables, state: DataFrame, path: str, day: date, report: bool, user: str = SYNC_USER) -> None:
     """One night from the lease table ``state``: its outputs under ``path``, the row of counts last."""
     spark, at = t.spark, sync_time(day)
-    day_roster = roster.lease_roster(t.terminals, t.businesses, t.affiliations, day)
+    # Written once, since both the upsert and the rejects read it.
+    roster.lease_roster(t.terminals, t.businesses, t.affiliations, day).write.parquet(f"{path}/roster")
+    day_roster = spark.read.parquet(f"{path}/roster")
     synced = sync.sync_leases(state, day_roster, at, user, change="change")
     stale = sync.is_stale(at)
     marked = synced.withColumn("change", F.when(stale, "disabled").otherwise(F.col("change")))

@@ -30,11 +30,16 @@ MANIFEST_SCHEMA = StructType([
 
 
 def monthly_reports(t: LeaseTables, leases: DataFrame, as_of: datetime = AS_OF):
-    """Delinquency and inactive reports at ``as_of`` over ``leases``."""
+    """Delinquency and inactive reports at ``as_of`` over ``leases``.
+
+    Tables that grow are merged by key, not broadcast, so a run over many months
+    doesn't send them through the driver again for each report.
+    """
     start, end = previous_month(as_of)
-    led = ledger.lease_ledger(leases, t.lease_charges, as_of)
-    act = activity.payment_activity(activity.payment_detail(t.payments, t.chargebacks, t.lease_charges, start, end))
-    names = reports.merchant_names(t.businesses, t.affiliations, t.institutions)
+    charges, chargebacks, parents = (df.hint("merge") for df in (t.lease_charges, t.chargebacks, t.affiliations))
+    led = ledger.lease_ledger(leases, charges, as_of)
+    act = activity.payment_activity(activity.payment_detail(t.payments, chargebacks, charges, start, end)).hint("merge")
+    names = reports.merchant_names(t.businesses, parents, t.institutions).hint("merge")
     return reports.delinquency_report(led, act, names), reports.inactive_report(led, names)
 
 

@@ -62,6 +62,12 @@ def test_backfill_counts_each_night_and_goes_on_after_a_stop(spark, sf001, monke
     assert cycle.cycle_backfill(t, again, first, last).orderBy("day").collect() == whole
 
 
+def test_growing_tables_are_not_sent_to_every_task_each_night(spark, sf001):
+    t = LeaseTables(spark, sf001)
+    nightly = roster.lease_roster(t.terminals, t.businesses, t.affiliations)
+    assert "Broadcast" not in nightly._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nightly_run_goes_on_in_its_folder(spark, sf001, monkeypatch):
     t, folder = LeaseTables(spark, sf001), fresh(spark)
     summary = sync.sync_summary
