@@ -11,12 +11,13 @@ every active lease at the as-of day for the month ahead.
 
 All per-merchant facts are aggregated per (merchant, month) first, and a
 merchant's cumulative charges come from a running sum over its months, so a
-merchant with very many payments never lands whole on one task.
+merchant with very many payments never lands whole on one task. The feature rows
+are computed once and stored, since training, measuring and scoring all read them.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -27,9 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posrent.defaults import REPORT_DAY
-from posrent.functions.dates import as_date
+from posrent.functions.dates import as_date, within_days
 from posrent.operators.forecast import month_index
 from posrent.operators.statements import paid_payments
+from posrent.session import checkpoint_root
 
 FEATURES = ["months_due", "rent", "pos_count", "payments", "paid_amount", "charges", "chargebacks"]
 
@@ -40,9 +42,14 @@ def _month_end(idx) -> F.Column:
     return F.last_day(first)
 
 
+def _first_day(idx: int) -> date:
+    return date(idx // 12, idx % 12 + 1, 1)
+
+
 def lease_months(leases: DataFrame, lease_charges: DataFrame, payments: DataFrame, chargebacks: DataFrame,
                  first: int, last: int) -> DataFrame:
     """Feature rows of status-1 leases at each month end ``first``..``last`` (month indexes)."""
+    span = _first_day(first), _first_day(last + 1) - timedelta(days=1)
     months = F.sequence(F.lit(first), F.lit(last))
     rows = (leases.where(F.col("status") == 1)
             .select("retailer", F.col("amount").cast("double").alias("rent"),
@@ -54,13 +61,16 @@ def lease_months(leases: DataFrame, lease_charges: DataFrame, payments: DataFram
     charged = (lease_charges.where(F.col("status") == 1)
                .groupBy("retailer", month_index(F.col("charged_at")).alias("_m"))
                .agg(F.count(F.lit(1)).alias("charges")))
-    paid = (paid_payments(payments)
+    paid = (paid_payments(payments.where(within_days(F.col("generated_at"), *span)))
             .groupBy("retailer", month_index(F.col("generated_at")).alias("_m"))
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("double").alias("paid_amount")))
-    owners = payments.select("payment_id", "retailer").distinct()
-    backs = (chargebacks.join(owners, "payment_id")
-             .groupBy("retailer", month_index(F.col("registered_at")).alias("_m"))
-             .agg(F.count(F.lit(1)).alias("chargebacks")))
+    # Counted per payment first, chargebacks meet the payments before copies of these are dropped: few
+    # payments are charged back, so there is little left to compare.
+    backs = (chargebacks.where(within_days(F.col("registered_at"), *span))
+             .groupBy("payment_id", month_index(F.col("registered_at")).alias("_m"))
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .join(payments.select("payment_id", "retailer"), "payment_id").distinct()
+             .groupBy("retailer", "_m").agg(F.sum("_n").alias("chargebacks")))
     merchant_months = (rows.select("retailer", "_m").distinct()
                        .join(charged, ["retailer", "_m"], "full_outer")
                        .join(paid, ["retailer", "_m"], "left")
@@ -86,11 +96,14 @@ def delinquency_risk_model(leases: DataFrame, lease_charges: DataFrame, payments
     d = as_date(as_of)
     now = d.year * 12 + d.month - 1
     first = now - train_months - 1
-    feats = lease_months(leases, lease_charges, payments, chargebacks, first, now)
-    nxt = (feats.select("_lease", (F.col("_m") - 1).alias("_m"), (F.col("months_due") > 1).cast("double").alias("label")))
-    labelled = feats.join(nxt, ["_lease", "_m"])
-    train = labelled.where(F.col("_m") < now - 1)
-    holdout = labelled.where(F.col("_m") == now - 1)
+    # A lease has a row for every month from its first on, so its next row is the next month's.
+    following = F.lead("months_due").over(Window.partitionBy("_lease").orderBy("_m"))
+    checkpoint_root(leases.sparkSession)
+    feats = (lease_months(leases, lease_charges, payments, chargebacks, first, now)
+             .select("retailer", "_m", *FEATURES, (following > 1).cast("double").alias("label"))
+             .checkpoint(eager=True))
+    train = feats.where(F.col("_m") < now - 1)
+    holdout = feats.where(F.col("_m") == now - 1)
     current = feats.where(F.col("_m") == now)
     plain = [F.col("retailer"), F.col("months_due").cast("int").alias("months_due"),
              F.col("rent").cast("decimal(18,2)").alias("rent")]

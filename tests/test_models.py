@@ -11,7 +11,7 @@ from posrent.operators import forecast, risk
 from posrent.plans import replay
 from posrent.sources.schemas import LEASE_COLUMNS
 from posrent.sources.tables import LeaseTables, read_table
-from tests.builders import lease, table
+from tests.builders import charges, lease, table
 
 
 def test_forecast_matches_least_squares(spark):
@@ -89,6 +89,25 @@ def test_risk_model_without_leases_is_empty(spark):
     assert found.columns == ["retailer", "months_due", "rent", "risk", "holdout_auc"] and found.count() == 0
 
 
+def test_risk_model_counts_each_months_facts_and_stores_them(spark):
+    month = 2025 * 12
+    paid = [{"payment_id": i, "retailer": "R1", "amount": 5, "status": 0, "generated_at": datetime(2025, m, 28)}
+            for i, m in ((1, 1), (2, 1), (3, 2), (4, 12))]
+    paid += [paid[0], {**paid[1], "retailer": "R2"}, {**paid[2], "status": 1, "payment_id": 5}]
+    backs = [{"chargeback_id": i, "payment_id": p, "amount": 5, "registered_at": datetime(2025, m, 28, 23)}
+             for i, (p, m) in enumerate([(1, 1), (1, 1), (1, 2), (2, 2), (5, 2), (4, 3), (9, 1)])]
+    leases = table(spark, "leases", [lease(r, "2024-12-05 00:00:00") for r in ("R1", "R1", "R2", "R3")])
+    facts = [table(spark, "lease_charges", charges("R1", 2)), table(spark, "payments", paid), table(spark, "chargebacks", backs)]
+    got = sorted(tuple(r) for r in risk.lease_months(leases, *facts, month, month + 1).select(
+        "retailer", "_m", "payments", "paid_amount", "chargebacks", "charges", "months_due").collect())
+    assert got == sorted([("R1", month, 2, 10.0, 2, 2, 0.0), ("R1", month + 1, 1, 5.0, 3, 0, 1.0)] * 2 + [
+        ("R2", month, 1, 5.0, 0, 0, 2.0), ("R2", month + 1, 0, 0.0, 1, 0, 3.0),
+        ("R3", month, 0, 0.0, 0, 0, 2.0), ("R3", month + 1, 0, 0.0, 0, 0, 3.0)])
+    scored = risk.delinquency_risk_model(leases, *facts, date(2025, 2, 20))
+    # Scoring reads the stored rows; it doesn't gather payments and chargebacks again.
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString() and scored.count() == 4
+
+
 def test_tables_can_be_read_with_folded_keys(spark, sf001):
     plain = read_table(spark, sf001, "payments").select("payment_id", "retailer").distinct()
     folded = read_table(spark, sf001, "payments", fold_keys=("retailer",)).select("payment_id", "retailer").distinct()
