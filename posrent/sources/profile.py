@@ -2,38 +2,37 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from posrent.sources.schemas import TABLE_SCHEMAS
 from posrent.sources.tables import LeaseTables
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """One row per column: declared type, rows, NULLs and distinct non-NULL values.
+    """One row per column: declared type, rows, NULLs and distinct non-NULL values, all exact.
 
-    All columns are profiled in one aggregate pass; distinct counts are exact.
+    Each column is read and counted on its own, value by value. Distinct counts of
+    several columns in one aggregate would repeat every row for each of them, and a
+    task would hold the values of all columns at once.
     """
-    schema = TABLE_SCHEMAS[name]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in schema.fields:
-        aggs.append(F.count(F.when(F.col(f.name).isNull(), 1)).alias(f"n_{f.name}"))
-        aggs.append(F.countDistinct(f.name).alias(f"d_{f.name}"))
-    stats = df.agg(*aggs)
-    per_column = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("spark_type"),
-                 F.col(f"n_{f.name}").alias("nulls"), F.col(f"d_{f.name}").alias("distinct"))
-        for f in schema.fields]))
-    return (stats.select(F.col("_rows").alias("rows"), per_column.alias("c"))
-            .select(F.lit(name).alias("table"), "c.column", "c.spark_type", F.col("rows").cast("bigint"),
-                    F.col("c.nulls").cast("bigint").alias("nulls"),
-                    F.col("c.distinct").cast("bigint").alias("distinct")))
+    return reduce(DataFrame.unionByName, [_profile_column(name, df, f) for f in TABLE_SCHEMAS[name].fields])
+
+
+def _profile_column(table: str, df: DataFrame, field: StructField) -> DataFrame:
+    value, n = F.col(field.name), F.col("_n")
+    return (df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+            .agg(F.coalesce(F.sum(n), F.lit(0)).alias("rows"),
+                 F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).alias("nulls"),
+                 F.count(value).alias("distinct"))
+            .select(F.lit(table).alias("table"), F.lit(field.name).alias("column"),
+                    F.lit(field.dataType.simpleString()).alias("spark_type"),
+                    *[F.col(c).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct")]))
 
 
 def load_validated_tables(tables: LeaseTables) -> DataFrame:
     """Bind every table to its declared schema (failing on a missing column or type) and profile it."""
-    frames = [profile_table(name, tables.table(name)) for name in TABLE_SCHEMAS]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, [profile_table(name, tables.table(name)) for name in TABLE_SCHEMAS])

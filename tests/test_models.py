@@ -9,6 +9,7 @@ import numpy as np
 from posrent import jobs
 from posrent.operators import forecast, risk
 from posrent.plans import replay
+from posrent.sources import profile
 from posrent.sources.schemas import LEASE_COLUMNS
 from posrent.sources.tables import LeaseTables, read_table
 from tests.builders import charges, lease, table
@@ -108,6 +109,17 @@ def test_risk_model_counts_each_months_facts_and_stores_them(spark):
     assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString() and scored.count() == 4
 
 
+def test_profile_counts_columns_one_by_one(spark):
+    rows = [{"payment_id": i, "generated_at": at} for i, at in
+            ((1, datetime(2025, 1, 1)), (1, datetime(2025, 1, 1)), (2, None), (None, datetime(2025, 1, 2)), (None, None))]
+    found = profile.profile_table("payment_notices", table(spark, "payment_notices", rows))
+    assert sorted(map(tuple, found.collect())) == [
+        ("payment_notices", "generated_at", "timestamp_ntz", 5, 2, 2), ("payment_notices", "payment_id", "bigint", 5, 2, 2)]
+    assert {r[3:] for r in map(tuple, profile.profile_table("payments", table(spark, "payments", [])).collect())} == {(0, 0, 0)}
+    # No row is repeated for each of its columns.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_tables_can_be_read_with_folded_keys(spark, sf001):
     plain = read_table(spark, sf001, "payments").select("payment_id", "retailer").distinct()
     folded = read_table(spark, sf001, "payments", fold_keys=("retailer",)).select("payment_id", "retailer").distinct()
