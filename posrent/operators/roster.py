cycle_backfill: build the rosters of all nights in one pass

Symptom: a run over 59 nights read terminals, outlets and parents again each night, and read the night's roster and lease table once more only to count rows.
Evidence: at 15,000 terminals and 420,000 payments the run had 969 stages, read 2,522,944 rows, shuffled 19.7 MB and took 53.2 s of executor CPU.
Fix: lease_roster can return the rosters of a range of days, with a row for each change and the days it holds; the run stores these once, and counts rows while it writes them.
Effect: at 1 GB of input CPU 1726 -> 1150 s, shuffle 2.44 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 0.90 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 4245 -> 2849 s, shuffle 14.24 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 19.99 -> 5.39 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1723 -> 1129 s, shuffle 2.31 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 0.86 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posrent.defaults import REPORT_DAY
-from posrent.functions.dates import as_date, ts_literal
+from posrent.functions.dates import as_date, date_literal, ts_literal
 
 # A roster amount must fit decimal(18,2): sixteen integer digits.
 STORABLE_LIMIT = 10 ** 16
@@ -29,24 +29,40 @@ def billable(day: date) -> Column:
 
 
 def lease_roster(terminals: DataFrame, businesses: DataFrame, affiliations: DataFrame,
-                 day: date = REPORT_DAY) -> DataFrame:
+                 day: date = REPORT_DAY, last: date | None = None) -> DataFrame:
     """Monthly rent and billable terminal count per (retailer, parent, consolidate).
 
     Terminals are summed per outlet before joining, so an outlet holding a
     large share of all terminals sends one partial row per map task through the
     shuffle instead of all its terminals, and the joins see one row per outlet.
-    Outlets and parents are merged by key, not broadcast: a run over many nights
-    would otherwise send both tables through the driver each night.
+    Outlets and parents are merged by key, not broadcast: both tables grow, and
+    would otherwise go through the driver.
+
+    With ``last``, the tables are read once for the rosters of every day from
+    ``day`` to ``last``. Each row then also names the days ``since`` and ``until``
+    between which it holds, so a merchant's row is repeated only when it changes.
     """
-    per_outlet = (terminals.where(billable(day))
-                  .groupBy("business_id")
+    found, by = terminals.where(billable(last or day)), []
+    if last:
+        billable_from = F.date_add(F.to_date(F.least("started_at", "started_at_alt")), 1)
+        found, by = found.withColumn("since", F.greatest(billable_from, date_literal(as_date(day)))), ["since"]
+    per_outlet = (found.groupBy("business_id", *by)
                   .agg(F.sum("lease_amount").alias("_amount"), F.count("terminal").alias("_count")))
     outlets = businesses.select("business_id", "retailer", "affiliation_id", "consolidate").hint("merge")
     parents = affiliations.select("affiliation_id", "parent_retailer").hint("merge")
     rolled = per_outlet.join(outlets, "business_id").join(parents, "affiliation_id")
-    return (rolled.groupBy("retailer", "parent_retailer", "consolidate")
-            .agg(F.sum("_amount").cast("decimal(28,2)").alias("amount"),
-                 F.sum("_count").cast("bigint").alias("pos_count")))
+    amount, count = F.sum("_amount"), F.sum("_count")
+    keys = ["retailer", "parent_retailer", "consolidate"]
+    if not last:
+        return rolled.groupBy(*keys).agg(amount.cast("decimal(28,2)").alias("amount"),
+                                         count.cast("bigint").alias("pos_count"))
+    # Terminals only ever join the roster, so a running sum over the days they do so is the roster.
+    days = Window.partitionBy(*keys).orderBy("since")
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.date_sub(F.lead("since").over(days), 1), date_literal(as_date(last)))
+    return (rolled.groupBy(*keys, "since").agg(amount.alias("_amount"), count.alias("_count"))
+            .select(*keys, amount.over(so_far).cast("decimal(28,2)").alias("amount"),
+                    count.over(so_far).cast("bigint").alias("pos_count"), "since", until.alias("until")))
 
 
 def roster_changes(terminals: DataFrame, businesses: DataFrame, affiliations: DataFrame,

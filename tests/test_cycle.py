@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +62,32 @@ def test_backfill_counts_each_night_and_goes_on_after_a_stop(spark, sf001, monke
     assert cycle.cycle_backfill(t, again, first, last).orderBy("day").collect() == whole
 
 
+def test_terminals_are_read_once_for_all_nights(spark, sf001, monkeypatch):
+    t, folder, build, built = LeaseTables(spark, sf001), fresh(spark), roster.lease_roster, []
+    monkeypatch.setattr(roster, "lease_roster", lambda *a: built.append(a[3:]) or build(*a))
+    first, last = date(2025, 11, 1), date(2025, 11, 3)
+    cycle.cycle_backfill(t, folder, first, first)
+    assert cycle.cycle_backfill(t, folder, first, last).count() == 3
+    assert built == [(first, first), (first + timedelta(days=1), last)]
+
+
+def test_backfill_of_empty_tables(spark, sf001):
+    t = LeaseTables(spark, sf001)
+    t.leases, t.terminals = t.leases.limit(0), t.terminals.limit(0)
+    found = cycle.cycle_backfill(t, fresh(spark), date(2025, 10, 29), date(2025, 10, 29)).collect()
+    assert [tuple(r) for r in found] == [(date(2025, 10, 29), 0, 0, 0, 0, 0, True, 0, 0)]
+
+
+def test_backfill_counts_rejected_rows_of_each_day(spark, sf001):
+    t = LeaseTables(spark, sf001)
+    # Made up: every third outlet has a terminal with a mistyped rent.
+    mistyped = F.when(F.col("business_id") % 3 == 0, 9 * 10 ** 15).otherwise(F.col("lease_amount"))
+    t.terminals = t.terminals.withColumn("lease_amount", mistyped.cast("decimal(18,2)"))
+    for r in cycle.cycle_backfill(t, fresh(spark), date(2025, 11, 1), date(2025, 11, 2)).collect():
+        day_roster = roster.lease_roster(t.terminals, t.businesses, t.affiliations, r.day)
+        assert r.rejected == roster.sync_rejects(day_roster).count() > 0
+
+
 def test_growing_tables_are_not_sent_to_every_task_each_night(spark, sf001):
     t = LeaseTables(spark, sf001)
     nightly = roster.lease_roster(t.terminals, t.businesses, t.affiliations)

@@ -4,6 +4,8 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from posrent.operators import roster
 from posrent.sources.tables import LeaseTables
 from tests.builders import table
@@ -72,3 +74,34 @@ def test_changes_on_the_first_day_are_reported(spark):
     found = roster.roster_changes(terminals, businesses, affiliations, date(2025, 11, 1), date(2025, 11, 2)).collect()
     assert sorted((r.day, r.pos_count_before, r.pos_count_after) for r in found) == [
         (date(2025, 11, 1), 1, 2), (date(2025, 11, 2), 2, 3)]
+
+
+def test_rosters_of_a_range_equal_those_of_each_day(spark):
+    """Also with repeated rows, missing codes and times, and outlets without a parent."""
+    def terminal(name, outlet, *starts, amount=10):
+        return dict(zip(("started_at", "started_at_alt"), starts)) | {
+            "terminal": name, "business_id": outlet, "lease_amount": amount, "status": "0"}
+
+    terminals = table(spark, "terminals", [
+        terminal("T1", 1, datetime(2025, 9, 1)),
+        *[terminal("T2", 1, datetime(2025, 11, 2, 13), datetime(2025, 11, 1))] * 2,
+        terminal(None, 2, None, datetime(2025, 11, 3)),
+        terminal("T3", 3, datetime(2025, 11, 2), amount=9 * 10 ** 15),
+        terminal("T4", 3, datetime(2025, 11, 1), amount=9 * 10 ** 15),
+        terminal("T5", 4, datetime(2025, 9, 1)), terminal("T6", 1),
+        terminal("T7", 1, datetime(2025, 9, 1), amount=None), terminal("T8", 1, datetime(2025, 11, 4))])
+    businesses = table(spark, "businesses", [
+        {"business_id": 1, "retailer": "R", "affiliation_id": 1, "consolidate": 1},
+        {"business_id": 1, "retailer": "R", "affiliation_id": 1, "consolidate": 1},
+        {"business_id": 2, "retailer": None, "affiliation_id": 1},
+        {"business_id": 3, "retailer": "R", "affiliation_id": 2},
+        {"business_id": 4, "retailer": "S", "affiliation_id": 9}])
+    affiliations = table(spark, "affiliations", [{"affiliation_id": 1, "parent_retailer": "P"}, {"affiliation_id": 2}])
+    tables, first, last = (terminals, businesses, affiliations), date(2025, 11, 1), date(2025, 11, 4)
+    rosters = roster.lease_roster(*tables, first, last)
+    assert rosters.count() == 5
+    for day in (first + timedelta(days=n) for n in range(4)):
+        wanted = roster.lease_roster(*tables, day)
+        found = rosters.where(F.lit(day).between(F.col("since"), F.col("until"))).drop("since", "until")
+        assert found.dtypes == wanted.dtypes
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect())) != []
