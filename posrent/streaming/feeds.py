@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -97,9 +98,16 @@ def stream_debit_candidates(spark: SparkSession, notices_folder: str, leases: Da
     pairs = noticed_pairs(feed, first, last, lateness)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        notices = batch.select("payment_id", F.col("day").cast("timestamp_ntz").alias("generated_at"))
-        rows = billing.debit_candidates_by_day(ledgers, payments, notices, lookup, first, last)
-        write_batch(rows, sink, batch_id)
+        # Stored first, so that the planner knows how few notices there are: it then takes them to the payments
+        # instead of shuffling every payment. Runs often end with an empty batch, only to forget old days.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            if batch.count():
+                notices = batch.select("payment_id", F.col("day").cast("timestamp_ntz").alias("generated_at"))
+                rows = billing.debit_candidates_by_day(ledgers, payments, notices, lookup, first, last)
+                write_batch(rows, sink, batch_id)
+        finally:
+            batch.unpersist()
 
     run_to_completion(pairs.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
     schema = "day date, retailer string, payment_id bigint, balance decimal(29,2), months_due int, " \
